@@ -1,0 +1,4 @@
+-- Row counts of the two tables a full refresh writes (DuckDB).
+SELECT 'nps_consolidated' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM nps_consolidated
+UNION ALL
+SELECT 'nps_purchase_frequency', CAST(count(*) AS BIGINT) FROM nps_purchase_frequency
