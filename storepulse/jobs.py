@@ -7,12 +7,13 @@ default config pins the clock so reruns are reproducible.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
-from storepulse.plans import customers, frequency, reasons, responses
+from storepulse.plans import customers, frequency, reasons, reports, responses
 from storepulse.sources.tables import read_sources, read_table
 
 
@@ -89,3 +90,143 @@ def nps_full_refresh(spark: SparkSession, data_dir: str, config: NpsConfig = DEF
     root = refresh.default_root(spark)
     written = refresh.full_refresh(spark, read_sources(spark, data_dir), root, config)
     return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
+
+
+# Reports over the consolidated table.
+
+REPORT_PERIOD = (date(2026, 1, 1), date(2026, 9, 30))
+COVERAGE_PERIOD = (date(2026, 7, 1), date(2026, 9, 30))
+
+
+def _consolidated(spark: SparkSession, data_dir: str, config: NpsConfig) -> DataFrame:
+    return consolidated_plan.consolidate(read_sources(spark, data_dir), config)
+
+
+def nps_period(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Headline NPS of the reporting period (January to September 2026)."""
+    return reports.nps_period(_consolidated(spark, data_dir, config), *REPORT_PERIOD)
+
+
+def nps_monthly_trend(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Monthly NPS trend line."""
+    return reports.nps_monthly_trend(_consolidated(spark, data_dir, config))
+
+
+def nps_store_month(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """NPS per region, store and month."""
+    return reports.nps_store_month(_consolidated(spark, data_dir, config))
+
+
+def nps_geography(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """NPS per district with region subtotals and a grand total."""
+    return reports.nps_geography(_consolidated(spark, data_dir, config))
+
+
+def nps_cube_region_type(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """NPS for every region and store-type combination with subtotals."""
+    return reports.nps_cube_region_type(_consolidated(spark, data_dir, config))
+
+
+def nps_store_type(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Store count and NPS per store type."""
+    return reports.nps_store_type(_consolidated(spark, data_dir, config))
+
+
+def nps_store_band_tiers(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Stores grouped by their own NPS band."""
+    return reports.nps_store_band_tiers(_consolidated(spark, data_dir, config))
+
+
+def nps_demographics(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """NPS by gender and age band."""
+    return reports.nps_demographics(_consolidated(spark, data_dir, config))
+
+
+def top_bottom_stores(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Ten best and ten worst stores with at least 30 answers."""
+    return reports.top_bottom_stores(_consolidated(spark, data_dir, config), k=10, min_responses=30)
+
+
+def top_reasons(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Ten most frequent reasons of promoters and of detractors."""
+    return reports.top_reasons(_consolidated(spark, data_dir, config), k=10)
+
+
+def nps_month_variance(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Month-over-month change of the overall NPS."""
+    return reports.nps_month_variance(reports.nps_monthly_trend(_consolidated(spark, data_dir, config)))
+
+
+def nps_dense_grid(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Zero-filled daily grid per age band with a day total."""
+    return reports.nps_dense_grid(_consolidated(spark, data_dir, config), config)
+
+
+def nps_by_reason_group_month(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Monthly NPS counts per reason group."""
+    return reports.nps_by_reason_group_month(_consolidated(spark, data_dir, config))
+
+
+def nps_rolling_3m_store(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Rolling three-month NPS per store."""
+    return reports.nps_rolling_3m_store(_consolidated(spark, data_dir, config))
+
+
+def nps_year_to_date(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Cumulative year-to-date NPS at each month."""
+    return reports.nps_year_to_date(_consolidated(spark, data_dir, config))
+
+
+def store_rank_in_region(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Monthly store rank within its region, stores with 10+ answers."""
+    return reports.store_rank_in_region(_consolidated(spark, data_dir, config), min_responses=10)
+
+
+def nps_margin_of_error(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Each store's NPS with its 95% margin of error."""
+    return reports.nps_margin_of_error(_consolidated(spark, data_dir, config))
+
+
+def store_reason_pivot(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Detractor answers per store split by reason group."""
+    return reports.store_reason_pivot(_consolidated(spark, data_dir, config))
+
+
+def stores_without_responses(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Stores with no answer in the third quarter of 2026."""
+    sources = read_sources(spark, data_dir)
+    return reports.stores_without_responses(consolidated_plan.consolidate(sources, config), sources.stores, *COVERAGE_PERIOD)
+
+
+def customer_response_history(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Per respondent answer history for follow-up."""
+    return reports.customer_response_history(_consolidated(spark, data_dir, config))
+
+
+def class_transitions(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """How customers move between classes from one answer to the next."""
+    return reports.class_transitions(_consolidated(spark, data_dir, config))
+
+
+def top_comment_terms(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Twenty most used comment words per class."""
+    return reports.top_comment_terms(_consolidated(spark, data_dir, config), k=20)
+
+
+def nps_by_purchase_frequency(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """NPS of respondents per purchase-frequency band."""
+    return reports.nps_by_purchase_frequency(orders_per_customer(spark, data_dir, config), config)
+
+
+def spend_by_class(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Trailing spend of respondents by latest class."""
+    sources = read_sources(spark, data_dir)
+    latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
+    return reports.spend_by_class(latest, customers.customer_trailing_spend(sources.transactions, config))
+
+
+def high_value_detractors(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """The hundred highest-spending customers whose latest answer was a detractor."""
+    sources = read_sources(spark, data_dir)
+    latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
+    return reports.high_value_detractors(latest, customers.customer_trailing_spend(sources.transactions, config), k=100)

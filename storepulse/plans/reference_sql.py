@@ -19,8 +19,22 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "orders_per_customer": ("customer_latest_class",),
     "nps_purchase_frequency": ("orders_per_customer",),
     "nps_full_refresh": ("nps_consolidated", "nps_purchase_frequency"),
+    "nps_month_variance": ("nps_monthly_trend",),
+    "nps_by_purchase_frequency": ("orders_per_customer",),
+    "spend_by_class": ("customer_latest_class", "customer_trailing_spend"),
+    "high_value_detractors": ("customer_latest_class", "customer_trailing_spend"),
 }
 
+# Reports that read only the consolidated table.
+for _name in (
+    "nps_period", "nps_monthly_trend", "nps_store_month", "nps_geography", "nps_cube_region_type",
+    "nps_store_type", "nps_store_band_tiers", "nps_demographics", "top_bottom_stores", "top_reasons",
+    "nps_dense_grid", "nps_by_reason_group_month", "nps_rolling_3m_store", "nps_year_to_date",
+    "store_rank_in_region", "nps_margin_of_error", "store_reason_pivot", "stores_without_responses",
+    "customer_response_history", "class_transitions", "top_comment_terms",
+):
+    DEPENDS_ON[_name] = ("nps_consolidated",)
+
 
 def available() -> list[str]:
     folder = resources.files("storepulse.plans").joinpath("sql")
