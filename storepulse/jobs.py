@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
-from storepulse.plans import customers, frequency, reasons, reports, responses
+from storepulse.plans import audits, customers, frequency, reasons, reports, responses
 from storepulse.sources.tables import read_sources, read_table
 
 
@@ -230,3 +230,79 @@ def high_value_detractors(spark: SparkSession, data_dir: str, config: NpsConfig
     sources = read_sources(spark, data_dir)
     latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
     return reports.high_value_detractors(latest, customers.customer_trailing_spend(sources.transactions, config), k=100)
+
+
+# Data-quality audits.
+
+
+def audit_journey_coverage(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Rows kept and dropped by the journey filter per month and journey."""
+    return audits.audit_journey_coverage(read_table(spark, data_dir, "nps_responses"), config)
+
+
+def audit_date_axis(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Monthly answers by reporting date beside those by order date."""
+    return audits.audit_date_axis(_consolidated(spark, data_dir, config))
+
+
+def audit_store_refs(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Raw store references by category."""
+    return audits.audit_store_refs(read_table(spark, data_dir, "nps_responses"), read_table(spark, data_dir, "dim_store"), config)
+
+
+def reconcile_store_month(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Store-months where the consolidated table and the cleaned answers disagree."""
+    sources = read_sources(spark, data_dir)
+    return audits.reconcile_store_month(
+        consolidated_plan.consolidate(sources, config), responses.clean_store_responses(sources.responses, config)
+    )
+
+
+def audit_reason_match_tiers(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Answers per month and reason match tier."""
+    return audits.audit_reason_match_tiers(map_response_reasons(spark, data_dir, config))
+
+
+def unmapped_reasons(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Backlog of reason texts no mapping tier matches."""
+    clean = responses.clean_store_responses(read_table(spark, data_dir, "nps_responses"), config)
+    mapped = reasons.map_response_reasons(
+        clean, read_table(spark, data_dir, "reason_mapping"), config, collapse=False, keep_raw_reason=True
+    )
+    return audits.unmapped_reasons(mapped)
+
+
+def audit_mapping_conflicts(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Legacy labels mapped to several standard outcomes for one class."""
+    return audits.audit_mapping_conflicts(read_table(spark, data_dir, "reason_mapping"), config)
+
+
+def audit_profile_match(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Why cleaned answers do or do not find a customer profile."""
+    clean = responses.clean_store_responses(read_table(spark, data_dir, "nps_responses"), config, extra=("customer_ref",))
+    return audits.audit_profile_match(clean, read_table(spark, data_dir, "customer_profile"), config)
+
+
+def audit_tax_id_links(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Tax ids linked to several account ids."""
+    return audits.audit_tax_id_links(read_table(spark, data_dir, "sales_transactions"))
+
+
+def audit_cutoff_rules(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """The coded late-answer cutoff beside the literal business rule."""
+    return audits.audit_cutoff_rules(read_table(spark, data_dir, "nps_responses"), config)
+
+
+def audit_response_duplicates(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Replayed copies and displaced answers per answer month."""
+    return audits.audit_response_duplicates(read_table(spark, data_dir, "nps_responses"), config)
+
+
+def response_quality_summary(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Rows failing each data-quality rule."""
+    return audits.response_quality_summary(read_table(spark, data_dir, "nps_responses"), config)
+
+
+def audit_lookup_fanout(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Responses spread over several consolidated rows and why."""
+    return audits.audit_lookup_fanout(_consolidated(spark, data_dir, config))

@@ -95,13 +95,18 @@ def tier_tables(mapping: DataFrame, config: NpsConfig = DEFAULT) -> tuple[DataFr
 
 
 def map_response_reasons(
-    clean: DataFrame, mapping: DataFrame, config: NpsConfig = DEFAULT, collapse: bool = True
+    clean: DataFrame,
+    mapping: DataFrame,
+    config: NpsConfig = DEFAULT,
+    collapse: bool = True,
+    keep_raw_reason: bool = False,
 ) -> DataFrame:
     """Add the standard reason, its score band, reason group and match tier.
 
     Two spellings of one reason in one answer can map to the same standard
     reason; ``collapse`` removes such identical rows.  Callers that
     deduplicate later anyway pass ``collapse=False`` to save a shuffle.
+    ``keep_raw_reason`` appends the answer's own text as ``raw_reason``.
     """
     by_norm, by_no_punct = tier_tables(mapping, config)
     by_norm = small_side(by_norm, config.broadcast_max_rows)
@@ -152,5 +157,6 @@ def map_response_reasons(
         "score",
         "store_id",
         "customer_tax_id",
+        *([F.col("reason").alias("raw_reason")] if keep_raw_reason else []),
     )
     return mapped.distinct() if collapse else mapped

@@ -23,6 +23,10 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "nps_by_purchase_frequency": ("orders_per_customer",),
     "spend_by_class": ("customer_latest_class", "customer_trailing_spend"),
     "high_value_detractors": ("customer_latest_class", "customer_trailing_spend"),
+    "reconcile_store_month": ("nps_consolidated", "clean_store_responses"),
+    "audit_reason_match_tiers": ("map_response_reasons",),
+    "unmapped_reasons": ("clean_store_responses",),
+    "audit_profile_match": ("clean_responses_with_ref", "current_profiles"),
 }
 
 # Reports that read only the consolidated table.
@@ -31,7 +35,8 @@ for _name in (
     "nps_store_type", "nps_store_band_tiers", "nps_demographics", "top_bottom_stores", "top_reasons",
     "nps_dense_grid", "nps_by_reason_group_month", "nps_rolling_3m_store", "nps_year_to_date",
     "store_rank_in_region", "nps_margin_of_error", "store_reason_pivot", "stores_without_responses",
-    "customer_response_history", "class_transitions", "top_comment_terms",
+    "customer_response_history", "class_transitions", "top_comment_terms", "audit_date_axis",
+    "audit_lookup_fanout",
 ):
     DEPENDS_ON[_name] = ("nps_consolidated",)
 

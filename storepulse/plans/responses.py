@@ -87,8 +87,11 @@ def reporting_date(config: NpsConfig = DEFAULT) -> Column:
     return F.when(answer_date() < F.lit(config.cutover), answer_date()).otherwise(order_date())
 
 
-def clean_store_responses(responses: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
-    """Eligible, deduplicated, on-time answers with their reporting keys."""
+def clean_store_responses(responses: DataFrame, config: NpsConfig = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible, deduplicated, on-time answers with their reporting keys.
+
+    ``extra`` raw columns are carried along at the end, for audits.
+    """
     kept = latest_answers(responses, config).filter(within_cutoff(config))
     return kept.select(
         F.col("id").alias("response_id"),
@@ -104,6 +107,7 @@ def clean_store_responses(responses: DataFrame, config: NpsConfig = DEFAULT) ->
         class_flag("classification", "detractor").alias("detractors"),
         class_flag("classification", "neutral").alias("neutrals"),
         class_flag("classification", "promoter").alias("promoters"),
+        *extra,
     )
 
 

@@ -1,0 +1,15 @@
+-- Coded 37-day cutoff vs literal day-7 rule (DuckDB).
+WITH latest AS (
+  SELECT * FROM nps_responses
+  WHERE (journey LIKE '%physical%' OR journey LIKE '%transactional%') AND store_ref IS NOT NULL AND classification IS NOT NULL
+    AND NOT (lower(regexp_replace(store_ref, '^[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) IN ('delivery', 'market_research', 'last_purchase_store', 'physical'))
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY external_id, COALESCE(reason, 'no_reason')
+    ORDER BY survey_answered_at DESC NULLS LAST, id DESC NULLS LAST) = 1
+)
+SELECT CAST(date_trunc('month', CAST(order_created_at AS DATE)) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS at_risk,
+  CAST(count(CASE WHEN CAST(survey_answered_at AS DATE) <= CAST(date_trunc('month', CAST(order_created_at AS DATE)) AS DATE) + 37 THEN 1 END) AS BIGINT) AS kept_37_days,
+  CAST(count(CASE WHEN CAST(survey_answered_at AS DATE) <= last_day(CAST(order_created_at AS DATE)) + 7 THEN 1 END) AS BIGINT) AS kept_day_7
+FROM latest
+WHERE CAST(survey_answered_at AS DATE) >= DATE '2026-06-19'
+GROUP BY 1

@@ -1,0 +1,19 @@
+-- Replayed copies and displaced answers per answer month (DuckDB).
+WITH d AS (SELECT DISTINCT * FROM nps_responses),
+e AS (
+  SELECT * FROM d
+  WHERE (journey LIKE '%physical%' OR journey LIKE '%transactional%') AND store_ref IS NOT NULL AND classification IS NOT NULL
+    AND NOT (lower(regexp_replace(store_ref, '^[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) IN ('delivery', 'market_research', 'last_purchase_store', 'physical'))
+), latest AS (
+  SELECT * FROM e
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY external_id, COALESCE(reason, 'no_reason')
+    ORDER BY survey_answered_at DESC NULLS LAST, id DESC NULLS LAST) = 1
+), months AS (SELECT DISTINCT CAST(date_trunc('month', CAST(survey_answered_at AS DATE)) AS DATE) AS month FROM nps_responses)
+SELECT m.month,
+  CAST((SELECT count(*) FROM nps_responses x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month) AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM d x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month) AS BIGINT) AS distinct_rows,
+  CAST((SELECT count(*) FROM e x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month) AS BIGINT) AS eligible,
+  CAST((SELECT count(*) FROM latest x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month) AS BIGINT) AS latest_kept,
+  CAST((SELECT count(*) FROM e x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month)
+     - (SELECT count(*) FROM latest x WHERE CAST(date_trunc('month', CAST(x.survey_answered_at AS DATE)) AS DATE) IS NOT DISTINCT FROM m.month) AS BIGINT) AS displaced
+FROM months m
