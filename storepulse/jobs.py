@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
-from storepulse.plans import audits, customers, frequency, reasons, reports, responses
+from storepulse.plans import approx, audits, customers, frequency, reasons, reports, responses
 from storepulse.sources.tables import read_sources, read_table
 
 
@@ -306,3 +306,38 @@ def response_quality_summary(spark: SparkSession, data_dir: str, config: NpsConf
 def audit_lookup_fanout(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """Responses spread over several consolidated rows and why."""
     return audits.audit_lookup_fanout(_consolidated(spark, data_dir, config))
+
+
+# Approximate summaries.
+
+
+def approx_respondents_store_month(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct respondents per store and month."""
+    return approx.approx_respondents_store_month(_consolidated(spark, data_dir, config))
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Approximate median and 90th percentile of average ticket per latest class."""
+    sources = read_sources(spark, data_dir)
+    latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
+    return approx.approx_ticket_quantiles(latest, customers.customer_trailing_spend(sources.transactions, config))
+
+
+def approx_top_reasons(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Reason texts given in at least 1% of eligible answers."""
+    return approx.approx_top_reasons(clean_store_responses(spark, data_dir, config))
+
+
+def ingest_responses(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Land ``<data_dir>/nps_responses.parquet`` into the typed response table
+    under the session's shared folder and return the landed rows."""
+    import hashlib
+
+    from storepulse.session import shared_dir
+    from storepulse.sources import ingest
+    from storepulse.sources.tables import table_path
+
+    source = table_path(data_dir, "nps_responses")
+    root = f"{shared_dir(spark)}/landing/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    ingest.ingest(spark, source, root)
+    return ingest.landed_responses(spark, root)

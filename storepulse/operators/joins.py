@@ -15,10 +15,14 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if its size is proven small.
 
-    Beyond the bound the frame is returned untouched and Spark falls back to
-    a shuffle join, which is slower but correct at any size.
+    ``bounded_by`` is a table with at least as many rows as ``df`` (for
+    example the raw table ``df`` was aggregated from); checking it instead
+    avoids running ``df``'s own plan just to count it.  Beyond the bound the
+    frame is returned untouched and Spark falls back to a shuffle join,
+    which is slower but correct at any size.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    probe = df if bounded_by is None else bounded_by
+    return F.broadcast(df) if has_at_most(probe, max_rows) else df

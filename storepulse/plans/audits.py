@@ -57,7 +57,7 @@ def audit_store_refs(responses: DataFrame, stores: DataFrame, config: NpsConfig
     unknown or valid.  Rows are first reduced to distinct references."""
     refs = responses.groupBy("store_ref").agg(F.count("*").alias("_rows")).withColumn("_id", parse_store_id("store_ref"))
     known = stores.select(F.col("store_id").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
-    refs = refs.join(small_side(known, config.broadcast_max_rows), F.col("_id") == F.col("_known"), "left")
+    refs = refs.join(small_side(known, config.broadcast_max_rows, bounded_by=stores), F.col("_id") == F.col("_known"), "left")
     category = (
         F.when(F.col("store_ref").isNull(), F.lit("missing"))
         .when(is_placeholder_ref("store_ref", config.excluded_store_refs), F.lit("placeholder"))

@@ -68,7 +68,7 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
     orders = order_times(sources.transactions).withColumnRenamed("order_id", "_o_order_id")
     with_order = with_profile.join(orders, F.col("order_code") == F.col("_o_order_id"), "left")
     with_store = with_order.join(
-        small_side(store_lookup(sources.stores), config.broadcast_max_rows),
+        small_side(store_lookup(sources.stores), config.broadcast_max_rows, bounded_by=sources.stores),
         F.col("store_id") == F.col("_s_store_id"),
         "left",
     )

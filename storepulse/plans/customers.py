@@ -50,8 +50,9 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
     that hold their brand's latest modification time for their tax id.
     Records missing brand, tax id or modification time drop out.
     """
+    # Identical records tie on every column, so whichever is kept is the same.
     latest = keep_latest(
-        profiles.distinct(),
+        profiles,
         keys=[F.col("customer_cpf")],
         order=[F.coalesce("customer_last_modification", "customer_registration_date"), F.col("customer_id")],
     ).withColumn("tax_id", profile_tax_id())

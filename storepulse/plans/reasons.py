@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.functions.text import normalize_reason, normalize_reason_no_punct, sentence_case
-from storepulse.operators.joins import small_side
+from storepulse.operators.joins import has_at_most
 
 DEFAULT_SCORE_BANDS = {"detractor": "0-6", "neutral": "7-8", "promoter": "9-10"}
 
@@ -109,8 +109,9 @@ def map_response_reasons(
     ``keep_raw_reason`` appends the answer's own text as ``raw_reason``.
     """
     by_norm, by_no_punct = tier_tables(mapping, config)
-    by_norm = small_side(by_norm, config.broadcast_max_rows)
-    by_no_punct = small_side(by_no_punct, config.broadcast_max_rows)
+    # Each lookup has at most one row per sheet row.
+    if has_at_most(mapping, config.broadcast_max_rows):
+        by_norm, by_no_punct = F.broadcast(by_norm), F.broadcast(by_no_punct)
     probe = clean.withColumns({"_norm": normalize_reason("reason"), "_no_punct": normalize_reason_no_punct("reason")})
     j1 = probe.join(
         by_norm.withColumnsRenamed({"k": "_k1", "cls": "_c1"}),

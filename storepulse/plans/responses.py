@@ -122,7 +122,7 @@ def parse_store_refs(responses: DataFrame, stores: DataFrame, config: NpsConfig
     refs = responses.filter(F.col("store_ref").isNotNull()).groupBy("store_ref").agg(F.count("*").alias("rows"))
     parsed = refs.withColumn("store_id", parse_store_id("store_ref"))
     known_ids = stores.select(F.col("store_id").alias("_known_id")).filter(F.col("_known_id").isNotNull()).distinct()
-    joined = parsed.join(small_side(known_ids, config.broadcast_max_rows), F.col("store_id") == F.col("_known_id"), "left")
+    joined = parsed.join(small_side(known_ids, config.broadcast_max_rows, bounded_by=stores), F.col("store_id") == F.col("_known_id"), "left")
     return joined.select(
         "store_ref",
         "store_id",

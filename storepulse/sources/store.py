@@ -63,3 +63,59 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     if run_id is None:
         raise FileNotFoundError(f"no committed run of {table} under {root}")
     return spark.read.parquet(f"{_table_root(root, table)}/data/run={run_id}")
+
+
+def committed_runs(spark: SparkSession, root: str, table: str, non_empty: bool = False) -> list[str]:
+    """Ids of every committed write of ``table``, oldest first.
+
+    Commit records are one small row per write, so listing them on the
+    driver is bounded by the number of writes, not by the data.
+    """
+    try:
+        commits = spark.read.schema("table string, run_id string, row_count bigint").json(
+            f"{_table_root(root, table)}/commits/*/*.json"
+        )
+        if non_empty:
+            commits = commits.filter(F.col("row_count") > 0)
+        return sorted(r["run_id"] for r in commits.select("run_id").distinct().collect())
+    except AnalysisException:
+        return []
+
+
+def append_increment(
+    spark: SparkSession, df: DataFrame, root: str, table: str, partition_by: str | None = None, run_id: str | None = None
+) -> int:
+    """Add ``df`` as a new committed increment of an append-only table."""
+    run_id = run_id or new_run_id()
+    data_path = f"{_table_root(root, table)}/data/run={run_id}"
+    if partition_by:
+        # Let adaptive execution size the files per partition value and split
+        # a value that holds a large share of the rows.
+        df = df.hint("rebalance", partition_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(data_path)
+    try:
+        rows = spark.read.parquet(data_path).count()
+    except AnalysisException:
+        rows = 0  # an empty write leaves no data files
+    record = spark.createDataFrame([(table, run_id, rows)], "table string, run_id string, row_count bigint")
+    record.coalesce(1).write.mode("errorifexists").json(f"{_table_root(root, table)}/commits/run={run_id}")
+    return rows
+
+
+def read_increments(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Every committed increment of an append-only table, as one DataFrame.
+
+    Increments whose commit record is missing (a write that stopped
+    part-way) are left out.  Partition columns of the increments stay
+    available for pruning.
+    """
+    runs = committed_runs(spark, root, table, non_empty=True)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", f"{_table_root(root, table)}/data").parquet(
+        *[f"{_table_root(root, table)}/data/run={r}" for r in runs]
+    )
+    return df.drop("run")
