@@ -341,3 +341,56 @@ def ingest_responses(spark: SparkSession, data_dir: str, config: NpsConfig = DEF
     root = f"{shared_dir(spark)}/landing/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     ingest.ingest(spark, source, root)
     return ingest.landed_responses(spark, root)
+
+
+# Streaming jobs: each processes what has arrived under ``data_dir`` (as a
+# file stream, with a checkpoint in the session's shared folder) and returns
+# the maintained table.
+
+
+def latest_response_stream(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Eligible latest answers per order and reason, kept current by the answer stream."""
+    from storepulse.streaming import jobs as streams
+
+    return streams.read_output(spark, streams.run_answer_tables(spark, data_dir, config), "clean_answers")
+
+
+def nps_daily_stream(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Daily NPS by reporting day, kept current by the answer stream."""
+    from storepulse.streaming import jobs as streams
+
+    return streams.read_output(spark, streams.run_answer_tables(spark, data_dir, config), "daily_nps")
+
+
+def nps_consolidated_stream(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """The consolidated table kept current by the answer stream."""
+    from storepulse.streaming import jobs as streams
+
+    return streams.read_output(spark, streams.run_consolidated_stream(spark, data_dir, data_dir, config), "consolidated")
+
+
+def customer_spend_stream(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Trailing spend per tax id, kept current by the order-line stream."""
+    from storepulse.streaming import jobs as streams
+
+    return streams.read_output(spark, streams.run_spend_stream(spark, data_dir, config), "customer_spend")
+
+
+def late_arrival_monitor(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Arrivals and delays per arrival day, from the answer stream."""
+    from storepulse.streaming import jobs as streams
+
+    return streams.read_output(spark, streams.run_arrival_monitor(spark, data_dir), "arrivals")
+
+
+def detractor_spike_alerts(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Store-days where detractors are half or more of on-time answers.
+
+    The stream publishes each alert when its day closes; at the end of the
+    input the still-open days are evaluated too, so the result covers every
+    store-day.
+    """
+    from storepulse.streaming import jobs as streams
+
+    root = streams.run_detractor_alerts(spark, data_dir, config)
+    return streams.alert_windows(streams.read_output(spark, root, "alert_units", streams.ALERT_UNITS))

@@ -13,6 +13,8 @@ join, so a repeated key only fans out rows that really differ.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,30 +54,54 @@ def store_lookup(stores: DataFrame) -> DataFrame:
     ).distinct()
 
 
+@dataclasses.dataclass(frozen=True)
+class Lookups:
+    """Everything the enrichment joins read besides the answers themselves."""
+
+    mapping: DataFrame
+    profiles: DataFrame
+    orders: DataFrame
+    stores: DataFrame
+    spend: DataFrame
+
+
+def build_lookups(sources: Sources, config: NpsConfig = DEFAULT) -> Lookups:
+    return Lookups(
+        mapping=sources.mapping,
+        profiles=profile_lookup(sources.profiles, config),
+        orders=order_times(sources.transactions).withColumnRenamed("order_id", "_o_order_id"),
+        stores=small_side(store_lookup(sources.stores), config.broadcast_max_rows, bounded_by=sources.stores),
+        spend=customer_trailing_spend(sources.transactions, config).withColumnRenamed("tax_id", "_t_tax_id"),
+    )
+
+
 def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
+    """The consolidated table from the five sources."""
     config = config.resolved()
     clean = clean_store_responses(sources.responses, config)
+    return enrich(clean, build_lookups(sources, config), config)
+
+
+def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map, enrich and score cleaned answers.
+
+    ``keep`` carries columns of ``clean`` through (the streaming job keeps
+    each row's source key); without it identical rows collapse.
+    """
+    config = config.resolved()
     # The calendar limits reporting dates; applying it before the joins
     # keeps out-of-range answers from being shuffled at all.
     clean = clean.filter(F.col("ref_date").between(F.lit(config.calendar_start), F.lit(config.calendar_end)))
-    mapped = map_response_reasons(clean, sources.mapping, config, collapse=False)
+    if keep:
+        clean = clean.withColumn("_keep", F.struct(*keep))
+    mapped = map_response_reasons(clean, lookups.mapping, config, collapse=False, carry=("_keep",) if keep else ())
 
-    with_profile = mapped.join(
-        profile_lookup(sources.profiles, config),
-        F.col("customer_tax_id") == F.col("_p_tax_id"),
-        "left",
-    )
-    orders = order_times(sources.transactions).withColumnRenamed("order_id", "_o_order_id")
-    with_order = with_profile.join(orders, F.col("order_code") == F.col("_o_order_id"), "left")
-    with_store = with_order.join(
-        small_side(store_lookup(sources.stores), config.broadcast_max_rows, bounded_by=sources.stores),
-        F.col("store_id") == F.col("_s_store_id"),
-        "left",
-    )
-    enriched = with_store
+    with_profile = mapped.join(lookups.profiles, F.col("customer_tax_id") == F.col("_p_tax_id"), "left")
+    with_order = with_profile.join(lookups.orders, F.col("order_code") == F.col("_o_order_id"), "left")
+    with_store = with_order.join(lookups.stores, F.col("store_id") == F.col("_s_store_id"), "left")
 
     ratio = nps_ratio("promoters", "neutrals", "detractors")
-    scored = enriched.select(
+    scored = with_store.select(
         "response_id",
         F.col("ref_date").alias("date_modified"),
         F.trunc("ref_date", "month").alias("month"),
@@ -102,6 +128,7 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
         F.when(F.col("classification") == "detractor", 1).otherwise(0).cast("bigint").alias("detractors"),
         F.when(F.col("classification") == "neutral", 1).otherwise(0).cast("bigint").alias("neutrals"),
         F.when(F.col("classification") == "promoter", 1).otherwise(0).cast("bigint").alias("promoters"),
+        *(["_keep"] if keep else []),
     )
     scored = scored.select(
         "*",
@@ -112,6 +139,6 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
     # Rows that differ only in dropped lookup keys collapse here; spend is a
     # function of the tax id, so it joins after the collapse, on fewer rows.
     collapsed = scored.distinct()
-    spend = customer_trailing_spend(sources.transactions, config).withColumnRenamed("tax_id", "_t_tax_id")
-    with_spend = collapsed.join(spend, F.col("tax_id") == F.col("_t_tax_id"), "left")
-    return with_spend.select(*CONSOLIDATED_COLUMNS[:-1], F.lit(config.refreshed_at).alias("refreshed_at"))
+    with_spend = collapsed.join(lookups.spend, F.col("tax_id") == F.col("_t_tax_id"), "left")
+    kept = [F.col(f"_keep.{k}").alias(k) for k in keep]
+    return with_spend.select(*kept, *CONSOLIDATED_COLUMNS[:-1], F.lit(config.refreshed_at).alias("refreshed_at"))

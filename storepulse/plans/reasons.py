@@ -100,13 +100,15 @@ def map_response_reasons(
     config: NpsConfig = DEFAULT,
     collapse: bool = True,
     keep_raw_reason: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the standard reason, its score band, reason group and match tier.
 
     Two spellings of one reason in one answer can map to the same standard
     reason; ``collapse`` removes such identical rows.  Callers that
     deduplicate later anyway pass ``collapse=False`` to save a shuffle.
-    ``keep_raw_reason`` appends the answer's own text as ``raw_reason``.
+    ``keep_raw_reason`` appends the answer's own text as ``raw_reason``;
+    ``carry`` columns of ``clean`` are passed through unchanged.
     """
     by_norm, by_no_punct = tier_tables(mapping, config)
     # Each lookup has at most one row per sheet row.
@@ -159,5 +161,6 @@ def map_response_reasons(
         "store_id",
         "customer_tax_id",
         *([F.col("reason").alias("raw_reason")] if keep_raw_reason else []),
+        *carry,
     )
     return mapped.distinct() if collapse else mapped

@@ -27,6 +27,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "audit_reason_match_tiers": ("map_response_reasons",),
     "unmapped_reasons": ("clean_store_responses",),
     "audit_profile_match": ("clean_responses_with_ref", "current_profiles"),
+    "latest_response_stream": ("clean_store_responses",),
+    "nps_daily_stream": ("clean_store_responses",),
+    "customer_spend_stream": ("customer_trailing_spend",),
 }
 
 # Reports that read only the consolidated table.

@@ -92,7 +92,12 @@ def clean_store_responses(responses: DataFrame, config: NpsConfig = DEFAULT, ext
 
     ``extra`` raw columns are carried along at the end, for audits.
     """
-    kept = latest_answers(responses, config).filter(within_cutoff(config))
+    return finish_clean(latest_answers(responses, config), config, extra)
+
+
+def finish_clean(latest: DataFrame, config: NpsConfig = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cutoff and reporting keys for answers already reduced to the latest."""
+    kept = latest.filter(within_cutoff(config))
     return kept.select(
         F.col("id").alias("response_id"),
         reporting_date(config).alias("ref_date"),

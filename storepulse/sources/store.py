@@ -46,6 +46,22 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str, run
     return rows
 
 
+def write_uncommitted(df: DataFrame, root: str, table: str, run_id: str) -> str:
+    """Write a run's data without publishing it; ``commit`` publishes it."""
+    data_path = f"{_table_root(root, table)}/data/run={run_id}"
+    df.write.mode("errorifexists").parquet(data_path)
+    return data_path
+
+
+def commit(spark: SparkSession, root: str, table: str, run_id: str, rows: int) -> None:
+    record = spark.createDataFrame([(table, run_id, rows)], "table string, run_id string, row_count bigint")
+    record.coalesce(1).write.mode("errorifexists").json(f"{_table_root(root, table)}/commits/run={run_id}")
+
+
+def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:
+    return spark.read.parquet(f"{_table_root(root, table)}/data/run={run_id}")
+
+
 def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
     try:
         commits = spark.read.schema("table string, run_id string, row_count bigint").json(
