@@ -394,3 +394,57 @@ def detractor_spike_alerts(spark: SparkSession, data_dir: str, config: NpsConfig
 
     root = streams.run_detractor_alerts(spark, data_dir, config)
     return streams.alert_windows(streams.read_output(spark, root, "alert_units", streams.ALERT_UNITS))
+
+
+# Analytics: identity resolution, text similarity, models and forecasts.
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Accounts grouped into identity clusters through shared tax ids."""
+    from storepulse.analytics import identity
+
+    return identity.customer_identity_clusters(
+        read_table(spark, data_dir, "sales_transactions"), read_table(spark, data_dir, "customer_profile")
+    )
+
+
+def suggest_reason_mapping(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Closest standard label for each unmapped reason text."""
+    from storepulse.analytics import similarity
+
+    return similarity.suggest_reason_mapping(
+        unmapped_reasons(spark, data_dir, config), read_table(spark, data_dir, "reason_mapping"), config
+    )
+
+
+def reason_text_clusters(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Unmapped reason texts grouped by similar wording."""
+    from storepulse.analytics import similarity
+
+    return similarity.reason_text_clusters(unmapped_reasons(spark, data_dir, config))
+
+
+def comment_class_model(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Class predicted from the comment for held-out answers."""
+    from storepulse.analytics import models
+
+    return models.comment_class_model(_consolidated(spark, data_dir, config))
+
+
+def detractor_propensity(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Each respondent's modelled probability of being a detractor."""
+    from storepulse.analytics import models
+
+    sources = read_sources(spark, data_dir)
+    consolidated = consolidated_plan.consolidate(sources, config)
+    features = models.customer_features(
+        consolidated, frequency.customer_latest_class(consolidated), customers.customer_activity(sources.transactions, config)
+    )
+    return models.detractor_propensity(features)
+
+
+def store_nps_forecast(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Next-month NPS forecast per store."""
+    from storepulse.analytics import forecast
+
+    return forecast.store_nps_forecast(_consolidated(spark, data_dir, config))
