@@ -448,3 +448,8 @@ def store_nps_forecast(spark: SparkSession, data_dir: str, config: NpsConfig = D
     from storepulse.analytics import forecast
 
     return forecast.store_nps_forecast(_consolidated(spark, data_dir, config))
+
+
+def answer_lag_histogram(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Order-to-answer delay buckets per order month."""
+    return audits.answer_lag_histogram(read_table(spark, data_dir, "nps_responses"), config)

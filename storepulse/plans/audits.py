@@ -270,3 +270,24 @@ def audit_lookup_fanout(consolidated: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("store_name")).alias("store_names"),
         F.count_distinct(F.struct("customer_gender", "age")).alias("profiles"),
     ).select("response_id", *[F.col(c).cast("bigint").alias(c) for c in ("rows", "reasons", "order_times", "store_names", "profiles")])
+
+
+def answer_lag_histogram(responses: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Days from order to answer per order month, in buckets, over eligible
+    answers (each answer id and pair of times once)."""
+    from storepulse.plans.responses import eligible_responses
+
+    units = eligible_responses(responses, config).select("id", "survey_answered_at", "order_created_at").distinct()
+    lag = F.datediff(answer_date(), order_date())
+    bucket = (
+        F.when(lag.isNull(), F.lit("unknown"))
+        .when(lag < 0, F.lit("negative"))
+        .when(lag <= 7, F.lit("0-7"))
+        .when(lag <= 30, F.lit("8-30"))
+        .when(lag <= 37, F.lit("31-37"))
+        .when(lag <= 60, F.lit("38-60"))
+        .otherwise(F.lit("61+"))
+    )
+    return units.groupBy(F.trunc(order_date(), "month").alias("month"), bucket.alias("bucket")).agg(
+        F.count("*").cast("bigint").alias("answers")
+    )
