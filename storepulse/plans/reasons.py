@@ -7,11 +7,11 @@ nothing for the answer's class:
 2. the same without ``/ , ( )``,
 3. normalized reason = normalized standard label (already migrated).
 
-The sheet is tiny and does not grow, so each tier is collapsed on the sheet
-side to one row per (match key, class) holding the array of distinct
-outcomes.  Answers then take two broadcast hash joins (no shuffle) and
-explode the outcome array of the first tier that matched; several matching
-sheet rows give one output row each, identical outcomes only once.
+The sheet is tiny and does not grow, so it is collapsed to one row per
+(tier, match key, class) holding the array of distinct outcomes.  Answers
+then take three broadcast hash joins against that one table (no shuffle)
+and explode the outcome array of the first tier that matched; several
+matching sheet rows give one output row each, identical outcomes only once.
 """
 
 from __future__ import annotations
@@ -70,28 +70,29 @@ def channel_mapping(mapping: DataFrame, config: NpsConfig = DEFAULT) -> DataFram
     )
 
 
-def _outcomes(sheet: DataFrame, key: str, name: str) -> DataFrame:
-    """One row per (key, class) with the distinct outcomes of that tier."""
+def tier_table(mapping: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
+    """One row per (tier, match key, class) with the tier's distinct outcomes.
+
+    Each sheet row contributes its key for every tier: tier 1 the normalized
+    legacy label, tier 2 the same without punctuation, tier 3 the normalized
+    standard label.  One aggregation over the tiny sheet builds all tiers.
+    """
+    sheet = channel_mapping(mapping, config)
     outcome = F.struct(
         sentence_case("new_reason").alias("reason"),
         F.col("new_reason").isNull().alias("keep_text"),
         F.coalesce(F.col("score_band"), class_score_band("cls")).alias("score_band"),
         "reason_group",
     )
-    return (
-        sheet.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("k"), "cls")
-        .agg(F.array_sort(F.collect_set(outcome)).alias(name))
+    keys = F.array(
+        F.struct(F.lit(1).alias("tier"), F.col("old_norm").alias("k")),
+        F.struct(F.lit(2).alias("tier"), F.col("old_no_punct").alias("k")),
+        F.struct(F.lit(3).alias("tier"), F.col("new_norm").alias("k")),
+    )
+    per_key = sheet.select("cls", outcome.alias("outcome"), F.explode(keys).alias("_key")).filter(F.col("_key.k").isNotNull())
+    return per_key.groupBy(F.col("_key.tier").alias("tier"), F.col("_key.k").alias("k"), "cls").agg(
+        F.array_sort(F.collect_set("outcome")).alias("outcomes")
     )
-
-
-def tier_tables(mapping: DataFrame, config: NpsConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Lookup tables keyed by the normalized text (tiers 1 and 3) and by the
-    punctuation-free text (tier 2)."""
-    sheet = channel_mapping(mapping, config)
-    by_norm = _outcomes(sheet, "old_norm", "tier1").join(_outcomes(sheet, "new_norm", "tier3"), ["k", "cls"], "full")
-    by_no_punct = _outcomes(sheet, "old_no_punct", "tier2")
-    return by_norm, by_no_punct
 
 
 def map_response_reasons(
@@ -110,21 +111,24 @@ def map_response_reasons(
     ``keep_raw_reason`` appends the answer's own text as ``raw_reason``;
     ``carry`` columns of ``clean`` are passed through unchanged.
     """
-    by_norm, by_no_punct = tier_tables(mapping, config)
-    # Each lookup has at most one row per sheet row.
+    table = tier_table(mapping, config)
+    # The table has at most three rows per sheet row; one broadcast serves
+    # all three joins.
     if has_at_most(mapping, config.broadcast_max_rows):
-        by_norm, by_no_punct = F.broadcast(by_norm), F.broadcast(by_no_punct)
+        table = F.broadcast(table)
     probe = clean.withColumns({"_norm": normalize_reason("reason"), "_no_punct": normalize_reason_no_punct("reason")})
-    j1 = probe.join(
-        by_norm.withColumnsRenamed({"k": "_k1", "cls": "_c1"}),
-        (F.col("_norm") == F.col("_k1")) & (F.col("classification") == F.col("_c1")),
-        "left",
-    )
-    j2 = j1.join(
-        by_no_punct.withColumnsRenamed({"k": "_k2", "cls": "_c2"}),
-        F.col("tier1").isNull() & (F.col("_no_punct") == F.col("_k2")) & (F.col("classification") == F.col("_c2")),
-        "left",
-    )
+
+    def tier_join(df: DataFrame, tier: int, key: str, when=None) -> DataFrame:
+        t = table.select(
+            F.col("tier").alias(f"_t{tier}"), F.col("k").alias(f"_k{tier}"),
+            F.col("cls").alias(f"_c{tier}"), F.col("outcomes").alias(f"tier{tier}"),
+        )
+        cond = (F.col(key) == F.col(f"_k{tier}")) & (F.col("classification") == F.col(f"_c{tier}")) & (F.col(f"_t{tier}") == tier)
+        return df.join(t, cond if when is None else when & cond, "left")
+
+    j1 = tier_join(probe, 1, "_norm")
+    j2 = tier_join(j1, 2, "_no_punct", F.col("tier1").isNull())
+    j2 = tier_join(j2, 3, "_norm", F.col("tier1").isNull() & F.col("tier2").isNull())
     tier = (
         F.when(F.col("tier1").isNotNull(), F.lit(1))
         .when(F.col("tier2").isNotNull(), F.lit(2))
