@@ -26,3 +26,21 @@ def small_side(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None
     """
     probe = df if bounded_by is None else bounded_by
     return F.broadcast(df) if has_at_most(probe, max_rows) else df
+
+
+def left_join_spreading_nulls(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: list[str]
+) -> DataFrame:
+    """Left join on ``left_key == right_key`` without a NULL-key hot spot.
+
+    A NULL key never matches, yet a shuffle join sends every NULL-key row to
+    the same reducer.  Those rows get a join key that cannot match (it
+    starts with a NUL character and the key column stays NULL in the
+    condition) and that hashes by ``spread_by``, so they spread evenly.
+    """
+    salted = F.coalesce(
+        F.col(left_key), F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in spread_by]).cast("string"))
+    )
+    keyed = left.withColumn("_join_key", salted)
+    cond = (F.col("_join_key") == right[right_key]) & F.col(left_key).isNotNull()
+    return keyed.join(right, cond, "left").drop("_join_key")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.functions.scoring import age_band, nps_band, nps_band_order, nps_ratio, round_score
-from storepulse.operators.joins import small_side
+from storepulse.operators.joins import left_join_spreading_nulls, small_side
 from storepulse.plans.customers import current_profiles, customer_trailing_spend, order_times
 from storepulse.plans.reasons import map_response_reasons
 from storepulse.plans.responses import clean_store_responses
@@ -96,8 +96,11 @@ def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep
         clean = clean.withColumn("_keep", F.struct(*keep))
     mapped = map_response_reasons(clean, lookups.mapping, config, collapse=False, carry=("_keep",) if keep else ())
 
-    with_profile = mapped.join(lookups.profiles, F.col("customer_tax_id") == F.col("_p_tax_id"), "left")
-    with_order = with_profile.join(lookups.orders, F.col("order_code") == F.col("_o_order_id"), "left")
+    # Answers without a respondent id or order number cannot match; their
+    # NULL keys are spread so they do not pile up on one reducer.
+    spread = ["response_id", "reason", "comment"]
+    with_profile = left_join_spreading_nulls(mapped, lookups.profiles, "customer_tax_id", "_p_tax_id", spread)
+    with_order = left_join_spreading_nulls(with_profile, lookups.orders, "order_code", "_o_order_id", spread)
     with_store = with_order.join(lookups.stores, F.col("store_id") == F.col("_s_store_id"), "left")
 
     ratio = nps_ratio("promoters", "neutrals", "detractors")
@@ -139,6 +142,6 @@ def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep
     # Rows that differ only in dropped lookup keys collapse here; spend is a
     # function of the tax id, so it joins after the collapse, on fewer rows.
     collapsed = scored.distinct()
-    with_spend = collapsed.join(lookups.spend, F.col("tax_id") == F.col("_t_tax_id"), "left")
+    with_spend = left_join_spreading_nulls(collapsed, lookups.spend, "tax_id", "_t_tax_id", spread)
     kept = [F.col(f"_keep.{k}").alias(k) for k in keep]
     return with_spend.select(*kept, *CONSOLIDATED_COLUMNS[:-1], F.lit(config.refreshed_at).alias("refreshed_at"))

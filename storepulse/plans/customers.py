@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.functions.keys import order_line_tax_id, profile_tax_id
+from storepulse.operators.joins import left_join_spreading_nulls
 from storepulse.operators.latest import keep_latest
 
 
@@ -20,12 +21,13 @@ def order_lookup(transactions: DataFrame) -> DataFrame:
 
     Lines are reduced to distinct (time, order, tax id) before the join, and
     the identity pairs are distinct, so the join output is already distinct.
-    The till's placeholder tax id is a hot key on the line side; adaptive
-    execution splits that partition of the sort-merge join.
+    Lines without a tax id are spread instead of meeting on one reducer; the
+    till's placeholder tax id is a hot key on the line side, which adaptive
+    execution splits in the sort-merge join.
     """
     orders = transactions.select("order_date", "order_id", order_line_tax_id().alias("tax_id")).distinct()
     pairs = customer_identities(transactions).filter(F.col("tax_id").isNotNull()).withColumnRenamed("tax_id", "_pair_tax_id")
-    joined = orders.join(pairs, orders["tax_id"] == pairs["_pair_tax_id"], "left")
+    joined = left_join_spreading_nulls(orders, pairs, "tax_id", "_pair_tax_id", ["order_id", "order_date"])
     return joined.select(
         F.col("order_date").alias("order_datetime"),
         "order_id",
