@@ -11,6 +11,7 @@ from storepulse.functions.keys import is_placeholder_ref, order_line_tax_id, par
 from storepulse.functions.text import normalize_reason
 from storepulse.operators.counts import class_counts
 from storepulse.operators.joins import small_side
+from storepulse.operators.reconcile import reconcile
 from storepulse.plans.responses import (
     answer_date,
     latest_answers,
@@ -75,24 +76,10 @@ def audit_store_refs(responses: DataFrame, stores: DataFrame, config: NpsConfig
 def reconcile_store_month(consolidated: DataFrame, clean: DataFrame) -> DataFrame:
     """Store-months whose class counts differ between the consolidated table
     and the cleaned answers, or exist on one side only."""
-    left = class_counts(consolidated, ["store_id", "month"])
-    right = class_counts(clean.withColumn("month", F.trunc("ref_date", "month")), ["store_id", "month"])
-    l = left.select("store_id", "month", *[F.col(c + "s").alias(f"left_{c}s") for c in CLASSES], F.lit(True).alias("_l"))
-    r = right.select(
-        F.col("store_id").alias("_rs"), F.col("month").alias("_rm"),
-        *[F.col(c + "s").alias(f"right_{c}s") for c in CLASSES], F.lit(True).alias("_r"),
-    )
-    joined = l.join(r, l["store_id"].eqNullSafe(r["_rs"]) & l["month"].eqNullSafe(r["_rm"]), "full")
-    differs = F.col("_l").isNull() | F.col("_r").isNull()
-    for c in CLASSES:
-        differs = differs | (F.col(f"left_{c}s") != F.col(f"right_{c}s"))
-    order = ["promoters", "neutrals", "detractors"]
-    return joined.filter(differs).select(
-        F.coalesce("store_id", "_rs").alias("store_id"),
-        F.coalesce("month", "_rm").alias("month"),
-        *[f"left_{c}" for c in order],
-        *[f"right_{c}" for c in order],
-    )
+    keys, values = ["store_id", "month"], ["promoters", "neutrals", "detractors"]
+    left = class_counts(consolidated, keys)
+    right = class_counts(clean.withColumn("month", F.trunc("ref_date", "month")), keys)
+    return reconcile(left, right, keys, values)
 
 
 def audit_reason_match_tiers(mapped: DataFrame) -> DataFrame:
