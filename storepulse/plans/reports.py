@@ -157,11 +157,20 @@ def top_reasons(consolidated: DataFrame, k: int = 10) -> DataFrame:
     return joined.select("classification", "rank", "reason", F.col("responses").cast("bigint").alias("responses"), share.alias("share"))
 
 
-def nps_month_variance(trend: DataFrame) -> DataFrame:
-    """Change from the calendar month before; a gap month is not bridged."""
-    prev = trend.select(F.add_months("month", 1).alias("_next"), F.col("nps").alias("prev_nps"))
-    joined = trend.join(prev, trend["month"] == prev["_next"], "left")
-    return joined.select("month", "nps", "prev_nps", (F.col("nps") - F.col("prev_nps")).alias("variance"))
+def nps_month_variance(trend: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Change from the calendar month before, per ``keys`` (for example a
+    store or a reason group); a gap month is not bridged.
+
+    ``trend`` has one row per ``keys`` and month with its ``nps``.
+    """
+    prev = trend.select(
+        *[F.col(k).alias(f"_p_{k}") for k in keys], F.add_months("month", 1).alias("_next"), F.col("nps").alias("prev_nps")
+    )
+    cond = trend["month"] == prev["_next"]
+    for k in keys:
+        cond = cond & trend[k].eqNullSafe(prev[f"_p_{k}"])
+    joined = trend.join(prev, cond, "left")
+    return joined.select(*keys, "month", "nps", "prev_nps", (F.col("nps") - F.col("prev_nps")).alias("variance"))
 
 
 def calendar(spark_df: DataFrame, start: date, end: date) -> DataFrame:

@@ -31,15 +31,21 @@ def _table_root(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str, run_id: str | None = None) -> int:
+def replace_table(
+    spark: SparkSession, df: DataFrame, root: str, table: str, run_id: str | None = None, partition_by: str | None = None
+) -> int:
     """Write ``df`` as the new content of ``table``; return its row count.
 
-    The row count is read back from the written files, so it is what
-    readers will see.
+    ``partition_by`` lays the files out by that column so readers filtering
+    on it skip the other folders.  The row count is read back from the
+    written files, so it is what readers will see.
     """
     run_id = run_id or new_run_id()
     data_path = f"{_table_root(root, table)}/data/run={run_id}"
-    df.write.mode("errorifexists").parquet(data_path)
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(data_path)
     rows = spark.read.parquet(data_path).count()
     record = spark.createDataFrame([(table, run_id, rows)], "table string, run_id string, row_count bigint")
     record.coalesce(1).write.mode("errorifexists").json(f"{_table_root(root, table)}/commits/run={run_id}")

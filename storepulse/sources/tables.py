@@ -35,15 +35,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and enforce its declared schema.
 
-    Only the Parquet footer is consulted for the check; the scan itself stays
-    lazy, so later projections and filters still reach the reader.
+    Only the Parquet footers are consulted for the check, once per path and
+    application; the scan itself stays lazy, so later projections and
+    filters still reach the reader.
     """
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, path)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -20,7 +20,9 @@ def test_rerun_and_interrupted_run_leave_one_complete_result(spark, data_root):
     assert store.read_table(spark, root, refresh.CONSOLIDATED_TABLE).count() == first[refresh.CONSOLIDATED_TABLE]
     second = refresh.full_refresh(spark, sources, root, NpsConfig())
     assert first == second
-    stored = store.read_table(spark, root, refresh.CONSOLIDATED_TABLE)
+    stored = refresh.read_output(spark, root, refresh.CONSOLIDATED_TABLE)
+    expected_types = [(f.name, f.dataType) for f in consolidate(sources, NpsConfig()).schema]
+    assert [(f.name, f.dataType) for f in stored.schema] == expected_types
     assert bag(stored.collect()) == bag(consolidate(sources, NpsConfig()).collect())
     freq = store.read_table(spark, root, refresh.FREQUENCY_TABLE)
     assert freq.count() == second[refresh.FREQUENCY_TABLE]
