@@ -453,3 +453,13 @@ def store_nps_forecast(spark: SparkSession, data_dir: str, config: NpsConfig = D
 def answer_lag_histogram(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """Order-to-answer delay buckets per order month."""
     return audits.answer_lag_histogram(read_table(spark, data_dir, "nps_responses"), config)
+
+
+def store_month_variance(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Month-over-month NPS change per store."""
+    return reports.store_month_variance(_consolidated(spark, data_dir, config))
+
+
+def reason_group_variance(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Month-over-month NPS change per reason group."""
+    return reports.reason_group_variance(_consolidated(spark, data_dir, config))

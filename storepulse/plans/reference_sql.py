@@ -30,6 +30,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "latest_response_stream": ("clean_store_responses",),
     "nps_daily_stream": ("clean_store_responses",),
     "customer_spend_stream": ("customer_trailing_spend",),
+    "reason_group_variance": ("nps_by_reason_group_month",),
 }
 
 # Reports that read only the consolidated table.
@@ -39,7 +40,7 @@ for _name in (
     "nps_dense_grid", "nps_by_reason_group_month", "nps_rolling_3m_store", "nps_year_to_date",
     "store_rank_in_region", "nps_margin_of_error", "store_reason_pivot", "stores_without_responses",
     "customer_response_history", "class_transitions", "top_comment_terms", "audit_date_axis",
-    "audit_lookup_fanout",
+    "audit_lookup_fanout", "store_month_variance",
 ):
     DEPENDS_ON[_name] = ("nps_consolidated",)
 

@@ -389,3 +389,14 @@ def high_value_detractors(latest_class: DataFrame, spend: DataFrame, k: int = 10
     joined = detractors.join(s, detractors["tax_id"] == s["_t"], "inner")
     top = _top_k(joined, [F.col("spending").desc(), F.col("tax_id").asc()], k)
     return top.select("rank", "tax_id", "spending", "avg_ticket", "last_date")
+
+
+def store_month_variance(consolidated: DataFrame) -> DataFrame:
+    """Month-over-month NPS change per store (answers without a store left out)."""
+    monthly = with_nps(class_counts(consolidated.filter(F.col("store_id").isNotNull()), ["store_id", "month"]), band=False)
+    return nps_month_variance(monthly, ("store_id",))
+
+
+def reason_group_variance(consolidated: DataFrame) -> DataFrame:
+    """Month-over-month NPS change per reason group (NULL group included)."""
+    return nps_month_variance(nps_by_reason_group_month(consolidated), ("reason_group",))

@@ -19,7 +19,8 @@ BATCH_JOBS = [
     "audit_journey_coverage", "audit_date_axis", "audit_store_refs", "reconcile_store_month", "audit_reason_match_tiers",
     "unmapped_reasons", "audit_mapping_conflicts", "audit_profile_match", "audit_tax_id_links", "audit_cutoff_rules",
     "audit_response_duplicates", "response_quality_summary", "audit_lookup_fanout", "answer_lag_histogram",
-    "approx_respondents_store_month", "approx_ticket_quantiles", "store_nps_forecast",
+    "approx_respondents_store_month", "approx_ticket_quantiles", "store_nps_forecast", "store_month_variance",
+    "reason_group_variance",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
