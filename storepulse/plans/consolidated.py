@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
+from storepulse.functions.keys import order_line_tax_id
 from storepulse.functions.scoring import age_band, nps_band, nps_band_order, nps_ratio, round_score
 from storepulse.operators.joins import left_join_spreading_nulls, small_side
 from storepulse.plans.customers import current_profiles, customer_trailing_spend, order_times
@@ -65,13 +66,29 @@ class Lookups:
     spend: DataFrame
 
 
-def build_lookups(sources: Sources, config: NpsConfig = DEFAULT) -> Lookups:
+def build_lookups(sources: Sources, config: NpsConfig = DEFAULT, answers: DataFrame | None = None) -> Lookups:
+    """Lookups for the enrichment joins.
+
+    Given the cleaned ``answers``, order lines are first cut down (semi
+    joins) to the order numbers and respondent tax ids that occur among
+    them: most order lines belong to customers who never answered, and this
+    keeps them out of the order and spend aggregations.  The semi joins
+    shuffle lines on the keys the aggregations group by, so no further
+    shuffle of the lines is needed.
+    """
+    lines = sources.transactions
+    order_lines, spend_lines = lines, lines
+    if answers is not None:
+        codes = answers.select(F.col("order_code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
+        order_lines = lines.join(codes, F.col("order_id") == F.col("_code"), "left_semi")
+        tax_ids = answers.select(F.col("customer_tax_id").alias("_tid")).filter(F.col("_tid").isNotNull()).distinct()
+        spend_lines = lines.join(tax_ids, order_line_tax_id() == F.col("_tid"), "left_semi")
     return Lookups(
         mapping=sources.mapping,
         profiles=profile_lookup(sources.profiles, config),
-        orders=order_times(sources.transactions).withColumnRenamed("order_id", "_o_order_id"),
+        orders=order_times(order_lines).withColumnRenamed("order_id", "_o_order_id"),
         stores=small_side(store_lookup(sources.stores), config.broadcast_max_rows, bounded_by=sources.stores),
-        spend=customer_trailing_spend(sources.transactions, config).withColumnRenamed("tax_id", "_t_tax_id"),
+        spend=customer_trailing_spend(spend_lines, config).withColumnRenamed("tax_id", "_t_tax_id"),
     )
 
 
@@ -79,7 +96,7 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
     """The consolidated table from the five sources."""
     config = config.resolved()
     clean = clean_store_responses(sources.responses, config)
-    return enrich(clean, build_lookups(sources, config), config)
+    return enrich(clean, build_lookups(sources, config, answers=clean), config)
 
 
 def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
