@@ -78,18 +78,19 @@ def reason_text_clusters(unmapped: DataFrame) -> DataFrame:
     text of the cluster; volumes add up the texts' eligible-answer rows.
     """
     texts = unmapped.groupBy("reason_norm").agg(F.sum("rows").alias("rows")).filter(F.col("reason_norm") != "")
-    grams = texts.select("reason_norm", F.explode(trigrams(F.col("reason_norm"))).alias("gram"))
-    hashes = grams.select(
-        "reason_norm",
-        F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.col("gram")) for i in range(BANDS * ROWS_PER_BAND)])).alias("h", "value"),
+    # The signature is computed within each row from its trigram array:
+    # hash i of a text is the smallest of xxhash64(i, gram) over its grams.
+    grams = trigrams(F.col("reason_norm"))
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS * ROWS_PER_BAND - 1)),
+        lambda i: F.array_min(F.transform(grams, lambda g: F.xxhash64(i, g))),
+    )
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice(F.col("_sig"), b * ROWS_PER_BAND + 1, ROWS_PER_BAND)).alias("bucket")),
     )
-    signature = hashes.groupBy("reason_norm", "h").agg(F.min("value").alias("value"))
-    # Each (text, band) group holds exactly ROWS_PER_BAND hashes.
-    bands = (
-        signature.withColumn("band", (F.col("h") / ROWS_PER_BAND).cast("int"))
-        .groupBy("reason_norm", "band")
-        .agg(F.array_sort(F.collect_list(F.struct("h", "value"))).alias("_rows"))
-        .withColumn("bucket", F.xxhash64("band", "_rows"))
+    bands = texts.select("reason_norm", signature.alias("_sig")).select("reason_norm", F.explode(band_keys).alias("_b")).select(
+        "reason_norm", "_b.band", "_b.bucket"
     )
     edges = bands.select(F.col("reason_norm").alias("node"), F.struct("band", "bucket").alias("link"))
     labels = connected_components(edges, texts.select(F.col("reason_norm").alias("node")))

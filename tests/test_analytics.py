@@ -164,3 +164,19 @@ def test_propensity_scores_every_classified_respondent(spark, sf):
     latest = {r.tax_id for r in jobs.customer_latest_class(spark, sf).collect()}
     assert {r.tax_id for r in rows} == latest and len(rows) == len(latest)
     assert all(0.0 <= r.detractor_probability <= 1.0 for r in rows)
+
+
+def test_reason_clusters_join_near_duplicates_only(spark):
+    from storepulse.analytics.similarity import reason_text_clusters
+
+    # Made-up unmapped reason texts: two near copies and one unrelated text.
+    unmapped = spark.createDataFrame(
+        [("FILA GRANDE NO CAIXA", 3), ("FILA GRANDE NO CAIXA 👎", 2), ("ESTACIONAMENTO LOTADO", 1), ("", 4)],
+        "reason_norm string, rows bigint",
+    )
+    got = {r.reason_norm: (r.cluster_id, r.cluster_size, r.cluster_rows) for r in reason_text_clusters(unmapped).collect()}
+    assert got == {
+        "FILA GRANDE NO CAIXA": ("FILA GRANDE NO CAIXA", 2, 5),
+        "FILA GRANDE NO CAIXA 👎": ("FILA GRANDE NO CAIXA", 2, 5),
+        "ESTACIONAMENTO LOTADO": ("ESTACIONAMENTO LOTADO", 1, 1),
+    }
