@@ -1,21 +1,26 @@
--- Current profile per tax id and brand (DuckDB).
-WITH ranked AS (
-  SELECT *, COALESCE(customer_cnpj, customer_cpf) AS tax_id
-  FROM (SELECT DISTINCT * FROM customer_profile) AS d
-  QUALIFY ROW_NUMBER() OVER (
-    PARTITION BY customer_cpf
-    ORDER BY COALESCE(customer_last_modification, customer_registration_date) DESC NULLS LAST,
-      customer_id DESC NULLS LAST,
-      brand DESC NULLS LAST, customer_id DESC NULLS LAST, customer_cpf DESC NULLS LAST,
-      customer_cnpj DESC NULLS LAST, customer_gender DESC NULLS LAST, customer_birth_date DESC NULLS LAST,
-      customer_last_modification DESC NULLS LAST, customer_registration_date DESC NULLS LAST
-  ) = 1
-), latest AS (
-  SELECT brand, tax_id, max(customer_last_modification) AS last_modified
-  FROM ranked
-  GROUP BY brand, tax_id
+-- Current profile per tax id and brand (DuckDB): the latest record per
+-- personal id, kept where it holds the brand's latest modification.
+WITH records AS (
+  SELECT DISTINCT * FROM customer_profile
+), latest_per_person AS (
+  SELECT max_by(
+      {'brand': brand, 'customer_id': customer_id, 'customer_cpf': customer_cpf, 'customer_cnpj': customer_cnpj,
+       'customer_gender': customer_gender, 'customer_birth_date': customer_birth_date,
+       'customer_last_modification': customer_last_modification},
+      (COALESCE(customer_last_modification, customer_registration_date) IS NOT NULL,
+       COALESCE(customer_last_modification, customer_registration_date),
+       customer_id IS NOT NULL, customer_id, brand IS NOT NULL, brand, customer_id IS NOT NULL, customer_id,
+       customer_cpf IS NOT NULL, customer_cpf, customer_cnpj IS NOT NULL, customer_cnpj,
+       customer_gender IS NOT NULL, customer_gender, customer_birth_date IS NOT NULL, customer_birth_date,
+       customer_last_modification IS NOT NULL, customer_last_modification,
+       customer_registration_date IS NOT NULL, customer_registration_date)) AS r
+  FROM records
+  GROUP BY customer_cpf
+), kept AS (
+  SELECT r.*, COALESCE(r.customer_cnpj, r.customer_cpf) AS tax_id FROM latest_per_person
+), ranked AS (
+  SELECT *, max(customer_last_modification) OVER (PARTITION BY brand, tax_id) AS brand_latest FROM kept
 )
-SELECT r.tax_id, r.customer_gender, r.customer_birth_date, r.customer_id
-FROM ranked r
-JOIN latest l
-  ON r.tax_id = l.tax_id AND r.brand = l.brand AND r.customer_last_modification = l.last_modified
+SELECT tax_id, customer_gender, customer_birth_date, customer_id
+FROM ranked
+WHERE brand IS NOT NULL AND tax_id IS NOT NULL AND customer_last_modification = brand_latest
