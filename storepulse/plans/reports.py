@@ -345,11 +345,12 @@ def top_comment_terms(consolidated: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` words used in most answers' comments, per class.
 
     Words are maximal runs of Unicode letters of length three or more, after
-    lowercasing.  Each comment's words are deduplicated before exploding.
+    lowercasing.
     """
     rows = consolidated.filter(F.col("comment").isNotNull() & F.col("classification").isin(*CLASSES))
-    docs = rows.select("classification", "response_id", "comment").distinct()
-    words = docs.select(
+    # Words are extracted row by row and only (class, answer, word) triples
+    # are deduplicated, so the comments themselves are never shuffled.
+    words = rows.select(
         "classification", "response_id",
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("comment"), F.lit(r"\p{L}{3,}"), 0))).alias("term"),
     ).distinct()

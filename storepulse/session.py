@@ -11,6 +11,25 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Settings these jobs are designed around on a large cluster (pass them to
+# spark-submit or the session builder; the library does not change them).
+# Adaptive execution sizes shuffle partitions from the data, splits skewed
+# join partitions and turns joins into broadcasts once a side is known to be
+# small; the file split size keeps scan tasks around a few hundred MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally if missing."""
