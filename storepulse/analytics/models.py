@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import CLASSES
+from storepulse.session import shared_dir
 
 # Answers whose id is a multiple of this are held out from training.
 HOLDOUT_MODULUS = 5
@@ -28,7 +29,10 @@ def comment_class_model(consolidated: DataFrame, min_doc_freq: int = 2) -> DataF
     answers' labels never reach the fitted pipeline.  An answer with several
     distinct comments takes the prediction of its most confident one.
     """
-    examples = comment_examples(consolidated)
+    shared_dir(consolidated.sparkSession)
+    # Each pipeline stage's fit is a pass over its input; materializing the
+    # examples once keeps those passes from rebuilding the consolidated table.
+    examples = comment_examples(consolidated).checkpoint()
     train = examples.filter(F.col("response_id") % HOLDOUT_MODULUS != 0)
     held_out = examples.filter(F.col("response_id") % HOLDOUT_MODULUS == 0).drop("classification")
     pipeline = Pipeline(stages=[
@@ -77,8 +81,12 @@ def detractor_propensity(features: DataFrame) -> DataFrame:
     every respondent is scored, and ``held_out`` marks the ones the model
     did not see, so its quality can be read off them.
     """
-    data = features.withColumn("label", (F.col("classification") == "detractor").cast("double")).withColumn(
-        "held_out", (F.abs(F.xxhash64("tax_id")) % HOLDOUT_MODULUS) == 0
+    shared_dir(features.sparkSession)
+    # One row per respondent, materialized once for the fitting passes.
+    data = (
+        features.withColumn("label", (F.col("classification") == "detractor").cast("double"))
+        .withColumn("held_out", (F.abs(F.xxhash64("tax_id")) % HOLDOUT_MODULUS) == 0)
+        .checkpoint()
     )
     categorical = ["gender", "store_type", "region"]
     numeric = ["orders_12m", "spending_12m", "avg_ticket_12m", "age"]
