@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import normalize_reason
+from storepulse.session import shared_dir
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 # The allowed error is 5% of the count (at least 1), five standard deviations.
@@ -34,17 +35,57 @@ def approx_ticket_quantiles(latest_class: DataFrame, spend: DataFrame) -> DataFr
     )
 
 
-def approx_top_reasons(clean: DataFrame, support: float = 0.01) -> DataFrame:
-    """Reason texts that make up at least ``support`` of eligible answers.
+SUMMARY_SCHEMA = "reason_norm string, hits long, rows long, slack long"
 
-    Counting runs as one aggregation with map-side combining, so each task
-    ships one partial count per distinct text it saw; the counts it reports
-    are exact, which is within any stated error bound.  The threshold needs
-    the total, read once as a single number.
+
+def _partition_summary(error: float):
+    """Per task: exact counts of its texts, keeping only those seen more
+    than ``floor(error * rows)`` times, plus one row with the task's row
+    count and that allowance.  A task ships at most ``1 / error`` texts."""
+    import pandas as pd
+
+    def summarize(batches):
+        counts, rows = None, 0
+        for batch in batches:
+            rows += len(batch)
+            seen = batch["reason_norm"].value_counts()
+            counts = seen if counts is None else counts.add(seen, fill_value=0)
+        slack = int(error * rows)
+        if counts is not None:
+            kept = counts[counts > slack]
+            yield pd.DataFrame({
+                "reason_norm": kept.index.astype(object), "hits": kept.to_numpy(dtype="int64"),
+                "rows": 0, "slack": 0,
+            })
+        yield pd.DataFrame({"reason_norm": [None], "hits": [0], "rows": [rows], "slack": [slack]})
+
+    return summarize
+
+
+def approx_top_reasons(clean: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Reason texts given in at least ``support`` of eligible answers, found
+    in one pass with counting error at most ``error`` of the answers.
+
+    Each task summarizes its own rows (see ``_partition_summary``); summing
+    the summaries gives, per text, a count ``hits`` that misses at most the
+    sum of the tasks' allowances ``E <= error * T``.  ``hits + E`` therefore
+    lies between the exact count and the exact count plus ``error * T``,
+    every text with ``support * T`` answers is reported, and none below
+    ``(support - error) * T`` is.  Only the summaries are shuffled.
     """
     items = clean.filter(F.col("reason").isNotNull()).select(normalize_reason("reason").alias("reason_norm"))
-    counts = items.groupBy("reason_norm").agg(F.count("*").alias("count_estimate"))
-    total = items.count()
-    return counts.filter(F.col("count_estimate") >= F.lit(support * total)).select(
-        "reason_norm", F.col("count_estimate").cast("bigint").alias("count_estimate")
+    summaries = items.mapInPandas(_partition_summary(error), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("reason_norm").agg(
+        F.sum("hits").alias("hits"), F.sum("rows").alias("rows"), F.sum("slack").alias("slack")
     )
+    # Materialized once: the totals and the report both read it.
+    shared_dir(clean.sparkSession)
+    merged = merged.checkpoint()
+    # The NULL-text row carries the totals: one number each, read once.
+    totals = merged.filter(F.col("reason_norm").isNull()).first()
+    total, slack = (totals["rows"], totals["slack"]) if totals else (0, 0)
+    estimate = F.col("hits") + F.lit(slack)
+    return merged.filter(F.col("reason_norm").isNotNull() & (estimate >= F.lit(support * total))).select(
+        "reason_norm", estimate.cast("bigint").alias("count_estimate")
+    )
+
