@@ -177,6 +177,15 @@ ALERT_UNITS = T.StructType([
 ])
 
 
+ALERTS = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("answers", T.LongType()),
+    T.StructField("detractors", T.LongType()),
+    T.StructField("share", T.DoubleType()),
+])
+
+
 def run_detractor_alerts(
     spark: SparkSession,
     source_dir: str,
@@ -219,7 +228,10 @@ def run_detractor_alerts(
         clock = state.filter(F.col("store_id").isNull()).agg(F.max("last_received")).first()[0]
         windows = alert_windows(state, min_answers, threshold)
         closed = windows.filter(F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.col("day").cast("timestamp_ntz")) < F.lit(clock))
-        return {"alerts": closed}
+        # Published alerts are never revised: only newly closed days are added.
+        published = read_latest(spark, root, "alerts", ALERTS)
+        fresh = closed.join(published.select("store_id", "day"), ["store_id", "day"], "left_anti")
+        return {"alerts": published.unionByName(fresh)}
 
     stream = table_stream(spark, source_dir, "nps_responses", max_files_per_trigger)
     maintain(spark, stream, root, "alert_units", ALERT_UNITS, merge, derive)

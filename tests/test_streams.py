@@ -78,3 +78,32 @@ def test_alert_windows_rule():
     ).select("store_id", F.to_date("day").alias("day"), "id", "is_detractor", F.col("last_received").cast("timestamp_ntz"))
     rows = streams.alert_windows(units).collect()
     assert [(r.store_id, r.answers, r.detractors) for r in rows] == [(1, 5, 3)]
+
+
+def test_alerts_are_published_once_when_their_day_closes(spark, landing):
+    """Made-up answers: store 9 gets five detractors on 2026-03-02; the day
+    closes once an answer received after 2026-03-05 00:00 arrives."""
+    import pyarrow as pa
+    from datetime import datetime
+
+    from storepulse.sources.schemas import NPS_RESPONSES
+
+    def answer(i, received):
+        return {
+            "id": i, "external_id": 1000 + i, "journey": "physical_store", "store_ref": "9", "customer_ref": 1,
+            "reason": "Fila", "classification": "detractor", "comment": None, "score": 2,
+            "survey_answered_at": datetime(2026, 3, 2, 12), "order_created_at": datetime(2026, 3, 1), "received_at": received,
+        }
+
+    schema = pa.schema([(f.name, pa.timestamp("us") if "Timestamp" in str(f.dataType) else pa.int64() if "Long" in str(f.dataType) else pa.string())
+                        for f in NPS_RESPONSES.fields])
+    first = [answer(i, datetime(2026, 3, 2, 13)) for i in range(5)]
+    pq.write_table(pa.Table.from_pylist(first, schema), landing / "nps_responses-00000.parquet")
+    root = streams.run_detractor_alerts(spark, str(landing))
+    assert streams.read_output(spark, root, "alerts", streams.ALERTS).count() == 0
+    closing = [answer(10, datetime(2026, 3, 5, 1))]
+    pq.write_table(pa.Table.from_pylist(closing, schema), landing / "nps_responses-00001.parquet")
+    streams.run_detractor_alerts(spark, str(landing))
+    alerts = streams.read_output(spark, root, "alerts", streams.ALERTS).collect()
+    # The closing answer was received too late for its day and is ignored.
+    assert [(r.store_id, str(r.day), r.answers, r.detractors) for r in alerts] == [(9, "2026-03-02", 5, 5)]
