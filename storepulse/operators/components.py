@@ -2,14 +2,17 @@
 
 Nodes are linked through shared link values (accounts through tax ids,
 texts through hash buckets).  Every node starts with its own id as label;
-each round, a link takes the smallest label of its nodes and each node the
-smallest label of its links.  Labels only decrease, and the loop stops when
-a round changes none, leaving every node labelled with the smallest node id
-of its component.
-
-Each round is two map-side-combined aggregations and two joins, so a link
-shared by a huge number of nodes is reduced to one label per task before it
-is shuffled.  Lineage is cut with ``checkpoint()`` every round so the plan
+each round, a link takes the smallest label of its nodes, each node the
+smallest label of its links, and then the label of its label (pointer
+jumping, so long chains settle in logarithmically many rounds).  Labels
+only decrease and always name a node of the same component; the loop stops
+when a round changes none, leaving every node labelled with the smallest
+node id of its component.
+
+Each round is two map-side-combined aggregations and three joins, so a
+link shared by a huge number of nodes is reduced to one label per task
+before it is shuffled; the label join of a giant component is a hot key on
+one side only, which adaptive execution splits.  Lineage is cut with ``checkpoint()`` every round so the plan
 does not grow with the number of rounds; the checkpoint folder must be the
 cluster's shared one (``spark.checkpoint.dir``).
 """
@@ -40,10 +43,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     for _ in range(max_rounds):
         link_labels = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("_via"))
         offered = edges.join(link_labels, "link").groupBy("node").agg(F.min("_via").alias("_offer"))
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least("component", F.coalesce("_offer", "component")).alias("_new"), F.col("component").alias("_before")
+        )
+        # Pointer jumping: a node also takes the label of its label, which
+        # halves label chains every round.
+        jumps = stepped.select(F.col("node").alias("_via_node"), F.col("_new").alias("_jump"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"), "component")
-            .toDF("node", "component", "_before")
+            stepped.join(jumps, stepped["_new"] == jumps["_via_node"], "left")
+            .select("node", F.least("_new", F.coalesce("_jump", "_new")).alias("component"), "_before")
             .checkpoint()
         )
         changed = updated.filter(F.col("component") != F.col("_before")).limit(1).count()

@@ -180,3 +180,15 @@ def test_reason_clusters_join_near_duplicates_only(spark):
         "FILA GRANDE NO CAIXA 👎": ("FILA GRANDE NO CAIXA", 2, 5),
         "ESTACIONAMENTO LOTADO": ("ESTACIONAMENTO LOTADO", 1, 1),
     }
+
+
+def test_components_of_a_long_chain(spark):
+    from storepulse.operators.components import connected_components
+
+    # A built chain 0-1-2-...-40 through shared links, plus a lone node.
+    edges = spark.createDataFrame(
+        [(i, f"t{i}") for i in range(41)] + [(i + 1, f"t{i}") for i in range(40)], "node bigint, link string"
+    )
+    nodes = spark.createDataFrame([(99,)], "node bigint")
+    got = {r.node: r.component for r in connected_components(edges, nodes).collect()}
+    assert got == {**{i: 0 for i in range(41)}, 99: 99}
