@@ -54,13 +54,21 @@ def customer_trailing_spend(spark: SparkSession, data_dir: str, config: NpsConfi
 
 
 def nps_consolidated(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
-    """The 32-column consolidated response table."""
-    return consolidated_plan.consolidate(read_sources(spark, data_dir), config)
+    """Build the 32-column consolidated response table, replace the stored
+    table under the session's shared folder with it, and return the table
+    as stored."""
+    from storepulse.plans import refresh
+    from storepulse.sources import store
+
+    root = refresh.default_root(spark)
+    rows = consolidated_plan.consolidate(read_sources(spark, data_dir), config)
+    store.replace_table(spark, rows, root, refresh.CONSOLIDATED_TABLE, partition_by="month")
+    return refresh.read_output(spark, root, refresh.CONSOLIDATED_TABLE)
 
 
 def customer_latest_class(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """Each respondent's class on their latest reporting date."""
-    return frequency.customer_latest_class(nps_consolidated(spark, data_dir, config))
+    return frequency.customer_latest_class(_consolidated(spark, data_dir, config))
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
