@@ -21,7 +21,7 @@ from storepulse.functions.keys import order_line_tax_id, parse_store_id
 from storepulse.operators.counts import class_counts, with_nps
 from storepulse.plans import consolidated as consolidated_plan
 from storepulse.plans.customers import trailing_lines
-from storepulse.plans.responses import eligible_responses, finish_clean, latest_answers
+from storepulse.plans.responses import eligible_responses, finish_clean, latest_answers, reason_key
 from storepulse.sources import store
 from storepulse.sources.schemas import NPS_RESPONSES
 from storepulse.sources.tables import read_sources
@@ -43,7 +43,7 @@ def run_answer_tables(spark: SparkSession, source_dir: str, config: NpsConfig =
     check_source(spark, source_dir, "nps_responses")
     root = stream_root(spark, "answer_tables", source_dir)
 
-    def derive(state: DataFrame) -> dict[str, DataFrame]:
+    def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         clean = finish_clean(state, config)
         daily = with_nps(class_counts(clean, ["ref_date"]), band=False)
         return {"clean_answers": clean, "daily_nps": daily.select("ref_date", "promoters", "neutrals", "detractors", "nps")}
@@ -58,9 +58,13 @@ def run_consolidated_stream(
 ) -> str:
     """Keep the consolidated table current with the answer stream.
 
-    The lookups (profiles, order times, trailing spend, stores, sheet) come
-    from the static tables in ``lookup_dir``; the costly ones are written
-    once per run so micro-batches never rescan the order lines.
+    Each micro-batch rebuilds the rows of the order/reason keys it touched
+    from the new latest answers (retracting the keys' previous rows, which a
+    displaced answer leaves behind) and keeps all other keys' rows, so the
+    enrichment joins only ever see the batch's keys.  The lookups (profiles,
+    order times, trailing spend, stores, sheet) come from the static tables
+    in ``lookup_dir``; the costly ones are written once per run so
+    micro-batches never rescan the order lines.
     """
     check_source(spark, source_dir, "nps_responses")
     root = stream_root(spark, "consolidated_stream", source_dir)
@@ -75,9 +79,26 @@ def run_consolidated_stream(
         spend=_materialize(spark, built.spend, root, "lookup_spend", run),
     )
 
-    def derive(state: DataFrame) -> dict[str, DataFrame]:
-        rows = consolidated_plan.enrich(finish_clean(state, config), lookups, config)
-        return {"consolidated": rows.withColumn("refreshed_at", F.lit(_wall_clock(config)))}
+    key_cols = ("external_id", "_reason_key")
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_reason_key", reason_key())
+
+    def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
+        # Keys whose latest answer may have moved in this batch: their rows
+        # are rebuilt from the new state, every other key keeps its rows.
+        moved = keyed(eligible_responses(batch, config)).select(
+            F.col("external_id").alias("_m_ext"), F.col("_reason_key").alias("_m_key")
+        ).distinct()
+        same_key = F.col("external_id").eqNullSafe(F.col("_m_ext")) & (F.col("_reason_key") == F.col("_m_key"))
+        latest = keyed(state).join(moved, same_key, "left_semi")
+        clean = finish_clean(latest, config, extra=key_cols)
+        fresh = consolidated_plan.enrich(clean, lookups, config, keep=key_cols).drop("refreshed_at")
+        previous = read_latest(spark, root, "consolidated_rows", fresh.schema)
+        kept = previous.join(moved, same_key, "left_anti")
+        rows = kept.unionByName(fresh)
+        published = rows.drop(*key_cols).distinct().withColumn("refreshed_at", F.lit(_wall_clock(config)))
+        return {"consolidated_rows": rows, "consolidated": published}
 
     stream = table_stream(spark, source_dir, "nps_responses", max_files_per_trigger)
     maintain(spark, stream, root, LATEST_STATE, NPS_RESPONSES, _merge_latest(config), derive)
@@ -118,7 +139,7 @@ def run_spend_stream(spark: SparkSession, source_dir: str, config: NpsConfig = D
         both = previous.unionByName(partial.withColumn("spending", F.col("spending").cast("decimal(28,2)")))
         return both.groupBy("tax_id", "order_id").agg(F.sum("spending").cast("decimal(28,2)").alias("spending"))
 
-    def derive(state: DataFrame) -> dict[str, DataFrame]:
+    def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         per_customer = state.groupBy("tax_id").agg(
             F.sum("spending").cast("decimal(28,2)").alias("spending"), F.count("*").alias("_orders")
         )
@@ -153,7 +174,7 @@ def run_arrival_monitor(spark: SparkSession, source_dir: str, max_files_per_trig
         partial = batch.groupBy(*columns).agg(F.count("*").alias("copies"))
         return previous.unionByName(partial).groupBy(*columns).agg(F.sum("copies").cast("bigint").alias("copies"))
 
-    def derive(state: DataFrame) -> dict[str, DataFrame]:
+    def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         delay = _delay_micros()
         per_day = state.groupBy(F.to_date("received_at").alias("day")).agg(
             F.sum("copies").cast("bigint").alias("rows"),
@@ -224,7 +245,7 @@ def run_detractor_alerts(
         units = previous.unionByName(on_time).unionByName(clock)
         return units.groupBy("store_id", "day", "id", "is_detractor").agg(F.max("last_received").alias("last_received"))
 
-    def derive(state: DataFrame) -> dict[str, DataFrame]:
+    def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         clock = state.filter(F.col("store_id").isNull()).agg(F.max("last_received")).first()[0]
         windows = alert_windows(state, min_answers, threshold)
         closed = windows.filter(F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.col("day").cast("timestamp_ntz")) < F.lit(clock))

@@ -64,7 +64,7 @@ def read_latest(spark: SparkSession, root: str, table: str, schema: T.StructType
 
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
-Derive = Callable[[DataFrame], dict[str, DataFrame]]
+Derive = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
 
 def maintain(
@@ -79,9 +79,9 @@ def maintain(
 ):
     """Run ``stream`` and keep its state and derived tables under ``root``.
 
-    ``merge(previous_state, batch)`` gives the new state; ``derive(state)``
-    gives the tables published with it, computed from the state as written
-    so each is consistent with it.  ``available_now`` processes what has
+    ``merge(previous_state, batch)`` gives the new state; ``derive(state,
+    batch)`` gives the tables published with it, computed from the state as
+    written so each is consistent with it (the batch tells which keys moved).  ``available_now`` processes what has
     arrived and stops; otherwise the query keeps running every minute.
     """
 
@@ -92,7 +92,7 @@ def maintain(
         previous = read_latest(spark, root, state_table, state_schema)
         store.write_uncommitted(merge(previous, batch), root, state_table, run_id)
         written = store.read_run(spark, root, state_table, run_id)
-        for name, df in derive(written).items():
+        for name, df in derive(written, batch).items():
             store.replace_table(spark, df, root, name, run_id=run_id)
         store.commit(spark, root, state_table, run_id, written.count())
 
