@@ -474,3 +474,8 @@ def store_month_variance(spark: SparkSession, data_dir: str, config: NpsConfig =
 def reason_group_variance(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """Month-over-month NPS change per reason group."""
     return reports.reason_group_variance(_consolidated(spark, data_dir, config))
+
+
+def store_detractor_recovery(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Per store, what its detractors answered next."""
+    return reports.store_detractor_recovery(_consolidated(spark, data_dir, config))

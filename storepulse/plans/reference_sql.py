@@ -40,7 +40,7 @@ for _name in (
     "nps_dense_grid", "nps_by_reason_group_month", "nps_rolling_3m_store", "nps_year_to_date",
     "store_rank_in_region", "nps_margin_of_error", "store_reason_pivot", "stores_without_responses",
     "customer_response_history", "class_transitions", "top_comment_terms", "audit_date_axis",
-    "audit_lookup_fanout", "store_month_variance",
+    "audit_lookup_fanout", "store_month_variance", "store_detractor_recovery",
 ):
     DEPENDS_ON[_name] = ("nps_consolidated",)
 

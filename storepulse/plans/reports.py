@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.config import CLASSES, DEFAULT, NpsConfig
 from storepulse.functions.scoring import AGE_BANDS, ALL_BANDS, frequency_band, nps_ratio, round_score
 from storepulse.operators.counts import canonical_class, class_counts, with_nps
+from storepulse.operators.sequences import consecutive_pairs
 
 COUNT_COLUMNS = ("promoters", "neutrals", "detractors")
 
@@ -315,32 +316,41 @@ def customer_response_history(consolidated: DataFrame) -> DataFrame:
 def class_transitions(consolidated: DataFrame) -> DataFrame:
     """Counts of consecutive class pairs in each customer's answer sequence.
 
-    A customer's answers are cut into one chunk per reporting day; pairs
-    inside a chunk come from a window over that day only, and pairs across
-    chunks link each day's last answer to the next day's first.  So no task
-    ever holds all answers of one customer, however many they gave.
+    Sequences are split per customer and day (``operators.sequences``), so
+    no task ever holds all answers of one customer, however many they gave.
     """
     units = consolidated.filter(F.col("tax_id").isNotNull() & F.col("classification").isin(*CLASSES)).select(
         "tax_id", "date_modified", "response_id", "classification"
     ).distinct()
-    within = Window.partitionBy("tax_id", "date_modified").orderBy("response_id", "classification")
-    inner_pairs = units.select(
-        "tax_id", F.lag("classification").over(within).alias("from_class"), F.col("classification").alias("to_class")
-    ).filter(F.col("from_class").isNotNull())
-    ends = units.groupBy("tax_id", "date_modified").agg(
-        F.min(F.struct("response_id", "classification")).alias("_first"),
-        F.max(F.struct("response_id", "classification")).alias("_last"),
-    )
-    across = Window.partitionBy("tax_id").orderBy("date_modified")
-    cross_pairs = ends.select(
-        "tax_id", F.lag("_last").over(across)["classification"].alias("from_class"), F.col("_first.classification").alias("to_class")
-    ).filter(F.col("from_class").isNotNull())
-    pairs = inner_pairs.unionByName(cross_pairs)
-    return pairs.groupBy("from_class", "to_class").agg(
+    pairs = consecutive_pairs(units, "tax_id", "date_modified", ["response_id", "classification"], ["classification"])
+    return pairs.groupBy(F.col("from_classification").alias("from_class"), F.col("to_classification").alias("to_class")).agg(
         F.count("*").cast("bigint").alias("transitions"), F.count_distinct("tax_id").cast("bigint").alias("customers")
     )
 
 
+def store_detractor_recovery(consolidated: DataFrame) -> DataFrame:
+    """Per store: detractor answers given there that were followed by
+    another answer of the same customer, and the class of that next answer.
+
+    Answers are distinct (customer, date, answer, class, store) with a known
+    customer and a standard class, ordered by date, answer id, class and
+    store.  ``recovered`` counts next answers that were promoters.
+    """
+    units = consolidated.filter(
+        F.col("tax_id").isNotNull() & F.col("classification").isin(*CLASSES) & F.col("store_id").isNotNull()
+    ).select("tax_id", "date_modified", "response_id", "classification", "store_id").distinct()
+    pairs = consecutive_pairs(
+        units, "tax_id", "date_modified", ["response_id", "classification", "store_id"], ["classification", "store_id"]
+    ).filter(F.col("from_classification") == "detractor")
+    return pairs.groupBy(F.col("from_store_id").alias("store_id")).agg(
+        F.count("*").cast("bigint").alias("followed_up"),
+        F.count_distinct("tax_id").cast("bigint").alias("customers"),
+        F.count_if(F.col("to_classification") == "promoter").cast("bigint").alias("recovered"),
+        F.count_if(F.col("to_classification") == "neutral").cast("bigint").alias("neutral_next"),
+        F.count_if(F.col("to_classification") == "detractor").cast("bigint").alias("detractor_again"),
+    )
+
+
 def top_comment_terms(consolidated: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` words used in most answers' comments, per class.
 
