@@ -37,16 +37,38 @@ def _merge_latest(config: NpsConfig):
     return merge
 
 
+def _moved_keys(batch: DataFrame, config: NpsConfig) -> DataFrame:
+    """(order number, reason key) of the eligible answers in a batch: the
+    keys whose latest answer may have changed."""
+    return eligible_responses(batch, config).select(
+        F.col("external_id").alias("_m_ext"), reason_key().alias("_m_key")
+    ).distinct()
+
+
 def run_answer_tables(spark: SparkSession, source_dir: str, config: NpsConfig = DEFAULT, max_files_per_trigger: int | None = None) -> str:
     """Keep the latest eligible answer per order and reason, the cleaned
-    answers and the daily NPS table current with the answer stream."""
+    answers and the daily NPS table current with the answer stream.
+
+    A batch rebuilds the cleaned rows of the keys it touched only, and
+    recounts only the reporting days those rows leave or enter.
+    """
     check_source(spark, source_dir, "nps_responses")
     root = stream_root(spark, "answer_tables", source_dir)
 
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-        clean = finish_clean(state, config)
-        daily = with_nps(class_counts(clean, ["ref_date"]), band=False)
-        return {"clean_answers": clean, "daily_nps": daily.select("ref_date", "promoters", "neutrals", "detractors", "nps")}
+        moved = _moved_keys(batch, config)
+        on_state = F.col("external_id").eqNullSafe(F.col("_m_ext")) & (reason_key() == F.col("_m_key"))
+        fresh = finish_clean(state.join(moved, on_state, "left_semi"), config)
+        previous = read_latest(spark, root, "clean_answers", fresh.schema)
+        on_clean = F.col("order_code").eqNullSafe(F.col("_m_ext").cast("string")) & (reason_key() == F.col("_m_key"))
+        leaving = previous.join(moved, on_clean, "left_semi")
+        clean = previous.join(moved, on_clean, "left_anti").unionByName(fresh)
+        days = leaving.select("ref_date").unionByName(fresh.select("ref_date")).distinct().withColumnRenamed("ref_date", "_day")
+        recount = with_nps(class_counts(clean.join(days, F.col("ref_date") == F.col("_day"), "left_semi"), ["ref_date"]), band=False)
+        recount = recount.select("ref_date", "promoters", "neutrals", "detractors", "nps")
+        daily = read_latest(spark, root, "daily_nps", recount.schema)
+        daily = daily.join(days, F.col("ref_date") == F.col("_day"), "left_anti").unionByName(recount)
+        return {"clean_answers": clean, "daily_nps": daily}
 
     stream = table_stream(spark, source_dir, "nps_responses", max_files_per_trigger)
     maintain(spark, stream, root, LATEST_STATE, NPS_RESPONSES, _merge_latest(config), derive)
@@ -87,9 +109,7 @@ def run_consolidated_stream(
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         # Keys whose latest answer may have moved in this batch: their rows
         # are rebuilt from the new state, every other key keeps its rows.
-        moved = keyed(eligible_responses(batch, config)).select(
-            F.col("external_id").alias("_m_ext"), F.col("_reason_key").alias("_m_key")
-        ).distinct()
+        moved = _moved_keys(batch, config)
         same_key = F.col("external_id").eqNullSafe(F.col("_m_ext")) & (F.col("_reason_key") == F.col("_m_key"))
         latest = keyed(state).join(moved, same_key, "left_semi")
         clean = finish_clean(latest, config, extra=key_cols)

@@ -44,6 +44,11 @@ def test_answer_stream_restarts_without_loss_or_doubles(spark, data_root, landin
     expected = clean_store_responses(read_table(spark, str(source), "nps_responses"))
     got = streams.read_output(spark, root, "clean_answers")
     assert bag(got.collect()) == bag(expected.collect())
+    # The daily table, recounted per touched day, equals a full recount.
+    from storepulse.operators.counts import class_counts, with_nps
+
+    daily = with_nps(class_counts(expected, ["ref_date"]), band=False).select("ref_date", "promoters", "neutrals", "detractors", "nps")
+    assert bag(streams.read_output(spark, root, "daily_nps").collect()) == bag(daily.collect())
 
 
 def test_spend_stream_matches_batch(spark, data_root, landing):
