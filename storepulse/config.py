@@ -21,6 +21,10 @@ PLACEHOLDER_STORE_REFS = ("delivery", "market_research", "last_purchase_store",
 # Substrings of the survey journey that mark an in-store answer.
 STORE_JOURNEY_PATTERNS = ("physical", "transactional")
 
+# Late-answer cutoff rules: first day of the order month plus ``cutoff_days``,
+# or the literal seventh day after the order month ends.
+CUTOFF_RULES = ("days_after_month_start", "day_7")
+
 # The three classes the survey platform sends, in their canonical spelling.
 CLASSES = ("promoter", "neutral", "detractor")
 
@@ -50,6 +54,16 @@ class NpsConfig:
     # Largest row count a lookup table may have and still be broadcast.
     broadcast_max_rows: int = 200_000
 
+    def __post_init__(self) -> None:
+        if self.cutoff_rule not in CUTOFF_RULES:
+            raise ValueError(f"cutoff_rule must be one of {CUTOFF_RULES}, not {self.cutoff_rule!r}")
+        if self.calendar_start > self.calendar_end:
+            raise ValueError("calendar_start is after calendar_end")
+        if self.cutoff_days < 0 or self.trailing_months < 0 or self.tax_id_width <= 0 or self.broadcast_max_rows < 0:
+            raise ValueError("cutoff_days, trailing_months and broadcast_max_rows must be >= 0, tax_id_width > 0")
+        if not self.journey_patterns:
+            raise ValueError("journey_patterns must not be empty")
+
     def resolved(self) -> "NpsConfig":
         """The same config with the clock read, if it was left open."""
         if self.now is not None:

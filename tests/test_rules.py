@@ -189,3 +189,23 @@ def test_row_level_score_bands(spark):
     assert [(r.s, r.b, r.o) for r in got] == [
         (100.0, "Excellence", 3), (-100.0, "Critical", 1), (0.0, "Quality", 2), (None, "Excellence", 3), (15.0, "Quality", 2)
     ]
+
+
+@pytest.mark.parametrize(
+    "bad",
+    [dict(cutoff_rule="day_8"), dict(calendar_start=date(2027, 1, 1)), dict(trailing_months=-1), dict(journey_patterns=())],
+)
+def test_config_rejects_inconsistent_parameters(bad):
+    with pytest.raises(ValueError):
+        NpsConfig(**bad)
+
+
+def test_config_dates():
+    config = NpsConfig()
+    assert config.as_of == date(2026, 10, 15)
+    assert config.trailing_start == date(2025, 10, 15)
+    assert str(config.refreshed_at) == "2026-10-15 12:00:00+00:00"
+    # Month-end clamping of the trailing window.
+    from datetime import timezone
+
+    assert NpsConfig(now=datetime(2026, 3, 31, 15, tzinfo=timezone.utc), trailing_months=1).trailing_start == date(2026, 2, 28)
