@@ -4,7 +4,6 @@ tests), including odd ones: NULLs, odd spellings, boundary dates."""
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from storepulse.config import NpsConfig
 from storepulse.functions.keys import parse_store_id
