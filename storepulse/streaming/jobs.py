@@ -31,8 +31,17 @@ LATEST_STATE = "latest_answers"
 
 
 def _merge_latest(config: NpsConfig):
+    """New latest-answer state: keys the batch did not touch keep their row
+    (an anti join against the batch's few keys, which adaptive execution
+    broadcasts, so the state is not shuffled); touched keys are re-decided
+    from their previous row and the batch's answers."""
+
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_answers(previous.unionByName(eligible_responses(batch, config)), config)
+        moved = _moved_keys(batch, config)
+        same_key = F.col("external_id").eqNullSafe(F.col("_m_ext")) & (reason_key() == F.col("_m_key"))
+        untouched = previous.join(moved, same_key, "left_anti")
+        contenders = previous.join(moved, same_key, "left_semi").unionByName(eligible_responses(batch, config))
+        return untouched.unionByName(latest_answers(contenders, config))
 
     return merge
 
@@ -155,9 +164,14 @@ def run_spend_stream(spark: SparkSession, source_dir: str, config: NpsConfig = D
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
         lines = trailing_lines(batch, config).select(order_line_tax_id().alias("tax_id"), "order_id", "order_line_total_value")
-        partial = lines.groupBy("tax_id", "order_id").agg(F.sum("order_line_total_value").alias("spending"))
-        both = previous.unionByName(partial.withColumn("spending", F.col("spending").cast("decimal(28,2)")))
-        return both.groupBy("tax_id", "order_id").agg(F.sum("spending").cast("decimal(28,2)").alias("spending"))
+        partial = lines.groupBy("tax_id", "order_id").agg(F.sum("order_line_total_value").cast("decimal(28,2)").alias("spending"))
+        keys = partial.select(F.col("tax_id").alias("_k_tax"), F.col("order_id").alias("_k_order"))
+        same_key = F.col("tax_id").eqNullSafe(F.col("_k_tax")) & (F.col("order_id") == F.col("_k_order"))
+        # Only the (tax id, order) keys of the batch are re-summed.
+        untouched = previous.join(keys, same_key, "left_anti")
+        touched = previous.join(keys, same_key, "left_semi").unionByName(partial)
+        summed = touched.groupBy("tax_id", "order_id").agg(F.sum("spending").cast("decimal(28,2)").alias("spending"))
+        return untouched.unionByName(summed)
 
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         per_customer = state.groupBy("tax_id").agg(
@@ -191,8 +205,14 @@ def run_arrival_monitor(spark: SparkSession, source_dir: str, max_files_per_trig
     columns = NPS_RESPONSES.fieldNames()
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        partial = batch.groupBy(*columns).agg(F.count("*").alias("copies"))
-        return previous.unionByName(partial).groupBy(*columns).agg(F.sum("copies").cast("bigint").alias("copies"))
+        partial = batch.groupBy(*columns).agg(F.count("*").cast("bigint").alias("copies"))
+        # Copies of a row share its arrival day, so only the batch's days
+        # are re-counted; other days' rows are kept as they are.
+        days = partial.select(F.to_date("received_at").alias("_day")).distinct()
+        same_day = F.to_date("received_at").eqNullSafe(F.col("_day"))
+        untouched = previous.join(days, same_day, "left_anti")
+        touched = previous.join(days, same_day, "left_semi").unionByName(partial)
+        return untouched.unionByName(touched.groupBy(*columns).agg(F.sum("copies").cast("bigint").alias("copies")))
 
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         delay = _delay_micros()

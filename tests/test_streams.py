@@ -112,3 +112,16 @@ def test_alerts_are_published_once_when_their_day_closes(spark, landing):
     alerts = streams.read_output(spark, root, "alerts", streams.ALERTS).collect()
     # The closing answer was received too late for its day and is ignored.
     assert [(r.store_id, str(r.day), r.answers, r.detractors) for r in alerts] == [(9, "2026-03-02", 5, 5)]
+
+
+def test_arrival_monitor_over_several_batches_matches_reference_sql(spark, data_root, landing):
+    from bags import diff, duckdb_rows
+    from storepulse.plans import reference_sql
+
+    source = data_root / "odd"
+    split_into(source, "nps_responses", 3, landing)
+    root = streams.run_arrival_monitor(spark, str(landing), max_files_per_trigger=1)
+    got = streams.read_output(spark, root, "arrivals")
+    cols, rows = duckdb_rows(source, reference_sql.query("late_arrival_monitor"))
+    problem = diff(got.collect(), got.columns, cols, rows)
+    assert not problem, problem
