@@ -10,6 +10,7 @@ equals its batch counterpart over the same rows.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,8 +283,14 @@ def run_detractor_alerts(
             F.lit(None).cast("bigint").alias("store_id"), F.lit(None).cast("date").alias("day"),
             F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("boolean").alias("is_detractor"), "last_received",
         )
-        units = previous.unionByName(on_time).unionByName(clock)
-        return units.groupBy("store_id", "day", "id", "is_detractor").agg(F.max("last_received").alias("last_received"))
+        unit_keys = ["store_id", "day", "id", "is_detractor"]
+        fresh = on_time.unionByName(clock).groupBy(*unit_keys).agg(F.max("last_received").alias("last_received"))
+        keys = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in unit_keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in unit_keys])
+        # Only units the batch saw again (and the clock row) are re-decided.
+        untouched = previous.join(keys, same, "left_anti")
+        touched = previous.join(keys, same, "left_semi").unionByName(fresh)
+        return untouched.unionByName(touched.groupBy(*unit_keys).agg(F.max("last_received").alias("last_received")))
 
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         clock = state.filter(F.col("store_id").isNull()).agg(F.max("last_received")).first()[0]
