@@ -69,12 +69,9 @@ def test_consolidated_stream_matches_batch_except_refresh_time(spark, data_root,
     assert bag(got.collect()) == bag(expected.collect())
 
 
-def test_alert_windows_rule():
+def test_alert_windows_rule(spark):
     # Built rows: one store-day with 5 answers of which 3 detractors, one
     # with 4 answers only; made up for the test.
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     units = spark.createDataFrame(
         [(1, "2026-01-05", i, i < 3, "2026-01-05 10:00:00") for i in range(5)]
         + [(2, "2026-01-05", i, True, "2026-01-05 10:00:00") for i in range(4)]
