@@ -29,17 +29,19 @@ PARTITION = "received_date"
 LANDED_SCHEMA = T.StructType([*NPS_RESPONSES.fields, T.StructField(PARTITION, T.DateType())])
 QUARANTINE_SCHEMA = T.StructType([*NPS_RESPONSES.fields, T.StructField("rule", T.StringType())])
 
-# Validity rules in the order they are checked; a row reports the first it breaks.
-RULES = (
-    ("null_id", F.col("id").isNull()),
-    ("null_received_at", F.col("received_at").isNull()),
-    ("score_out_of_range", F.col("score").isNotNull() & ~F.col("score").between(0, 10)),
-)
+def rules() -> list[tuple[str, Column]]:
+    """Validity rules in the order they are checked; a row reports the first
+    it breaks."""
+    return [
+        ("null_id", F.col("id").isNull()),
+        ("null_received_at", F.col("received_at").isNull()),
+        ("score_out_of_range", F.col("score").isNotNull() & ~F.col("score").between(0, 10)),
+    ]
 
 
 def broken_rule() -> Column:
     expr = F.lit(None).cast("string")
-    for name, cond in reversed(RULES):
+    for name, cond in reversed(rules()):
         expr = F.when(cond, F.lit(name)).otherwise(expr)
     return expr
 
