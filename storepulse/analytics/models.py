@@ -54,9 +54,14 @@ def comment_class_model(consolidated: DataFrame, min_doc_freq: int = 2) -> DataF
 def customer_features(consolidated: DataFrame, latest_class: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per classified respondent: purchase behaviour, profile and the
     store context of their latest answer."""
-    latest_rows = consolidated.select(
-        F.col("response_id").alias("last_response_id"), "tax_id", "store_type", "region_id", "customer_gender", "age"
-    ).dropDuplicates(["last_response_id", "tax_id"])
+    # An answer can span several rows (lookup fan-out); the smallest context
+    # is taken so the features are the same on every run.
+    context = F.min(F.struct("store_type", "region_id", "customer_gender", "age")).alias("_ctx")
+    latest_rows = (
+        consolidated.groupBy(F.col("response_id").alias("last_response_id"), "tax_id")
+        .agg(context)
+        .select("last_response_id", "tax_id", "_ctx.*")
+    )
     base = latest_class.join(latest_rows, ["tax_id", "last_response_id"], "left")
     acts = activity.select(F.col("tax_id").alias("_a"), "spending", "order_count")
     joined = base.join(acts, base["tax_id"] == acts["_a"], "left")
