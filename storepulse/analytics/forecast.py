@@ -38,3 +38,31 @@ def store_nps_forecast(consolidated: DataFrame, smoothing: float = SMOOTHING) ->
         F.col("months").cast("bigint").alias("months"),
         (F.col("_p") + F.col("_n") + F.col("_d")).cast("bigint").alias("history_answers"),
     )
+
+
+def forecast_backtest(consolidated: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Hold out each store's last month with answers, forecast it from the
+    months before, and compare with the naive forecast (the previous month
+    with answers).  One row: stores evaluated and both mean absolute errors
+    in NPS points.
+    """
+    rows = consolidated.filter(F.col("store_id").isNotNull())
+    last = rows.groupBy(F.col("store_id").alias("_s")).agg(F.max("month").alias("_held"))
+    tagged = rows.join(last, F.col("store_id") == F.col("_s"))
+    history = tagged.filter(F.col("month") < F.col("_held")).drop("_s", "_held")
+    held = tagged.filter(F.col("month") == F.col("_held")).drop("_s", "_held")
+    actual = class_counts(held, ["store_id", "month"]).select(
+        "store_id", F.col("month").alias("forecast_month"), nps_ratio("promoters", "neutrals", "detractors").alias("actual")
+    )
+    predicted = store_nps_forecast(history, smoothing)
+    monthly = class_counts(history, ["store_id", "month"]).withColumn("_nps", nps_ratio("promoters", "neutrals", "detractors"))
+    naive = monthly.groupBy("store_id").agg(F.max(F.struct("month", "_nps")).alias("_last")).select(
+        "store_id", F.col("_last._nps").alias("naive")
+    )
+    joined = actual.join(predicted.select("store_id", "forecast_month", "forecast_nps"), ["store_id", "forecast_month"]).join(naive, "store_id")
+    scored = joined.filter(F.col("actual").isNotNull() & F.col("forecast_nps").isNotNull() & F.col("naive").isNotNull())
+    return scored.agg(
+        F.count("*").cast("bigint").alias("stores"),
+        F.avg(F.abs(F.col("forecast_nps") - F.col("actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+    )

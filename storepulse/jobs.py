@@ -479,3 +479,11 @@ def reason_group_variance(spark: SparkSession, data_dir: str, config: NpsConfig
 def store_detractor_recovery(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """Per store, what its detractors answered next."""
     return reports.store_detractor_recovery(_consolidated(spark, data_dir, config))
+
+
+def store_forecast_backtest(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Error of the store NPS forecast on each store's last month, beside a
+    naive last-month forecast."""
+    from storepulse.analytics import forecast
+
+    return forecast.forecast_backtest(_consolidated(spark, data_dir, config))

@@ -192,3 +192,18 @@ def test_components_of_a_long_chain(spark):
     nodes = spark.createDataFrame([(99,)], "node bigint")
     got = {r.node: r.component for r in connected_components(edges, nodes).collect()}
     assert got == {**{i: 0 for i in range(41)}, 99: 99}
+
+
+def test_forecast_backtest_on_built_history(spark):
+    from storepulse.analytics.forecast import forecast_backtest
+
+    # Made-up history of store 5: promoters in January and February, then
+    # a March with one promoter and one detractor (held out).
+    rows = spark.createDataFrame(
+        [(1, 5, "2026-01-01", "promoter"), (2, 5, "2026-02-01", "promoter"), (3, 5, "2026-03-01", "promoter"),
+         (4, 5, "2026-03-01", "detractor"), (9, None, "2026-03-01", "detractor")],
+        "response_id bigint, store_id bigint, month string, classification string",
+    ).selectExpr("response_id", "store_id", "to_date(month) AS month", "classification")
+    (r,) = forecast_backtest(rows).collect()
+    # Actual March NPS is 0; both forecasts say 100.
+    assert (r.stores, r.forecast_mae, r.naive_mae) == (1, 100.0, 100.0)

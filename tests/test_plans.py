@@ -20,7 +20,7 @@ BATCH_JOBS = [
     "unmapped_reasons", "audit_mapping_conflicts", "audit_profile_match", "audit_tax_id_links", "audit_cutoff_rules",
     "audit_response_duplicates", "response_quality_summary", "audit_lookup_fanout", "answer_lag_histogram",
     "approx_respondents_store_month", "approx_ticket_quantiles", "store_nps_forecast", "store_month_variance",
-    "reason_group_variance", "store_detractor_recovery",
+    "reason_group_variance", "store_detractor_recovery", "store_forecast_backtest",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
