@@ -74,3 +74,20 @@ def test_sql_functions_match_the_column_functions(spark):
     via_sql = spark.sql("SELECT normalize_reason(t) AS n, normalize_reason_no_punct(t) AS p, sentence_case(t) AS s FROM reason_texts")
     via_cols = texts.select(normalize_reason("t").alias("n"), normalize_reason_no_punct("t").alias("p"), sentence_case("t").alias("s"))
     assert bag(via_sql.collect()) == bag(via_cols.collect())
+
+
+def test_month_variance_does_not_bridge_gaps(spark):
+    from storepulse.plans.reports import nps_month_variance
+
+    # Built monthly scores of two stores; store 2 has no March.
+    trend = spark.createDataFrame(
+        [(1, date(2026, 1, 1), 10.0), (1, date(2026, 2, 1), 30.0), (2, date(2026, 2, 1), 50.0), (2, date(2026, 4, 1), 20.0),
+         (None, date(2026, 1, 1), 5.0), (None, date(2026, 2, 1), None)],
+        "store_id bigint, month date, nps double",
+    )
+    got = {(r.store_id, r.month): (r.prev_nps, r.variance) for r in nps_month_variance(trend, ("store_id",)).collect()}
+    assert got == {
+        (1, date(2026, 1, 1)): (None, None), (1, date(2026, 2, 1)): (10.0, 20.0),
+        (2, date(2026, 2, 1)): (None, None), (2, date(2026, 4, 1)): (None, None),
+        (None, date(2026, 1, 1)): (None, None), (None, date(2026, 2, 1)): (5.0, None),
+    }
