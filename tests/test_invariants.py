@@ -91,3 +91,13 @@ def test_month_variance_does_not_bridge_gaps(spark):
         (2, date(2026, 2, 1)): (None, None), (2, date(2026, 4, 1)): (None, None),
         (None, date(2026, 1, 1)): (None, None), (None, date(2026, 2, 1)): (5.0, None),
     }
+
+
+def test_spreading_null_keys_never_matches_them(spark):
+    from storepulse.operators.joins import left_join_spreading_nulls
+
+    # Built rows; the right side even holds a key shaped like a spread key.
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, "b")], "id bigint, k string")
+    right = spark.createDataFrame([("a", "A"), ("\u00000", "X"), (None, "N")], "rk string, v string")
+    got = sorted((r.id, r.v) for r in left_join_spreading_nulls(left, right, "k", "rk", ["id"]).collect())
+    assert got == [(1, "A"), (2, None), (3, None), (4, None)]
