@@ -101,3 +101,12 @@ def test_spreading_null_keys_never_matches_them(spark):
     right = spark.createDataFrame([("a", "A"), ("\u00000", "X"), (None, "N")], "rk string, v string")
     got = sorted((r.id, r.v) for r in left_join_spreading_nulls(left, right, "k", "rk", ["id"]).collect())
     assert got == [(1, "A"), (2, None), (3, None), (4, None)]
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from storepulse.operators.joins import has_at_most, small_side
+
+    df = spark.range(10)
+    assert has_at_most(df, 10) and not has_at_most(df, 9)
+    assert small_side(df, 9) is df
+    assert "broadcast" in small_side(df, 10)._jdf.queryExecution().logical().toString().lower()
