@@ -9,12 +9,11 @@ only decrease and always name a node of the same component; the loop stops
 when a round changes none, leaving every node labelled with the smallest
 node id of its component.
 
-Each round is two map-side-combined aggregations and three joins, so a
-link shared by a huge number of nodes is reduced to one label per task
-before it is shuffled; the label join of a giant component is a hot key on
-one side only, which adaptive execution splits.  Lineage is cut with ``checkpoint()`` every round so the plan
-does not grow with the number of rounds; the checkpoint folder must be the
-cluster's shared one (``spark.checkpoint.dir``).
+A link shared by a huge number of nodes, or a giant component, puts many
+rows on one join key.  Every such join reads two stored tables, so both of
+its sides are shuffled for the join alone and adaptive execution splits the
+large partition; aggregates combine map-side.  The stored tables also keep
+the plan from growing with the number of rounds.
 """
 
 from __future__ import annotations
@@ -22,40 +21,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.session import shared_dir
+from storepulse.session import stored
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``node``,
     ``link``) and of ``nodes`` (column ``node``, for nodes without links).
 
-    ``component`` is the smallest node id of the node's component.  Raises
-    if the labels have not settled after ``max_rounds`` rounds.
+    ``component`` is the smallest node id of the node's component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select("node", "link").distinct().checkpoint()
+    edges = stored(edges.select("node", "link").distinct(), "component-edges")
     all_nodes = edges.select("node")
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
+    labels = stored(all_nodes.distinct().withColumn("component", F.col("node")), "component-labels")
 
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("_via"))
-        offered = edges.join(link_labels, "link").groupBy("node").agg(F.min("_via").alias("_offer"))
+    while True:
+        by_link = stored(edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("_via")), "component-links")
+        offered = stored(edges.join(by_link, "link").groupBy("node").agg(F.min("_via").alias("_offer")), "component-offers")
         stepped = labels.join(offered, "node", "left").select(
             "node", F.least("component", F.coalesce("_offer", "component")).alias("_new"), F.col("component").alias("_before")
         )
-        # Pointer jumping: a node also takes the label of its label, which
-        # halves label chains every round.
-        jumps = stepped.select(F.col("node").alias("_via_node"), F.col("_new").alias("_jump"))
-        updated = (
-            stepped.join(jumps, stepped["_new"] == jumps["_via_node"], "left")
-            .select("node", F.least("_new", F.coalesce("_jump", "_new")).alias("component"), "_before")
-            .checkpoint()
+        jumps = labels.select(F.col("node").alias("_via_node"), F.col("component").alias("_jump"))
+        updated = stored(
+            stepped.join(jumps, F.col("_new") == F.col("_via_node"), "left").select(
+                "node", F.least("_new", F.coalesce("_jump", "_new")).alias("component"), "_before"
+            ),
+            "component-labels",
         )
-        changed = updated.filter(F.col("component") != F.col("_before")).limit(1).count()
         labels = updated.drop("_before")
-        if changed == 0:
+        if updated.filter(F.col("component") != F.col("_before")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -8,8 +8,9 @@ setting gets a private scratch folder, registered as its checkpoint folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings these jobs are designed around on a large cluster (pass them to
 # spark-submit or the session builder; the library does not change them).
@@ -45,3 +46,21 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="storepulse-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no earlier run has used."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Later steps read the files, so they neither repeat the work behind
+    ``df`` nor depend on executors that have gone since.  Unlike a
+    checkpoint, the result carries no partitioning, so a join that reads it
+    shuffles both sides and adaptive execution can split a hot key.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
