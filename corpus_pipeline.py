@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.llm import exact_dedup, mixing, near_dedup
+from storepulse.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup
 from storepulse.session import stored
 
 
@@ -19,6 +19,11 @@ def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return docs.join(decisions.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents stay if they read like one of the labelled languages."""
+    return language_id.identify(docs, language_id.learn(docs)).filter("NOT rejected").select(docs.columns)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text stays: the longest original."""
     return keep(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)).filter("kept"))
@@ -29,6 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keep(docs, near_dedup.near_duplicates(docs).filter("kept"))
 
 
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents stay if they hold no passage of a benchmark item."""
+    found = decontaminate.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mixture in training order, one row per copy used."""
     return mixing.in_training_order(docs)
@@ -36,8 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 STAGES: list[tuple[str, Stage]] = [
+    ("language", drop_unknown_languages),
     ("exact dedup", drop_exact_duplicates),
     ("near dedup", drop_near_duplicates),
+    ("decontamination", drop_benchmark_passages),
     ("mixing", mix_sources),
 ]
 

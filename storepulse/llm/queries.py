@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import exact_dedup, mixing, near_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +32,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mixture takes, and when."""
     mixed = mixing.mix(documents(spark, data_dir))
     return mixed.withColumn("first_position", F.get("copies.position", F.lit(0))).drop("copies").orderBy("first_position", "doc_id")
+
+
+def held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by models that saw four fifths of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang").withColumn("held_out", held_out())
+    models = language_id.learn(docs.filter("NOT held_out"))
+    return language_id.identify(docs.select("doc_id", "text", "held_out"), models).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontaminate.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -31,6 +31,7 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 FOOTER = struct.Struct("<IBI")
 
 MIN_REVISIT_BYTES = 100
+FRAMES_PER_TASK = 50
 INDEX = "page_id long, bundle string, frame int, offset long, length long"
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, url string, payload string"
 
@@ -170,6 +171,9 @@ def read_archives(index: DataFrame) -> DataFrame:
     A response's length and digest are computed from the payload as read.
     Each frame is fetched and decompressed once, on its own."""
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
+    # The rows are tiny but stand for whole frames, so their number decides the tasks.
+    tasks = index.select("bundle", "frame").distinct().count() // FRAMES_PER_TASK + 1
+    frames = frames.repartition(tasks, "bundle", "frame")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpacker = zstandard.ZstdDecompressor()
