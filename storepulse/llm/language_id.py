@@ -183,7 +183,8 @@ def learn(labelled: DataFrame, how: LanguageSettings = LanguageSettings()) -> Ch
         for batch in _slices(batches):
             for lang, part in batch.groupby("lang"):
                 words = Counter(w for text in part["text"] for w in LETTERS.findall(text.lower()))
-                yield pd.DataFrame({"lang": lang, "word": list(words), "uses": list(words.values())})
+                if words:
+                    yield pd.DataFrame({"lang": lang, "word": list(words), "uses": list(words.values())})
 
     counts: dict[str, dict[str, int]] = {}
     for r in sample.mapInPandas(count, "lang string, word string, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses")).sort("lang", "word").toLocalIterator():

@@ -28,6 +28,7 @@ from storepulse.operators.components import connected_components
 from storepulse.session import stored
 
 MANTISSA_BITS = 10
+MARK_BITS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -112,33 +113,45 @@ def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator
                 after = np.zeros(len(part), np.uint64)
                 for i in range(8):
                     after = (after << np.uint64(8)) | small[:, band * r + r + i]
-                yield pd.DataFrame({"bucket": key.view(np.int64), "after": after.view(np.int64), "doc_id": part["doc_id"].to_numpy()})[used]
+                yield pd.DataFrame(
+                    {"bucket": key.view(np.int64), "after": after.view(np.int64), "doc_id": part["doc_id"].to_numpy(), "size": part["n_shingles"].to_numpy()}
+                )[used]
+
+
+def _plausible(left: np.ndarray, right: np.ndarray, how: NearDuplicates) -> np.ndarray:
+    """Pairs (rows of ``_band_keys``) whose sizes allow the similarity and
+    which agree on at least half of the registers after the band."""
+    small, large = np.minimum(left["size"], right["size"]), np.maximum(left["size"], right["size"])
+    differ = (left["after"] ^ right["after"]).view(np.uint8).reshape(-1, 8)
+    return (100 * small >= how.percent * large) & ((differ == 0).sum(1) >= 4) & (left["doc_id"] != right["doc_id"])
 
 
 def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
-    """Pairs from rows sorted by bucket and order: each document with the
-    following ones and with the first of its bucket in this partition."""
-    kept = None
-    leader: tuple[int, int] | None = None
+    """Plausible pairs from rows sorted by bucket and order: each document
+    with the following ones and with the first of its bucket in this
+    partition."""
+    kept, leader = None, None
     for batch in batches:
-        bucket, doc = batch["bucket"].to_numpy(), batch["doc_id"].to_numpy()
-        if kept is not None:
-            bucket, doc = np.concatenate((kept[0], bucket)), np.concatenate((kept[1], doc))
-        old = 0 if kept is None else len(kept[0])
+        rows = batch.to_records(index=False)
+        old = 0 if kept is None else len(kept)
+        if old:
+            rows = np.concatenate((kept, rows))
+        bucket = rows["bucket"]
         starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        first = np.repeat(doc[starts], np.diff(np.append(starts, len(doc))))
-        if leader is not None and len(bucket) and bucket[0] == leader[0]:
-            first[bucket == leader[0]] = leader[1]
-        pairs = [np.stack((first[old:], doc[old:]))]
+        first = rows[np.repeat(starts, np.diff(np.append(starts, len(rows))))]
+        if leader is not None and len(rows):
+            first[bucket == leader["bucket"]] = leader
+        pairs = [(first[old:], rows[old:])]
         for step in range(1, how.neighbours + 1):
             same = np.flatnonzero(bucket[step:] == bucket[:-step])
             same = same[same + step >= old]
-            pairs.append(np.stack((doc[same], doc[same + step])))
-        if len(bucket):
-            leader = (bucket[-1], first[-1])
-        kept = (bucket[-how.neighbours :], doc[-how.neighbours :])
-        a, b = np.sort(np.concatenate(pairs, axis=1), axis=0)
-        yield pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+            pairs.append((rows[same], rows[same + step]))
+        if len(rows):
+            leader = first[-1].copy()
+        kept = rows[-how.neighbours :]
+        found = [np.stack((x["doc_id"], y["doc_id"]))[:, _plausible(x, y, how)] for x, y in pairs]
+        a, b = np.sort(np.concatenate(found, axis=1), axis=0)
+        yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
 def _likely(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
@@ -150,8 +163,22 @@ def _likely(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd
         yield batch.loc[value >= wanted - 4 * np.sqrt(wanted * (1 - wanted) / np.maximum(used, 1)) - 1 / np.maximum(used, 1), ["a", "b"]]
 
 
-def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bit map with the hashed bit of every id set.  It never exceeds
+    ``MARK_BITS`` bits; the more ids, the more others share their bits."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS))
+    words = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARK_BITS}) % 64 AS int))")).alias("bits"))
+    found = words.toPandas()
+    out = np.zeros(MARK_BITS // 64, np.int64)
+    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out
+
+
+def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, marks: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Full shingle sets of the documents whose bit is marked."""
     for batch in batches:
+        bit = batch["bit"].to_numpy()
+        batch = batch[(marks[bit >> 6] >> (bit & 63)) & 1 == 1]
         ids = batch["doc_id"].to_numpy()
         for first, group in chunks(batch["text"]):
             words, starts = word_hashes(group)
@@ -171,7 +198,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     are one document, described by the first of their texts in sort order.
     An empty table returns no rows.
     """
-    # What runs in the tasks takes `how` with it.
+    spark = docs.sparkSession
     sketched = stored(
         docs.select("doc_id", "text").mapInPandas(
             lambda rows: _sketches(rows, how), "doc_id long, n_shingles long, set_hash long, registers binary"
@@ -186,7 +213,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     ).dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "n_shingles", "registers"), "distinct-sketches")
 
-    keys = texts.select("doc_id", "registers").mapInPandas(lambda rows: _band_keys(rows, how), "bucket long, after long, doc_id long")
+    keys = texts.mapInPandas(lambda rows: _band_keys(rows, how), "bucket long, after long, doc_id long, size long")
     pairs = (
         keys.repartitionByRange("bucket", "after", "doc_id")
         .sortWithinPartitions("bucket", "after", "doc_id")
@@ -196,11 +223,13 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}"))
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(lambda rows: _likely(rows, how), "a long, b long"), "likely-pairs")
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The texts are read again where they lie; only sets that a pair needs are shuffled.
+    marks = spark.sparkContext.broadcast(_marks(likely.selectExpr("a AS doc_id").union(likely.selectExpr("b AS doc_id"))))
     sets = stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(lambda rows: _sets(rows, how), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]),
+        docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)).alias("bit"))
+        .mapInPandas(lambda rows: _sets(rows, how, marks.value), "doc_id long, shingles array<long>"),
         "shingle-sets",
-    )
+    ).dropDuplicates(["doc_id"])
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     links = (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, substring_dedup, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontaminate.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 200-byte strings that occur more than once."""
+    return substring_dedup.remove_repeats(documents(spark, data_dir)).drop("text")

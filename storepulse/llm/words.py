@@ -34,13 +34,14 @@ _UP = _powers(_BASE, CHUNK + 1)
 _DOWN = _powers(pow(_BASE, -1, 2**64), CHUNK + 1)
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts in UTF-8 with A-Z lower-cased, grouped so that arrays over a
-    group stay small: (number of the first text, texts).  A longer text
-    forms a group of its own."""
+def chunks(texts: Iterable[str | None], lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in UTF-8 (A-Z lower-cased by default), grouped so that arrays
+    over a group stay small: (number of the first text, texts).  A longer
+    text forms a group of its own."""
     first, group, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = text.encode().lower() if isinstance(text, str) else b""
+        data = text.encode() if isinstance(text, str) else b""
+        data = data.lower() if lower else data
         if group and size + len(data) > CHUNK:
             yield first, group
             first, group, size = i, [], 0
@@ -63,13 +64,13 @@ def word_hashes(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, at = [], 0
         while at < len(begin):
             upto = max(at + 1, int(np.searchsorted(end, begin[at] + CHUNK, "right")))
-            parts.append(_hash(data[begin[at] : end[upto - 1]], begin[at:upto] - begin[at], end[at:upto] - begin[at]))
+            parts.append(span_hashes(data[begin[at] : end[upto - 1]], begin[at:upto] - begin[at], end[at:upto] - begin[at]))
             at = upto
         return np.concatenate(parts) if parts else np.zeros(0, np.uint64), first
-    return _hash(data, begin, end), first
+    return span_hashes(data, begin, end), first
 
 
-def _hash(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each ``data[begin:end]``: the difference of two prefix sums of
     a polynomial, shifted so that it doesn't depend on the place."""
     up, down = (_UP, _DOWN) if len(data) <= CHUNK else (_powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data)))
