@@ -23,12 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.marks import marked, marks
 from storepulse.llm.words import chunks, scramble, shingles, word_hashes
 from storepulse.operators.components import connected_components
 from storepulse.session import stored
 
 MANTISSA_BITS = 10
-MARK_BITS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -114,19 +114,26 @@ def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator
                 for i in range(8):
                     after = (after << np.uint64(8)) | small[:, band * r + r + i]
                 yield pd.DataFrame(
-                    {"bucket": key.view(np.int64), "after": after.view(np.int64), "doc_id": part["doc_id"].to_numpy(), "size": part["n_shingles"].to_numpy()}
+                    {
+                        "bucket": key.view(np.int64),
+                        "after": after.view(np.int64),
+                        "doc_id": part["doc_id"].to_numpy(),
+                        "size": part["n_shingles"].to_numpy(),
+                        "component": part["component"].to_numpy(),
+                    }
                 )[used]
 
 
 def _plausible(left: np.ndarray, right: np.ndarray, how: NearDuplicates) -> np.ndarray:
-    """Pairs (rows of ``_band_keys``) whose sizes allow the similarity and
-    which agree on at least half of the registers after the band."""
+    """Pairs (rows of ``_band_keys``) that are not in one component yet, whose
+    sizes allow the similarity and which agree on at least half of the
+    registers after the band."""
     small, large = np.minimum(left["size"], right["size"]), np.maximum(left["size"], right["size"])
     differ = (left["after"] ^ right["after"]).view(np.uint8).reshape(-1, 8)
-    return (100 * small >= how.percent * large) & ((differ == 0).sum(1) >= 4) & (left["doc_id"] != right["doc_id"])
+    return (100 * small >= how.percent * large) & ((differ == 0).sum(1) >= 4) & (left["component"] != right["component"])
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
+def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, neighbours: int) -> Iterator[pd.DataFrame]:
     """Plausible pairs from rows sorted by bucket and order: each document
     with the following ones and with the first of its bucket in this
     partition."""
@@ -142,13 +149,13 @@ def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterato
         if leader is not None and len(rows):
             first[bucket == leader["bucket"]] = leader
         pairs = [(first[old:], rows[old:])]
-        for step in range(1, how.neighbours + 1):
+        for step in range(1, neighbours + 1):
             same = np.flatnonzero(bucket[step:] == bucket[:-step])
             same = same[same + step >= old]
             pairs.append((rows[same], rows[same + step]))
         if len(rows):
             leader = first[-1].copy()
-        kept = rows[-how.neighbours :]
+        kept = rows[-neighbours:]
         found = [np.stack((x["doc_id"], y["doc_id"]))[:, _plausible(x, y, how)] for x, y in pairs]
         a, b = np.sort(np.concatenate(found, axis=1), axis=0)
         yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
@@ -163,22 +170,10 @@ def _likely(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd
         yield batch.loc[value >= wanted - 4 * np.sqrt(wanted * (1 - wanted) / np.maximum(used, 1)) - 1 / np.maximum(used, 1), ["a", "b"]]
 
 
-def _marks(ids: DataFrame) -> np.ndarray:
-    """A bit map with the hashed bit of every id set.  It never exceeds
-    ``MARK_BITS`` bits; the more ids, the more others share their bits."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS))
-    words = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARK_BITS}) % 64 AS int))")).alias("bits"))
-    found = words.toPandas()
-    out = np.zeros(MARK_BITS // 64, np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out
-
-
-def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, marks: np.ndarray) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
     """Full shingle sets of the documents whose bit is marked."""
     for batch in batches:
-        bit = batch["bit"].to_numpy()
-        batch = batch[(marks[bit >> 6] >> (bit & 63)) & 1 == 1]
+        batch = batch[marked(wanted, batch["hash"].to_numpy())]
         ids = batch["doc_id"].to_numpy()
         for first, group in chunks(batch["text"]):
             words, starts = word_hashes(group)
@@ -186,6 +181,33 @@ def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, marks: np.ndarra
             yield pd.DataFrame({"doc_id": ids[first : first + len(group)], "shingles": found})
 
 
+def _links(docs: DataFrame, texts: DataFrame, how: NearDuplicates, neighbours: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between texts of different components."""
+    spark = docs.sparkSession
+    pairs = (
+        texts.mapInPandas(lambda rows: _band_keys(rows, how), "bucket long, after long, doc_id long, size long, component long")
+        .repartitionByRange("bucket", "after", "doc_id")
+        .sortWithinPartitions("bucket", "after", "doc_id")
+        .mapInPandas(lambda rows: _neighbours(rows, how, neighbours), "a long, b long")
+        .distinct()
+    )
+    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}"))
+    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(lambda rows: _likely(rows, how), "a long, b long"), "likely-pairs")
+    # The texts are read again where they lie; only sets that a pair needs are shuffled.
+    wanted = spark.sparkContext.broadcast(marks(likely.selectExpr("a AS id").union(likely.selectExpr("b AS id")), F.xxhash64("id")))
+    sets = stored(
+        docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInPandas(lambda rows: _sets(rows, how, wanted.value), "doc_id long, shingles array<long>"),
+        "shingle-sets",
+    ).dropDuplicates(["doc_id"])
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (
+        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+        .filter(100 * common >= how.percent * (F.size("shingles_a") + F.size("shingles_b") - common))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Groups of near-duplicates in ``docs`` (``doc_id``, ``text``).
 
@@ -198,7 +220,6 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     are one document, described by the first of their texts in sort order.
     An empty table returns no rows.
     """
-    spark = docs.sparkSession
     sketched = stored(
         docs.select("doc_id", "text").mapInPandas(
             lambda rows: _sketches(rows, how), "doc_id long, n_shingles long, set_hash long, registers binary"
@@ -213,30 +234,13 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     ).dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "n_shingles", "registers"), "distinct-sketches")
 
-    keys = texts.mapInPandas(lambda rows: _band_keys(rows, how), "bucket long, after long, doc_id long, size long")
-    pairs = (
-        keys.repartitionByRange("bucket", "after", "doc_id")
-        .sortWithinPartitions("bucket", "after", "doc_id")
-        .mapInPandas(lambda rows: _neighbours(rows, how), "a long, b long")
-        .distinct()
-    )
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}"))
-    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(lambda rows: _likely(rows, how), "a long, b long"), "likely-pairs")
-
-    # The texts are read again where they lie; only sets that a pair needs are shuffled.
-    marks = spark.sparkContext.broadcast(_marks(likely.selectExpr("a AS doc_id").union(likely.selectExpr("b AS doc_id"))))
-    sets = stored(
-        docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)).alias("bit"))
-        .mapInPandas(lambda rows: _sets(rows, how, marks.value), "doc_id long, shingles array<long>"),
-        "shingle-sets",
-    ).dropDuplicates(["doc_id"])
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    links = (
-        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-        .filter(100 * common >= how.percent * (F.size("shingles_a") + F.size("shingles_b") - common))
-    )
-    groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link")))
+    # The nearest neighbours join most of a large group; the further ones are
+    # then only compared across the groups found so far.
+    groups = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    for neighbours in (1, how.neighbours):
+        found = _links(docs, texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), how, neighbours)
+        edges = found.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
+        groups = connected_components(edges.union(groups.select("node", F.col("component").alias("link"))))
     member = (
         equal.join(groups, equal["text_id"] == groups["node"], "left")
         .select("n_shingles", "set_hash", F.coalesce("component", "text_id").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, substring_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, language_id, lm_score, mixing, near_dedup, substring_dedup, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,11 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 200-byte strings that occur more than once."""
     return substring_dedup.remove_repeats(documents(spark, data_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled as good."""
+    docs = documents(spark, data_dir)
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    # The list of labels grows with the documents, so it is never broadcast.
+    return lm_score.score(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))

@@ -19,12 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.marks import marked, marks
 from storepulse.llm.suffix_array import common_prefixes, packed, suffix_array
 from storepulse.llm.words import chunks, scramble, span_hashes
 from storepulse.session import stored
 
 GRAM = 16
-MARK_BITS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -73,21 +73,6 @@ def _hashes(batches: Iterator[pd.DataFrame], how: RepeatedPassages) -> Iterator[
             yield pd.DataFrame({"key": key, "content": content, "uses": 1}).groupby(["key", "content"], as_index=False, sort=False).sum()
 
 
-def _marked(marks: np.ndarray, key: np.ndarray) -> np.ndarray:
-    bit = key & (MARK_BITS - 1)
-    return (marks[bit >> 6] >> (bit & 63)) & 1 == 1
-
-
-def _marks(keys: DataFrame) -> np.ndarray:
-    """A bit map with the bit of every key set.  Its size is fixed; with more
-    keys, more segments pass it that turn out not to repeat."""
-    bit = F.col("key").bitwiseAND(F.lit(MARK_BITS - 1))
-    found = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 AS int))")).alias("bits")).toPandas()
-    out = np.zeros(MARK_BITS // 64, np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out
-
-
 def _suspects(batches: Iterator[pd.DataFrame], how: RepeatedPassages, repeated: np.ndarray, varied: np.ndarray) -> Iterator[pd.DataFrame]:
     """Segments whose hash repeats.  Where contents differ, the first segment
     with each content in a batch brings its bytes."""
@@ -95,9 +80,9 @@ def _suspects(batches: Iterator[pd.DataFrame], how: RepeatedPassages, repeated:
         ids = batch["doc_id"].to_numpy()
         for offset, group in chunks(batch["text"], lower=False):
             text, begin, number, key, content, at, data = segments(group, how.length)
-            some = np.flatnonzero(_marked(repeated, key))
+            some = np.flatnonzero(marked(repeated, key))
             out = pd.DataFrame({"doc_id": ids[offset + text[some]], "begin": begin[some], "number": number[some], "key": key[some], "content": content[some]})
-            bring = ~out.duplicated(["key", "content"]).to_numpy() & _marked(varied, key[some])
+            bring = ~out.duplicated(["key", "content"]).to_numpy() & marked(varied, key[some])
             out["bytes"] = [data[a : a + n + how.length - 1].tobytes() if b else None for a, n, b in zip(at[some], number[some], bring, strict=True)]
             yield out
 
@@ -195,7 +180,7 @@ def remove_repeats(docs: DataFrame, how: RepeatedPassages = RepeatedPassages())
         .filter("uses > 1"),
         "repeated-keys",
     )
-    repeated, varied = (spark.sparkContext.broadcast(_marks(k)) for k in (keys, keys.filter("varied")))
+    repeated, varied = (spark.sparkContext.broadcast(marks(k, F.col("key"))) for k in (keys, keys.filter("varied")))
     suspects = stored(
         texts.mapInPandas(
             lambda rows: _suspects(rows, how, repeated.value, varied.value), "doc_id long, begin int, number int, key long, content long, bytes binary"
