@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontaminate, exact_dedup, language_id, lm_score, mixing, near_dedup, substring_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, substring_dedup, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
     # The list of labels grows with the documents, so it is never broadcast.
     return lm_score.score(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.marks import marked, marks
-from storepulse.llm.suffix_array import common_prefixes, packed, suffix_array
+from storepulse.llm.suffix_array import common_prefixes, neighbour_prefixes, packed, suffix_array
 from storepulse.llm.words import chunks, scramble, span_hashes
 from storepulse.session import stored
 
@@ -31,10 +31,12 @@ GRAM = 16
 class RepeatedPassages:
     """``length``: bytes that have to repeat.  ``shard_bytes``: about how
     much text one suffix array covers; a group of segments with one hash is
-    never divided."""
+    never divided.  ``across``: only strings that occur in different texts
+    count as repeated."""
 
     length: int = 200
     shard_bytes: int = 2_000_000
+    across: bool = False
 
 
 def segments(group: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -68,8 +70,10 @@ def segments(group: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 def _hashes(batches: Iterator[pd.DataFrame], how: RepeatedPassages) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for _, group in chunks(batch["text"], lower=False):
-            _, _, _, key, content, _, _ = segments(group, how.length)
+        scope = batch["scope"].to_numpy()
+        for offset, group in chunks(batch["text"], lower=False):
+            text, _, _, key, content, _, _ = segments(group, how.length)
+            key = key ^ scope[offset + text]
             yield pd.DataFrame({"key": key, "content": content, "uses": 1}).groupby(["key", "content"], as_index=False, sort=False).sum()
 
 
@@ -77,9 +81,10 @@ def _suspects(batches: Iterator[pd.DataFrame], how: RepeatedPassages, repeated:
     """Segments whose hash repeats.  Where contents differ, the first segment
     with each content in a batch brings its bytes."""
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        ids, scope = batch["doc_id"].to_numpy(), batch["scope"].to_numpy()
         for offset, group in chunks(batch["text"], lower=False):
             text, begin, number, key, content, at, data = segments(group, how.length)
+            key = key ^ scope[offset + text]
             some = np.flatnonzero(marked(repeated, key))
             out = pd.DataFrame({"doc_id": ids[offset + text[some]], "begin": begin[some], "number": number[some], "key": key[some], "content": content[some]})
             bring = ~out.duplicated(["key", "content"]).to_numpy() & marked(varied, key[some])
@@ -87,9 +92,11 @@ def _suspects(batches: Iterator[pd.DataFrame], how: RepeatedPassages, repeated:
             yield out
 
 
-def repeated_ranges(parts: list[bytes], numbers: np.ndarray, uses: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
+def repeated_ranges(found: pd.DataFrame, how: RepeatedPassages) -> list[list[tuple[int, int]]]:
     """For distinct segments, the byte ranges covered by strings that occur
-    at more than one of all segments' starts."""
+    at more than one of all segments' starts (or in more than one text)."""
+    parts, length = list(found["bytes"]), how.length
+    numbers = found["number"].to_numpy(np.int64)
     sizes = np.array([len(p) for p in parts])
     data = np.frombuffer(b"\0".join(parts), np.uint8)
     text = data.astype(np.uint16) + 2
@@ -99,8 +106,16 @@ def repeated_ranges(parts: list[bytes], numbers: np.ndarray, uses: np.ndarray, l
     starts = np.repeat(begins, numbers) + np.arange(numbers.sum()) - np.repeat(np.cumsum(numbers) - numbers, numbers)
     own[starts] = True
     order = suffix_array(np.append(text, 0).astype(np.uint16), length)
-    shared = common_prefixes(data, order[own[order]], length)
-    twice = (shared[starts] >= length) | np.repeat(uses > 1, numbers)
+    order = order[own[order]]
+    if how.across:
+        first = np.flatnonzero(np.append(True, neighbour_prefixes(data, order, length) < length))  # of equal strings
+        texts = np.zeros((2, len(data)), np.int64)
+        texts[:, starts] = np.repeat(found[["lowest", "highest"]].to_numpy().T, numbers, axis=1)
+        several = np.minimum.reduceat(texts[0, order], first) < np.maximum.reduceat(texts[1, order], first)
+        own[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+        twice = own[starts]
+    else:
+        twice = (common_prefixes(data, order, length)[starts] >= length) | np.repeat(found["uses"].to_numpy() > 1, numbers)
     out, at = [], 0
     for n in numbers:
         edge = np.flatnonzero(np.diff(twice[at : at + n].astype(np.int8), prepend=0, append=0))
@@ -113,14 +128,14 @@ def _decide(batches: Iterator[pd.DataFrame], how: RepeatedPassages) -> Iterator[
     """Ranges of repeated bytes for each distinct segment; rows come sorted
     by key and content, and a shard ends where a key does."""
 
-    def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        found = rows.groupby(["key", "content"], as_index=False).agg(number=("number", "first"), uses=("uses", "sum"), bytes=("bytes", "first"))
+    def shard(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.reset_index(drop=True)
         kinds = found.groupby("key")["content"].transform("size").to_numpy()
-        found["ranges"] = [[(0, int(n) + how.length - 1)] if u > 1 else [] for n, u in zip(found["number"], found["uses"], strict=True)]
+        whole = found["lowest"] < found["highest"] if how.across else found["uses"] > 1
+        found["ranges"] = [[(0, int(n) + how.length - 1)] if again else [] for n, again in zip(found["number"], whole, strict=True)]
         varied = np.flatnonzero(kinds > 1)
         if len(varied):
-            some = found.iloc[varied]
-            ranges = repeated_ranges(list(some["bytes"]), some["number"].to_numpy(np.int64), some["uses"].to_numpy(), how.length)
+            ranges = repeated_ranges(found.iloc[varied], how)
             found["ranges"] = found["ranges"].where(kinds == 1, pd.Series(dict(zip(varied, ranges, strict=True)), dtype=object))
         rows = [(k, c, a, b) for k, c, r in zip(found["key"], found["content"], found["ranges"], strict=True) for a, b in r]
         return pd.DataFrame(rows, columns=["key", "content", "first", "last"])
@@ -159,20 +174,11 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
-def remove_repeats(docs: DataFrame, how: RepeatedPassages = RepeatedPassages()) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) without passages that occur twice.
-
-    Every byte goes that lies in a string of ``how.length`` UTF-8 bytes which
-    also starts somewhere else, in another document or the same one; strings
-    are judged on the texts as given, so all copies go.  Returns one row per
-    document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
-    runs), ``kept_sha256`` (of the remaining bytes) and ``text`` (what is
-    left, without characters that were cut apart).  A NULL text counts as
-    empty; shorter texts stay as they are.  ``doc_id`` must be unique.  An
-    empty table returns no rows.
-    """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+def repeats(texts: DataFrame, how: RepeatedPassages) -> DataFrame:
+    """Where ``texts`` (``doc_id``, ``text``, ``scope``) repeat: ``doc_id``
+    and ``ranges``, an array of ``(begin, end)`` in bytes.  Only texts of the
+    same ``scope``, a hash, are compared."""
+    spark = texts.sparkSession
     keys = stored(
         texts.mapInPandas(lambda rows: _hashes(rows, how), "key long, content long, uses long")
         .groupBy("key")
@@ -187,7 +193,7 @@ def remove_repeats(docs: DataFrame, how: RepeatedPassages = RepeatedPassages())
         ),
         "suspect-segments",
     )
-    brought = suspects.groupBy("key", "content").agg(F.first("number").alias("number"), F.count("*").alias("uses"), F.max("bytes").alias("bytes"))
+    brought = suspects.groupBy("key", "content").agg(F.first("number").alias("number"), F.count("*").alias("uses"), F.max("bytes").alias("bytes"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
     tasks = int((suspects.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // (4 * how.shard_bytes)) + 1
     decided = stored(
         brought.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key").sortWithinPartitions("key", "content").mapInPandas(
@@ -195,10 +201,26 @@ def remove_repeats(docs: DataFrame, how: RepeatedPassages = RepeatedPassages())
         ),
         "repeated-ranges",
     )
-    ranges = (
+    return (
         suspects.select("doc_id", "begin", "key", "content")
         .join(decided, ["key", "content"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct((F.col("begin") + F.col("first")).alias("begin"), (F.col("begin") + F.col("last")).alias("end"))).alias("ranges"))
     )
+
+
+def remove_repeats(docs: DataFrame, how: RepeatedPassages = RepeatedPassages()) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) without passages that occur twice.
+
+    Every byte goes that lies in a string of ``how.length`` UTF-8 bytes which
+    also starts somewhere else, in another document or the same one; strings
+    are judged on the texts as given, so all copies go.  Returns one row per
+    document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
+    runs), ``kept_sha256`` (of the remaining bytes) and ``text`` (what is
+    left, without characters that were cut apart).  A NULL text counts as
+    empty; shorter texts stay as they are.  ``doc_id`` must be unique.  An
+    empty table returns no rows.
+    """
+    texts = docs.select("doc_id", "text")
+    ranges = repeats(texts.withColumn("scope", F.lit(0).cast("long")), how)
     return texts.join(ranges, "doc_id", "left").mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")

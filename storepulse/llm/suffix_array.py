@@ -122,11 +122,10 @@ def packed(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each position listed in ``order``, a sorted selection of suffixes
-    that have ``limit`` bytes or more: the longest prefix, up to ``limit``,
-    that it shares with a neighbour in that order.  The result is permuted
-    back: it is indexed by position, and -1 elsewhere."""
+def neighbour_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with
+    the next one.  ``order`` is a sorted selection of suffixes that have
+    ``limit`` bytes or more."""
     eight = packed(np.append(data, np.zeros(8, np.uint8)))
     left, right = order[:-1], order[1:]
     length = np.zeros(len(left), np.int64)
@@ -137,7 +136,14 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         equal = np.where(differ == 0, 8, np.log2(np.maximum(lowest, 1).astype(np.float64)).astype(np.int64) // 8)
         length[active] += equal
         active = active[differ == 0]
-    length = np.minimum(length, limit)
+    return np.minimum(length, limit)
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """The longest prefix, up to ``limit``, that each suffix in ``order``
+    shares with another one, permuted back: indexed by position, and -1 for
+    positions that ``order`` leaves out."""
+    length = neighbour_prefixes(data, order, limit)
     out = np.full(len(data), -1, np.int64)
     out[order] = np.maximum(np.append(length, 0), np.append(0, length))
     return out
