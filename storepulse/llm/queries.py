@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, substring_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, pii, substring_dedup, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = documents(spark, data_dir)
+    return pii.find(docs, pii.learn(docs))
