@@ -43,7 +43,7 @@ def store_nps_forecast(consolidated: DataFrame, smoothing: float = SMOOTHING) ->
 def forecast_backtest(consolidated: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Hold out each store's last month with answers, forecast it from the
     months before, and compare with the naive forecast (the previous month
-    with answers).  One row: stores evaluated and both mean absolute errors
+    with answers), however long the store had none in between.  One row: stores evaluated and both mean absolute errors
     in NPS points.
     """
     rows = consolidated.filter(F.col("store_id").isNotNull())
@@ -59,7 +59,7 @@ def forecast_backtest(consolidated: DataFrame, smoothing: float = SMOOTHING) ->
     naive = monthly.groupBy("store_id").agg(F.max(F.struct("month", "_nps")).alias("_last")).select(
         "store_id", F.col("_last._nps").alias("naive")
     )
-    joined = actual.join(predicted.select("store_id", "forecast_month", "forecast_nps"), ["store_id", "forecast_month"]).join(naive, "store_id")
+    joined = actual.join(predicted.select("store_id", "forecast_nps"), "store_id").join(naive, "store_id")
     scored = joined.filter(F.col("actual").isNotNull() & F.col("forecast_nps").isNotNull() & F.col("naive").isNotNull())
     return scored.agg(
         F.count("*").cast("bigint").alias("stores"),

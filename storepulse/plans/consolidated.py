@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, NpsConfig
-from storepulse.functions.keys import order_line_tax_id
 from storepulse.functions.scoring import age_band, nps_band, nps_band_order, nps_ratio, round_score
 from storepulse.operators.joins import left_join_spreading_nulls, small_side
 from storepulse.plans.customers import current_profiles, customer_trailing_spend, order_times
@@ -77,18 +76,16 @@ def build_lookups(sources: Sources, config: NpsConfig = DEFAULT, answers: DataFr
     shuffle of the lines is needed.
     """
     lines = sources.transactions
-    order_lines, spend_lines = lines, lines
+    order_lines = lines
     if answers is not None:
         codes = answers.select(F.col("order_code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
         order_lines = lines.join(codes, F.col("order_id") == F.col("_code"), "left_semi")
-        tax_ids = answers.select(F.col("customer_tax_id").alias("_tid")).filter(F.col("_tid").isNotNull()).distinct()
-        spend_lines = lines.join(tax_ids, order_line_tax_id() == F.col("_tid"), "left_semi")
     return Lookups(
         mapping=sources.mapping,
         profiles=profile_lookup(sources.profiles, config),
         orders=order_times(order_lines).withColumnRenamed("order_id", "_o_order_id"),
         stores=small_side(store_lookup(sources.stores), config.broadcast_max_rows, bounded_by=sources.stores),
-        spend=customer_trailing_spend(spend_lines, config).withColumnRenamed("tax_id", "_t_tax_id"),
+        spend=customer_trailing_spend(lines, config).withColumnRenamed("tax_id", "_t_tax_id"),
     )
 
 
@@ -116,12 +113,13 @@ def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep
     # Answers without a respondent id or order number cannot match; their
     # NULL keys are spread so they do not pile up on one reducer.
     spread = ["response_id", "reason", "comment"]
-    with_profile = left_join_spreading_nulls(mapped, lookups.profiles, "customer_tax_id", "_p_tax_id", spread)
+    # Stores come first: reports that use nothing else then skip the later joins.
+    with_store = mapped.join(lookups.stores, F.col("store_id") == F.col("_s_store_id"), "left")
+    with_profile = left_join_spreading_nulls(with_store, lookups.profiles, "customer_tax_id", "_p_tax_id", spread)
     with_order = left_join_spreading_nulls(with_profile, lookups.orders, "order_code", "_o_order_id", spread)
-    with_store = with_order.join(lookups.stores, F.col("store_id") == F.col("_s_store_id"), "left")
 
     ratio = nps_ratio("promoters", "neutrals", "detractors")
-    scored = with_store.select(
+    scored = with_order.select(
         "response_id",
         F.col("ref_date").alias("date_modified"),
         F.trunc("ref_date", "month").alias("month"),

@@ -93,13 +93,14 @@ def trailing_lines(transactions: DataFrame, config: NpsConfig = DEFAULT) -> Data
 def customer_activity(transactions: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
     """Per tax id over the trailing window: spending and distinct orders.
 
-    One aggregate serves both the spend lookup and the order counts, so the
-    largest table is scanned and shuffled once for them.
+    Lines are summed per order first and per tax id after that, so the lines
+    of a tax id that the tills use for everyone are spread by order.
     """
     lines = trailing_lines(transactions, config).select(order_line_tax_id().alias("tax_id"), "order_id", "order_line_total_value")
-    return lines.groupBy("tax_id").agg(
-        F.sum("order_line_total_value").alias("spending"),
-        F.count_distinct("order_id").alias("order_count"),
+    per_order = lines.groupBy("tax_id", "order_id").agg(F.sum("order_line_total_value").alias("_value"))
+    return per_order.groupBy("tax_id").agg(
+        F.sum("_value").cast("decimal(28,2)").alias("spending"),
+        F.count("order_id").alias("order_count"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.config import CLASSES, DEFAULT, NpsConfig
 from storepulse.functions.scoring import frequency_band, round_score
 from storepulse.operators.latest import keep_latest
-from storepulse.plans.customers import customer_activity, lines_of_customers
+from storepulse.plans.customers import customer_activity
 
 
 def customer_latest_class(consolidated: DataFrame) -> DataFrame:
@@ -26,11 +26,10 @@ def customer_latest_class(consolidated: DataFrame) -> DataFrame:
 def orders_per_customer(latest_class: DataFrame, transactions: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
     """Trailing distinct order count per classified respondent, 0 if none.
 
-    Only the respondents' lines are aggregated, per tax id, before the join,
-    so the join sees one row per buyer instead of every order line.
+    Lines are aggregated before the join, so it sees one row per buyer
+    instead of every order line.
     """
-    lines = lines_of_customers(transactions, latest_class)
-    activity = customer_activity(lines, config).select(F.col("tax_id").alias("_a_tax_id"), "order_count")
+    activity = customer_activity(transactions, config).select(F.col("tax_id").alias("_a_tax_id"), "order_count")
     joined = latest_class.join(activity, F.col("tax_id") == F.col("_a_tax_id"), "left")
     return joined.select("tax_id", "classification", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"))
 

@@ -14,11 +14,13 @@ Layout under the store root::
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -46,8 +48,8 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(data_path)
-    rows = spark.read.parquet(data_path).count()
-    record = spark.createDataFrame([(table, run_id, rows)], "table string, run_id string, row_count bigint")
+    rows = spark.read.schema(df.schema).parquet(data_path).count()  # an empty partitioned table has no file to infer from
+    record = spark.createDataFrame([(table, run_id, rows, df.schema.json())], "table string, run_id string, row_count bigint, schema string")
     record.coalesce(1).write.mode("errorifexists").json(f"{_table_root(root, table)}/commits/run={run_id}")
     return rows
 
@@ -84,7 +86,9 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     run_id = latest_run(spark, root, table)
     if run_id is None:
         raise FileNotFoundError(f"no committed run of {table} under {root}")
-    return spark.read.parquet(f"{_table_root(root, table)}/data/run={run_id}")
+    record = spark.read.schema("schema string").json(f"{_table_root(root, table)}/commits/run={run_id}").first()
+    reader = spark.read.schema(StructType.fromJson(json.loads(record["schema"]))) if record["schema"] else spark.read
+    return reader.parquet(f"{_table_root(root, table)}/data/run={run_id}")
 
 
 def committed_runs(spark: SparkSession, root: str, table: str, non_empty: bool = False) -> list[str]:
@@ -119,10 +123,10 @@ def append_increment(
         writer = writer.partitionBy(partition_by)
     writer.parquet(data_path)
     try:
-        rows = spark.read.parquet(data_path).count()
+        rows = spark.read.schema(df.schema).parquet(data_path).count()  # an empty partitioned table has no file to infer from
     except AnalysisException:
         rows = 0  # an empty write leaves no data files
-    record = spark.createDataFrame([(table, run_id, rows)], "table string, run_id string, row_count bigint")
+    record = spark.createDataFrame([(table, run_id, rows, df.schema.json())], "table string, run_id string, row_count bigint, schema string")
     record.coalesce(1).write.mode("errorifexists").json(f"{_table_root(root, table)}/commits/run={run_id}")
     return rows
 

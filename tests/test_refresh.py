@@ -49,3 +49,11 @@ def test_zero_order_label_separates_non_buyers(spark):
     split = {r.frequency_band: r.customer_count for r in purchase_frequency(orders, NpsConfig(zero_orders_label="0x")).collect()}
     assert default == {"1x": 1, "7x or more": 2}
     assert split == {"0x": 1, "1x": 1, "7x or more": 1}
+
+
+def test_an_empty_result_replaces_a_partitioned_table(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a")], "n long, month string")
+    store.replace_table(spark, rows, str(tmp_path), "t", partition_by="month")
+    assert store.replace_table(spark, rows.filter("n > 1"), str(tmp_path), "t", partition_by="month") == 0
+    after = store.read_table(spark, str(tmp_path), "t")
+    assert after.columns == ["n", "month"] and after.count() == 0
