@@ -230,16 +230,14 @@ def spend_by_class(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAU
     """Trailing spend of respondents by latest class."""
     sources = read_sources(spark, data_dir)
     latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
-    lines = customers.lines_of_customers(sources.transactions, latest)
-    return reports.spend_by_class(latest, customers.customer_trailing_spend(lines, config))
+    return reports.spend_by_class(latest, customers.customer_trailing_spend(sources.transactions, config))
 
 
 def high_value_detractors(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """The hundred highest-spending customers whose latest answer was a detractor."""
     sources = read_sources(spark, data_dir)
     latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
-    lines = customers.lines_of_customers(sources.transactions, latest.filter("classification = 'detractor'"))
-    return reports.high_value_detractors(latest, customers.customer_trailing_spend(lines, config), k=100)
+    return reports.high_value_detractors(latest, customers.customer_trailing_spend(sources.transactions, config), k=100)
 
 
 # Data-quality audits.
@@ -330,8 +328,7 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str, config: NpsConfi
     """Approximate median and 90th percentile of average ticket per latest class."""
     sources = read_sources(spark, data_dir)
     latest = frequency.customer_latest_class(consolidated_plan.consolidate(sources, config))
-    lines = customers.lines_of_customers(sources.transactions, latest)
-    return approx.approx_ticket_quantiles(latest, customers.customer_trailing_spend(lines, config))
+    return approx.approx_ticket_quantiles(latest, customers.customer_trailing_spend(sources.transactions, config))
 
 
 def approx_top_reasons(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
@@ -449,8 +446,7 @@ def detractor_propensity(spark: SparkSession, data_dir: str, config: NpsConfig =
     sources = read_sources(spark, data_dir)
     consolidated = consolidated_plan.consolidate(sources, config)
     latest = frequency.customer_latest_class(consolidated)
-    lines = customers.lines_of_customers(sources.transactions, latest)
-    features = models.customer_features(consolidated, latest, customers.customer_activity(lines, config))
+    features = models.customer_features(consolidated, latest, customers.customer_activity(sources.transactions, config))
     return models.detractor_propensity(features)
 
 

@@ -69,17 +69,6 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
     return kept.select("tax_id", "customer_gender", "customer_birth_date", "customer_id")
 
 
-def lines_of_customers(transactions: DataFrame, customers: DataFrame, tax_id_col: str = "tax_id") -> DataFrame:
-    """Order lines whose tax id occurs in ``customers`` (a semi join).
-
-    Most lines belong to customers who never answered a survey; cutting
-    them before aggregating keeps the largest table's shuffle to the lines
-    that matter.
-    """
-    ids = customers.select(F.col(tax_id_col).alias("_tid")).filter(F.col("_tid").isNotNull()).distinct()
-    return transactions.join(ids, order_line_tax_id() == F.col("_tid"), "left_semi")
-
-
 def trailing_lines(transactions: DataFrame, config: NpsConfig = DEFAULT) -> DataFrame:
     """Valued order lines dated on or after the trailing-window start.
 
