@@ -7,10 +7,11 @@ that agree on all registers of a band are compared: each with the next ones
 in the order of the registers that follow, which puts the most similar
 documents of a large bucket side by side, and with the first one.  The work
 is linear in the number of documents however large a bucket is, and because
-the order can be cut anywhere, no bucket has to fit one task.  Pairs whose
-estimated similarity, corrected for registers that agree by chance, can
-reach the threshold are confirmed on the full shingle sets, and confirmed
-links are joined into groups.
+the order can be cut anywhere, no bucket has to fit one task.  Two bits of
+many more registers travel with each document and sort out most dissimilar
+neighbours on the spot.  Pairs whose estimated similarity, corrected for
+registers that agree by chance, can reach the threshold are confirmed on the
+full shingle sets, and confirmed links are joined into groups.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from storepulse.operators.components import connected_components
 from storepulse.session import stored
 
 MANTISSA_BITS = 10
+OUTLINE = 224  # registers of which a document's outline keeps two bits each
+OUTLINE_COLUMNS = [f"outline_{i}" for i in range(OUTLINE // 32)]
 
 
 @dataclass(frozen=True)
@@ -96,16 +99,18 @@ def _sketches(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[
 
 
 def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
-    """For each document and band: the hash of the band's registers, and the
-    next eight registers, shortened to 8 bits each, as sort order."""
+    """For each document and band: the hash of the band's registers, the next
+    eight registers, shortened to 8 bits each, as sort order, and the outline
+    of the registers that follow the band."""
     r = how.band_registers
     factors = scramble(np.arange(1, r + 1, dtype=np.uint64))
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.iloc[at : at + 2000]
             table = np.frombuffer(b"".join(part["registers"]), np.uint16).reshape(len(part), how.registers)
-            around = np.concatenate((table, table[:, : r + 8]), axis=1)
+            around = np.tile(table, 2 + OUTLINE // how.registers)
             small = scramble(around.astype(np.uint64)) & np.uint64(0xFF)
+            bits = np.stack((small & np.uint64(1), small & np.uint64(2)), axis=2).astype(bool).reshape(len(part), -1)
             for band in range(how.bands):
                 own = around[:, band * r : band * r + r]
                 used = own.any(axis=1)
@@ -113,6 +118,7 @@ def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator
                 after = np.zeros(len(part), np.uint64)
                 for i in range(8):
                     after = (after << np.uint64(8)) | small[:, band * r + r + i]
+                outline = np.packbits(bits[:, 2 * (band * r + r) :][:, : 2 * OUTLINE], axis=1).view(np.int64)
                 yield pd.DataFrame(
                     {
                         "bucket": key.view(np.int64),
@@ -120,23 +126,31 @@ def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator
                         "doc_id": part["doc_id"].to_numpy(),
                         "size": part["n_shingles"].to_numpy(),
                         "component": part["component"].to_numpy(),
+                        **dict(zip(OUTLINE_COLUMNS, outline.T, strict=True)),
                     }
                 )[used]
 
 
 def _plausible(left: np.ndarray, right: np.ndarray, how: NearDuplicates) -> np.ndarray:
     """Pairs (rows of ``_band_keys``) that are not in one component yet, whose
-    sizes allow the similarity and which agree on at least half of the
-    registers after the band."""
+    sizes allow the similarity and whose outlines differ in no more registers
+    than a pair at the threshold does, plus three standard errors.  A register
+    whose values differ shows in two bits three times out of four."""
     small, large = np.minimum(left["size"], right["size"]), np.maximum(left["size"], right["size"])
-    differ = (left["after"] ^ right["after"]).view(np.uint8).reshape(-1, 8)
-    return (100 * small >= how.percent * large) & ((differ == 0).sum(1) >= 4) & (left["component"] != right["component"])
+    differ = np.zeros(len(left), np.int64)
+    for name in OUTLINE_COLUMNS:
+        bits = (left[name] ^ right[name]).view(np.uint64)
+        differ += np.bitwise_count((bits | (bits >> np.uint64(1))) & np.uint64(0x5555555555555555))
+    share = 0.75 * (1 - how.percent / 100)
+    most = OUTLINE * share + 3 * np.sqrt(OUTLINE * share * (1 - share))
+    return (100 * small >= how.percent * large) & (differ <= most) & (left["component"] != right["component"])
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, neighbours: int) -> Iterator[pd.DataFrame]:
+def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, compared: int, neighbours: int) -> Iterator[pd.DataFrame]:
     """Plausible pairs from rows sorted by bucket and order: each document
-    with the following ones and with the first of its bucket in this
-    partition."""
+    with the ``neighbours`` following ones and with the first of its bucket in
+    this partition, but for what an earlier search over ``compared``
+    neighbours has decided."""
     kept, leader = None, None
     for batch in batches:
         rows = batch.to_records(index=False)
@@ -148,8 +162,8 @@ def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, neighbours
         first = rows[np.repeat(starts, np.diff(np.append(starts, len(rows))))]
         if leader is not None and len(rows):
             first[bucket == leader["bucket"]] = leader
-        pairs = [(first[old:], rows[old:])]
-        for step in range(1, neighbours + 1):
+        pairs = [] if compared else [(first[old:], rows[old:])]
+        for step in range(compared + 1, neighbours + 1):
             same = np.flatnonzero(bucket[step:] == bucket[:-step])
             same = same[same + step >= old]
             pairs.append((rows[same], rows[same + step]))
@@ -181,14 +195,15 @@ def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, wanted: np.ndarr
             yield pd.DataFrame({"doc_id": ids[first : first + len(group)], "shingles": found})
 
 
-def _links(docs: DataFrame, texts: DataFrame, how: NearDuplicates, neighbours: int) -> DataFrame:
+def _links(docs: DataFrame, texts: DataFrame, how: NearDuplicates, compared: int, neighbours: int) -> DataFrame:
     """Confirmed links ``(a, b)`` between texts of different components."""
     spark = docs.sparkSession
+    keys = "bucket long, after long, doc_id long, size long, component long" + "".join(f", {c} long" for c in OUTLINE_COLUMNS)
     pairs = (
-        texts.mapInPandas(lambda rows: _band_keys(rows, how), "bucket long, after long, doc_id long, size long, component long")
+        texts.mapInPandas(lambda rows: _band_keys(rows, how), keys)
         .repartitionByRange("bucket", "after", "doc_id")
         .sortWithinPartitions("bucket", "after", "doc_id")
-        .mapInPandas(lambda rows: _neighbours(rows, how, neighbours), "a long, b long")
+        .mapInPandas(lambda rows: _neighbours(rows, how, compared, neighbours), "a long, b long")
         .distinct()
     )
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}"))
@@ -237,8 +252,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     # The nearest neighbours join most of a large group; the further ones are
     # then only compared across the groups found so far.
     groups = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    for neighbours in (1, how.neighbours):
-        found = _links(docs, texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), how, neighbours)
+    for compared, neighbours in ((0, 1), (1, how.neighbours)):
+        grouped = texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        found = _links(docs, grouped, how, compared, neighbours)
         edges = found.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
         groups = connected_components(edges.union(groups.select("node", F.col("component").alias("link"))))
     member = (
