@@ -5,8 +5,7 @@ range into registers and keeps, for the smallest hash in each, the number of
 leading zeros and a few mantissa bits: 16 bits in place of 64.  Documents
 that agree on all registers of a band are compared: each with the next ones
 in the order of the registers that follow, which puts the most similar
-documents of a large bucket side by side, and with the first one.  The work
-is linear in the number of documents however large a bucket is, and because
+documents of a large bucket side by side.  The work is linear in the number of documents however large a bucket is, and because
 the order can be cut anywhere, no bucket has to fit one task.  Two bits of
 many more registers travel with each document and sort out most dissimilar
 neighbours on the spot.  Pairs whose estimated similarity, corrected for
@@ -134,41 +133,37 @@ def _band_keys(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator
 def _plausible(left: np.ndarray, right: np.ndarray, how: NearDuplicates) -> np.ndarray:
     """Pairs (rows of ``_band_keys``) that are not in one component yet, whose
     sizes allow the similarity and whose outlines differ in no more registers
-    than a pair at the threshold does, plus three standard errors.  A register
-    whose values differ shows in two bits three times out of four."""
+    than those of a pair at the threshold can: at most one for each shingle
+    that only one document has, and at most three standard errors above the
+    mean.  A register that differs shows in two bits three times out of four."""
     small, large = np.minimum(left["size"], right["size"]), np.maximum(left["size"], right["size"])
     differ = np.zeros(len(left), np.int64)
     for name in OUTLINE_COLUMNS:
         bits = (left[name] ^ right[name]).view(np.uint64)
         differ += np.bitwise_count((bits | (bits >> np.uint64(1))) & np.uint64(0x5555555555555555))
-    share = 0.75 * (1 - how.percent / 100)
-    most = OUTLINE * share + 3 * np.sqrt(OUTLINE * share * (1 - share))
+    wanted = how.percent / 100
+    union = (small + large) / (1 + wanted)
+    mean = 0.75 * (1 - wanted) * OUTLINE * -np.expm1(-union / how.registers)
+    most = np.minimum((1 - wanted) * union + 1e-6, mean + 3 * np.sqrt(mean))
     return (100 * small >= how.percent * large) & (differ <= most) & (left["component"] != right["component"])
 
 
 def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, compared: int, neighbours: int) -> Iterator[pd.DataFrame]:
     """Plausible pairs from rows sorted by bucket and order: each document
-    with the ``neighbours`` following ones and with the first of its bucket in
-    this partition, but for what an earlier search over ``compared``
-    neighbours has decided."""
-    kept, leader = None, None
+    with the ``neighbours`` following ones, but for the first ``compared``,
+    which an earlier search has decided."""
+    kept = None
     for batch in batches:
         rows = batch.to_records(index=False)
         old = 0 if kept is None else len(kept)
         if old:
             rows = np.concatenate((kept, rows))
         bucket = rows["bucket"]
-        starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        first = rows[np.repeat(starts, np.diff(np.append(starts, len(rows))))]
-        if leader is not None and len(rows):
-            first[bucket == leader["bucket"]] = leader
-        pairs = [] if compared else [(first[old:], rows[old:])]
+        pairs = []
         for step in range(compared + 1, neighbours + 1):
             same = np.flatnonzero(bucket[step:] == bucket[:-step])
             same = same[same + step >= old]
             pairs.append((rows[same], rows[same + step]))
-        if len(rows):
-            leader = first[-1].copy()
         kept = rows[-neighbours:]
         found = [np.stack((x["doc_id"], y["doc_id"]))[:, _plausible(x, y, how)] for x, y in pairs]
         a, b = np.sort(np.concatenate(found, axis=1), axis=0)
