@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ def comment_examples(consolidated: DataFrame) -> DataFrame:
     return rows.select("response_id", "comment", "classification").distinct()
 
 
-def comment_class_model(consolidated: DataFrame, min_doc_freq: int = 2) -> DataFrame:
+def comment_class_model(consolidated: DataFrame, word_slots: int = 1 << 18) -> DataFrame:
     """Predict an answer's class from its comment (multinomial naive Bayes
-    over word counts), for the held-out answers.
+    over word counts), for the held-out answers.  Words are counted in
+    ``word_slots`` slots by their hash, so every word takes part and no
+    vocabulary is gathered.
 
     Training uses answers whose id is not a multiple of five; the held-out
     answers' labels never reach the fitted pipeline.  An answer with several
@@ -37,7 +39,7 @@ def comment_class_model(consolidated: DataFrame, min_doc_freq: int = 2) -> DataF
     held_out = examples.filter(F.col("response_id") % HOLDOUT_MODULUS == 0).drop("classification")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="comment", outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="_counts", minDF=min_doc_freq),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=word_slots),
         StringIndexer(inputCol="classification", outputCol="label", stringOrderType="alphabetAsc"),
         NaiveBayes(featuresCol="_counts", labelCol="label", modelType="multinomial", smoothing=1.0),
     ])

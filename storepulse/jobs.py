@@ -7,13 +7,13 @@ default config pins the clock so reruns are reproducible.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
-from storepulse.plans import approx, audits, customers, frequency, reasons, reports, responses
+from storepulse.plans import approx, audits, changes, customers, frequency, reasons, reports, responses
 from storepulse.sources.tables import read_sources, read_table
 
 
@@ -104,6 +104,8 @@ def nps_full_refresh(spark: SparkSession, data_dir: str, config: NpsConfig = DEF
 
 REPORT_PERIOD = (date(2026, 1, 1), date(2026, 9, 30))
 COVERAGE_PERIOD = (date(2026, 7, 1), date(2026, 9, 30))
+EARLIER_QUARTER = (date(2026, 4, 1), date(2026, 6, 30))
+PUBLISHED = datetime(2026, 10, 1)
 
 
 def _consolidated(spark: SparkSession, data_dir: str, config: NpsConfig) -> DataFrame:
@@ -483,3 +485,18 @@ def store_forecast_backtest(spark: SparkSession, data_dir: str, config: NpsConfi
     from storepulse.analytics import forecast
 
     return forecast.forecast_backtest(_consolidated(spark, data_dir, config))
+
+
+def nps_weekly_store(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Weekly NPS per store."""
+    return changes.nps_weekly_store(_consolidated(spark, data_dir, config))
+
+
+def nps_restatement(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Store-months that changed since they were published."""
+    return changes.nps_restatement(read_table(spark, data_dir, "nps_responses"), PUBLISHED, config)
+
+
+def nps_change_drivers(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """What each store added to the change of NPS since the quarter before."""
+    return changes.nps_change_drivers(_consolidated(spark, data_dir, config), EARLIER_QUARTER, COVERAGE_PERIOD)

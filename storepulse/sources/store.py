@@ -70,11 +70,15 @@ def read_run(spark: SparkSession, root: str, table: str, run_id: str) -> DataFra
     return spark.read.parquet(f"{_table_root(root, table)}/data/run={run_id}")
 
 
-def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
+def latest_run(spark: SparkSession, root: str, table: str, before: str | None = None) -> str | None:
+    """Id of the newest committed run, or of the newest one that sorts before
+    ``before``."""
     try:
         commits = spark.read.schema("table string, run_id string, row_count bigint").json(
             f"{_table_root(root, table)}/commits/*/*.json"
         )
+        if before is not None:
+            commits = commits.filter(F.col("run_id") < before)
         row = commits.agg(F.max("run_id").alias("run_id")).first()
     except AnalysisException:
         return None

@@ -63,20 +63,20 @@ def run_answer_tables(spark: SparkSession, source_dir: str, config: NpsConfig =
     recounts only the reporting days those rows leave or enter.
     """
     check_source(spark, source_dir, "nps_responses")
-    root = stream_root(spark, "answer_tables", source_dir)
+    root = stream_root(spark, "answer_tables", source_dir, config)
 
     def derive(state: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         moved = _moved_keys(batch, config)
         on_state = F.col("external_id").eqNullSafe(F.col("_m_ext")) & (reason_key() == F.col("_m_key"))
         fresh = finish_clean(state.join(moved, on_state, "left_semi"), config)
-        previous = read_latest(spark, root, "clean_answers", fresh.schema)
+        previous = read_latest(spark, root, "clean_answers", fresh.schema, LATEST_STATE)
         on_clean = F.col("order_code").eqNullSafe(F.col("_m_ext").cast("string")) & (reason_key() == F.col("_m_key"))
         leaving = previous.join(moved, on_clean, "left_semi")
         clean = previous.join(moved, on_clean, "left_anti").unionByName(fresh)
         days = leaving.select("ref_date").unionByName(fresh.select("ref_date")).distinct().withColumnRenamed("ref_date", "_day")
         recount = with_nps(class_counts(clean.join(days, F.col("ref_date") == F.col("_day"), "left_semi"), ["ref_date"]), band=False)
         recount = recount.select("ref_date", "promoters", "neutrals", "detractors", "nps")
-        daily = read_latest(spark, root, "daily_nps", recount.schema)
+        daily = read_latest(spark, root, "daily_nps", recount.schema, LATEST_STATE)
         daily = daily.join(days, F.col("ref_date") == F.col("_day"), "left_anti").unionByName(recount)
         return {"clean_answers": clean, "daily_nps": daily}
 
@@ -99,7 +99,7 @@ def run_consolidated_stream(
     micro-batches never rescan the order lines.
     """
     check_source(spark, source_dir, "nps_responses")
-    root = stream_root(spark, "consolidated_stream", source_dir)
+    root = stream_root(spark, "consolidated_stream", source_dir, lookup_dir, config)
     sources = read_sources(spark, lookup_dir)
     built = consolidated_plan.build_lookups(sources, config)
     run = store.new_run_id()
@@ -124,7 +124,7 @@ def run_consolidated_stream(
         latest = keyed(state).join(moved, same_key, "left_semi")
         clean = finish_clean(latest, config, extra=key_cols)
         fresh = consolidated_plan.enrich(clean, lookups, config, keep=key_cols).drop("refreshed_at")
-        previous = read_latest(spark, root, "consolidated_rows", fresh.schema)
+        previous = read_latest(spark, root, "consolidated_rows", fresh.schema, LATEST_STATE)
         kept = previous.join(moved, same_key, "left_anti")
         rows = kept.unionByName(fresh)
         published = rows.drop(*key_cols).distinct().withColumn("refreshed_at", F.lit(_wall_clock(config)))
@@ -161,7 +161,7 @@ def run_spend_stream(spark: SparkSession, source_dir: str, config: NpsConfig = D
     move while it runs.
     """
     check_source(spark, source_dir, "sales_transactions")
-    root = stream_root(spark, "spend_stream", source_dir)
+    root = stream_root(spark, "spend_stream", source_dir, config)
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
         lines = trailing_lines(batch, config).select(order_line_tax_id().alias("tax_id"), "order_id", "order_line_total_value")
@@ -267,7 +267,7 @@ def run_detractor_alerts(
     (store, day, answer), plus one clock row with NULL keys.
     """
     check_source(spark, source_dir, "nps_responses")
-    root = stream_root(spark, "detractor_alerts", source_dir)
+    root = stream_root(spark, "detractor_alerts", source_dir, config, min_answers, threshold, lateness_hours)
     deadline = F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.col("day").cast("timestamp_ntz"))
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -297,7 +297,7 @@ def run_detractor_alerts(
         windows = alert_windows(state, min_answers, threshold)
         closed = windows.filter(F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.col("day").cast("timestamp_ntz")) < F.lit(clock))
         # Published alerts are never revised: only newly closed days are added.
-        published = read_latest(spark, root, "alerts", ALERTS)
+        published = read_latest(spark, root, "alerts", ALERTS, "alert_units")
         fresh = closed.join(published.select("store_id", "day"), ["store_id", "day"], "left_anti")
         return {"alerts": published.unionByName(fresh)}
 

@@ -25,9 +25,10 @@ from storepulse.sources import store
 from storepulse.sources.tables import SCHEMAS, check_schema
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint and output folder of ``job`` reading ``source``."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+def stream_root(spark: SparkSession, job: str, source: str, *settings: object) -> str:
+    """Checkpoint and output folder of ``job`` reading ``source`` with the
+    given settings; other settings give other tables."""
+    digest = hashlib.sha1("\n".join([source, *map(repr, settings)]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/streams/{job}/{digest}"
 
 
@@ -56,8 +57,14 @@ def last_epoch(spark: SparkSession, root: str, state_table: str) -> int:
     return int(run[1:13]) if run else -1
 
 
-def read_latest(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    run = store.latest_run(spark, root, table)
+def read_latest(spark: SparkSession, root: str, table: str, schema: T.StructType, state_table: str | None = None) -> DataFrame:
+    """The newest version of ``table``, empty before the first one.
+
+    With ``state_table``, versions of a batch whose state was never committed
+    are passed over: a batch that stopped half-way and runs again starts from
+    the tables of the last whole batch."""
+    before = f"e{last_epoch(spark, root, state_table) + 1:012d}" if state_table else None
+    run = store.latest_run(spark, root, table, before)
     if run is None:
         return spark.createDataFrame([], schema)
     return store.read_run(spark, root, table, run)

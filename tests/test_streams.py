@@ -51,6 +51,42 @@ def test_answer_stream_restarts_without_loss_or_doubles(spark, data_root, landin
     assert bag(streams.read_output(spark, root, "daily_nps").collect()) == bag(daily.collect())
 
 
+def test_a_batch_stopped_between_two_tables_runs_again_in_full(spark, landing, monkeypatch):
+    """Made-up answers: a re-answer moves order 1 from 2 March to 3 March; the
+    batch that brings it stops before its second table is written."""
+    from datetime import datetime
+
+    from storepulse.sources import store
+    from storepulse.sources.schemas import NPS_RESPONSES
+
+    def land(name, i, order, day):
+        values = dict(id=i, external_id=order, journey="physical", store_ref="7", customer_ref=1, reason="Fila", classification="promoter", score=9,
+                      survey_answered_at=datetime(2026, 3, day), order_created_at=datetime(2026, 3, 1), received_at=datetime(2026, 3, day))
+        row = tuple(values.get(f.name) for f in NPS_RESPONSES.fields)
+        out = tempfile.mkdtemp(prefix="answers-")
+        spark.createDataFrame([row], NPS_RESPONSES).coalesce(1).write.mode("append").parquet(out)
+        pq.write_table(pq.read_table(next(Path(out).glob("*.parquet"))), landing / f"nps_responses-{name}.parquet")
+
+    land("0", 1, 1, 2)
+    land("1", 2, 2, 2)
+    streams.run_answer_tables(spark, str(landing))
+    land("2", 3, 1, 3)
+    write = store.replace_table
+
+    def stops(spark, df, root, table, **options):
+        if table == "daily_nps":
+            raise RuntimeError("stopped")
+        return write(spark, df, root, table, **options)
+
+    monkeypatch.setattr(store, "replace_table", stops)
+    with pytest.raises(Exception, match="stopped"):
+        streams.run_answer_tables(spark, str(landing))
+    monkeypatch.setattr(store, "replace_table", write)
+    root = streams.run_answer_tables(spark, str(landing))
+    daily = streams.read_output(spark, root, "daily_nps").orderBy("ref_date").collect()
+    assert [(r.ref_date.day, r.promoters) for r in daily] == [(2, 1), (3, 1)]
+
+
 def test_spend_stream_matches_batch(spark, data_root, landing):
     source = data_root / "sf0.01"
     split_into(source, "sales_transactions", 4, landing)
