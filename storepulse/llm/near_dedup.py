@@ -3,20 +3,27 @@
 A document is the set of its word shingles.  Its sketch splits the hash
 range into registers and keeps, for the smallest hash in each, the number of
 leading zeros and a few mantissa bits: 16 bits in place of 64.  Documents
-that agree on all registers of a band are compared: each with the next ones
-in the order of the registers that follow, which puts the most similar
-documents of a large bucket side by side.  The work is linear in the number of documents however large a bucket is, and because
-the order can be cut anywhere, no bucket has to fit one task.  Two bits of
-many more registers travel with each document and sort out most dissimilar
-neighbours on the spot.  Pairs whose estimated similarity, corrected for
+that agree on all registers of a band share a bucket and are compared.
+
+First each is compared with the next ones in the order of the registers that
+follow, which puts the most similar documents of a large bucket side by side
+and joins most of a large group by few comparisons.  Then every two documents
+of a bucket that are still in different groups are compared.  A large bucket
+is cut into blocks for this, and each two blocks meet in a task of their own,
+so no bucket has to fit one task; blocks of the bucket's largest group don't
+meet each other.
+
+Two bits of many more registers travel with each document and sort out most
+dissimilar pairs on the spot.  Pairs whose estimated similarity, corrected for
 registers that agree by chance, can reach the threshold are confirmed on the
 full shingle sets, and confirmed links are joined into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +38,7 @@ from storepulse.session import stored
 MANTISSA_BITS = 10
 OUTLINE = 224  # registers of which a document's outline keeps two bits each
 OUTLINE_COLUMNS = [f"outline_{i}" for i in range(OUTLINE // 32)]
+MEETING = ["bucket", "low", "high"]  # two blocks of a bucket that are compared
 
 
 @dataclass(frozen=True)
@@ -38,13 +46,16 @@ class NearDuplicates:
     """Documents are linked when ``100 * intersection >= percent * union`` of
     their sets of ``shingle_words``-word shingles.  With ``bands`` bands of
     ``band_registers`` registers, a pair at 80 percent shares no band with a
-    probability of about 3 in a million."""
+    probability of about 3 in a million.  ``neighbours`` and ``block`` (rows
+    of a bucket that go to a task together) only change the work, not the
+    pairs that are compared in the end."""
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 40
     band_registers: int = 6
     neighbours: int = 8
+    block: int = 1000
 
     @property
     def registers(self) -> int:
@@ -170,6 +181,111 @@ def _neighbours(batches: Iterator[pd.DataFrame], how: NearDuplicates, compared:
         yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
+def _shared_buckets(texts: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Buckets that hold documents of different components: the component
+    with the most rows (``main``), and into how many blocks its rows and the
+    others are cut.  A bucket of one block has no blocks of its main component."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _band_keys(batches, how):
+            yield rows[["bucket", "component"]]
+
+    counts = texts.mapInPandas(keys, "bucket long, component long").groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = counts.groupBy("bucket").agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    whole = F.col("rows") <= how.block
+    blocks = lambda n: F.ceil(n / how.block)
+    return buckets.filter("rows > most").select(
+        "bucket",
+        "main",
+        F.when(whole, 1).otherwise(blocks(F.col("rows") - F.col("most"))).alias("other_blocks"),
+        F.when(whole, 0).otherwise(blocks(F.col("most"))).alias("main_blocks"),
+    )
+
+
+def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``MEETING``, cut so that blocks that meet stay together."""
+    kept = None
+    for batch in batches:
+        rows = batch if kept is None else pd.concat((kept, batch), ignore_index=True)
+        if not len(rows):
+            continue
+        # The last meeting may go on in the next batch.
+        end = len(rows) - int((rows[MEETING] == rows[MEETING].iloc[-1]).all(axis=1).sum())
+        kept = rows.iloc[end:]
+        if end:
+            yield rows.iloc[:end]
+    if kept is not None:
+        yield kept
+
+
+def _begins(rows: pd.DataFrame) -> np.ndarray:
+    """First row of each meeting, and the number of rows."""
+    keys = rows[MEETING].to_numpy()
+    return np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(rows)]))
+
+
+def _with_partner(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
+    """Rows that form a plausible pair with another row of their meeting."""
+    for part in _meetings(batches):
+        begins = _begins(part)
+        ends = np.repeat(begins[1:], np.diff(begins))
+        rows = part.to_records(index=False)
+        size, component = part["size"].to_numpy(), part["component"].to_numpy()
+        found = np.zeros(len(rows), bool)
+        left, step = np.arange(len(rows)), 0
+        while len(left):
+            step += 1
+            left = left[left + step < ends[left]]
+            right = left + step
+            new = (component[left] != component[right]) & ~(found[left] & found[right])
+            new &= 100 * np.minimum(size[left], size[right]) >= how.percent * np.maximum(size[left], size[right])
+            x, y = left[new], right[new]
+            if len(x):
+                good = _plausible(rows[x], rows[y], how)
+                found[x[good]] = found[y[good]] = True
+        yield part.loc[found, [*MEETING, "doc_id", "component"]]
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each two sets share."""
+    values, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[place] > 1
+    column = (np.cumsum(uses > 1) - 1)[place[shared]]
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[shared]
+    order = np.argsort(column)
+    column, owner = column[order], owner[order]
+    out = np.zeros((len(sets), len(sets)))
+    width = 4096
+    for first in range(0, int((uses > 1).sum()), width):
+        a, b = np.searchsorted(column, (first, first + width))
+        holds = np.zeros((len(sets), int(column[b - 1]) + 1 - first), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _confirmed(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
+    """Links between the full shingle sets of a meeting: as many as join what
+    all links join, so never more than rows."""
+    for part in _meetings(batches):
+        ids, components, sets = part["doc_id"].to_numpy(), part["component"].to_numpy(), part["shingles"].to_numpy()
+        begins, links = _begins(part), []
+        for a, b in zip(begins, begins[1:], strict=False):
+            size, common = np.array([len(x) for x in sets[a:b]]), _common(list(sets[a:b]))
+            linked = (100 * common >= how.percent * (size[:, None] + size - common)) & (components[a:b, None] != components[a:b])
+            new = np.ones(b - a, bool)
+            for root in np.flatnonzero(linked.any(axis=1)):
+                reached = [root] if new[root] else []
+                new[root] = False
+                while reached:
+                    at = reached.pop()
+                    found = np.flatnonzero(linked[at] & new)
+                    new[found] = False
+                    reached.extend(found)
+                    links.extend((ids[a + at], ids[a + x]) for x in found)
+        yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
 def _likely(batches: Iterator[pd.DataFrame], how: NearDuplicates) -> Iterator[pd.DataFrame]:
     """Pairs whose estimate is at most four standard errors below the threshold."""
     wanted = how.percent / 100
@@ -190,25 +306,65 @@ def _sets(batches: Iterator[pd.DataFrame], how: NearDuplicates, wanted: np.ndarr
             yield pd.DataFrame({"doc_id": ids[first : first + len(group)], "shingles": found})
 
 
-def _links(docs: DataFrame, texts: DataFrame, how: NearDuplicates, compared: int, neighbours: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` between texts of different components."""
-    spark = docs.sparkSession
-    keys = "bucket long, after long, doc_id long, size long, component long" + "".join(f", {c} long" for c in OUTLINE_COLUMNS)
-    pairs = (
-        texts.mapInPandas(lambda rows: _band_keys(rows, how), keys)
+KEYS = "bucket long, after long, doc_id long, size long, component long" + "".join(f", {c} long" for c in OUTLINE_COLUMNS)
+
+
+def _near_pairs(texts: DataFrame, how: NearDuplicates, compared: int, neighbours: int) -> DataFrame:
+    """Plausible pairs of documents close to each other in a bucket's order."""
+    return (
+        texts.mapInPandas(lambda rows: _band_keys(rows, how), KEYS)
         .repartitionByRange("bucket", "after", "doc_id")
         .sortWithinPartitions("bucket", "after", "doc_id")
         .mapInPandas(lambda rows: _neighbours(rows, how, compared, neighbours), "a long, b long")
         .distinct()
     )
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Shingle sets of the documents in ``ids`` (column ``id``), and of a few
+    more.  The texts are read again where they lie; only sets that are needed
+    are shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(marks(ids, F.xxhash64("id")))
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+    return stored(hashed.mapInPandas(lambda rows: _sets(rows, how, wanted.value), "doc_id long, shingles array<long>"), "shingle-sets").dropDuplicates(["doc_id"])
+
+
+def _all_links(docs: DataFrame, texts: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Links that join all texts of different components that share a bucket
+    and are similar.  Pairs are formed and confirmed inside the tasks: a large
+    group has far more of them than rows."""
+    buckets = stored(_shared_buckets(texts, how), "shared-buckets")
+    wanted = texts.sparkSession.sparkContext.broadcast(marks(buckets, F.col("bucket")))
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _band_keys(batches, how):
+            yield rows[marked(wanted.value, rows["bucket"].to_numpy())]
+
+    # Blocks of the other components come first; each of them meets every
+    # block, itself included.
+    spread = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    is_main = (F.col("main_blocks") > 0) & (F.col("component") == F.col("main"))
+    block = F.when(is_main, F.col("other_blocks") + spread(F.col("main_blocks"))).otherwise(spread(F.col("other_blocks")))
+    partners = F.when(is_main, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("main_blocks"))
+    columns = ["doc_id", "size", "component", *OUTLINE_COLUMNS]
+    meeting = (
+        texts.mapInPandas(keys, KEYS)
+        .join(buckets, "bucket")
+        .select("bucket", *columns, block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("partner"))
+        .select("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), *columns)
+    )
+    together = lambda rows: rows.repartition(*MEETING).sortWithinPartitions(*MEETING)
+    schema = "bucket long, low long, high long, doc_id long, component long"
+    found = stored(together(meeting).mapInPandas(lambda rows: _with_partner(rows, how), schema), "similar-rows")
+    sets = _shingle_sets(docs, found.select(F.col("doc_id").alias("id")), how)
+    return together(found.join(sets, "doc_id")).mapInPandas(lambda rows: _confirmed(rows, how), "a long, b long").distinct()
+
+
+def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, how: NearDuplicates) -> DataFrame:
+    """The pairs of texts that their full shingle sets confirm."""
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}"))
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(lambda rows: _likely(rows, how), "a long, b long"), "likely-pairs")
-    # The texts are read again where they lie; only sets that a pair needs are shuffled.
-    wanted = spark.sparkContext.broadcast(marks(likely.selectExpr("a AS id").union(likely.selectExpr("b AS id")), F.xxhash64("id")))
-    sets = stored(
-        docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInPandas(lambda rows: _sets(rows, how, wanted.value), "doc_id long, shingles array<long>"),
-        "shingle-sets",
-    ).dropDuplicates(["doc_id"])
+    sets = _shingle_sets(docs, likely.selectExpr("a AS id").union(likely.selectExpr("b AS id")), how)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -244,12 +400,18 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     ).dropDuplicates(["doc_id"])
     texts = stored(texts.select("doc_id", "n_shingles", "registers"), "distinct-sketches")
 
-    # The nearest neighbours join most of a large group; the further ones are
-    # then only compared across the groups found so far.
+    # The nearest neighbours join most of a large group; the further ones, and
+    # at last all documents of a bucket, are then only compared across the
+    # groups found so far.
+    searches: list[Callable[[DataFrame], DataFrame]] = [
+        lambda rows: _links(docs, rows, _near_pairs(rows, how, 0, 1), how),
+        lambda rows: _links(docs, rows, _near_pairs(rows, how, 1, how.neighbours), how),
+        lambda rows: _all_links(docs, rows, how),
+    ]
     groups = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    for compared, neighbours in ((0, 1), (1, how.neighbours)):
+    for search in searches:
         grouped = texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        found = _links(docs, grouped, how, compared, neighbours)
+        found = search(grouped)
         edges = found.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
         groups = connected_components(edges.union(groups.select("node", F.col("component").alias("link"))))
     member = (

@@ -54,6 +54,24 @@ def test_groups_equal_a_comparison_of_all_pairs(documents):
         assert got == brute_force(rows, how.shingle_words, how.percent)
 
 
+def test_link_to_one_member_of_a_large_group_is_found(documents):
+    # Light copies change other words of the original than heavy ones, so a
+    # heavy copy reaches the threshold only with the original.
+    base = [f"b{i}" for i in range(600)]
+
+    def copy(name, places):
+        return " ".join(f"{name}-{i}" if i in places else w for i, w in enumerate(base))
+
+    rows = [(0, " ".join(base))]
+    rows += [(i, copy(f"light{i}", RNG.sample(range(0, 300), 5))) for i in range(1, 301)]
+    rows += [(i, copy(f"heavy{i}", range(303 + i % 7, 590, 20))) for i in range(1001, 1013)]
+    want = brute_force(rows, 3, 85)
+    assert {c for _, c in want.values()} == {0}
+    for block in (1000, 40):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(rows), NearDuplicates(3, 85, block=block)).collect()}
+        assert got == want
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f")]
     got = near_duplicates(documents(rows)).collect()
