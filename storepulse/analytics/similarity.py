@@ -2,7 +2,8 @@
 
 Texts are compared by their sets of character trigrams.  Neither job forms
 all pairs of texts: suggestions join on shared trigrams against the small
-set of standard labels, and clusters link texts through MinHash buckets.
+set of standard labels, and clusters compare texts that share one of
+their rarest trigrams.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from storepulse.config import DEFAULT, NpsConfig
 from storepulse.functions.text import normalize_reason
 from storepulse.operators.components import connected_components
 from storepulse.operators.joins import has_at_most
+from storepulse.session import stored
 
 
 def trigrams(text: Column) -> Column:
@@ -63,37 +65,50 @@ def suggest_reason_mapping(unmapped: DataFrame, mapping: DataFrame, config: NpsC
     )
 
 
-# MinHash banding: 5 bands of 4 hashes each link texts whose trigram sets
-# have a Jaccard index around 0.6 or more with high probability.
-BANDS = 5
-ROWS_PER_BAND = 4
+# Texts are linked when their trigram sets have at least this Jaccard index.
+SIMILAR_PERCENT = 60
 
 
 def reason_text_clusters(unmapped: DataFrame) -> DataFrame:
     """Group unmapped reason texts with similar wording.
 
-    Each text gets a MinHash signature of its trigrams; texts that agree on
-    all hashes of any band share a bucket, and clusters are the connected
-    components of the text-bucket graph.  ``cluster_id`` is the smallest
+    Two texts are linked when their trigram sets have a Jaccard index of 0.6
+    or more; clusters are what links join.  Of two such texts with ``n``
+    trigrams each, fewer than ``0.4 n + 1`` are missing in the other, so they
+    share one of that many first trigrams in any common order.  With the
+    rarest first, few other texts share them.  ``cluster_id`` is the smallest
     text of the cluster; volumes add up the texts' eligible-answer rows.
     """
-    texts = unmapped.groupBy("reason_norm").agg(F.sum("rows").alias("rows")).filter(F.col("reason_norm") != "")
-    # The signature is computed within each row from its trigram array:
-    # hash i of a text is the smallest of xxhash64(i, gram) over its grams.
-    grams = trigrams(F.col("reason_norm"))
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS * ROWS_PER_BAND - 1)),
-        lambda i: F.array_min(F.transform(grams, lambda g: F.xxhash64(i, g))),
+    texts = stored(unmapped.groupBy("reason_norm").agg(F.sum("rows").alias("rows")).filter(F.col("reason_norm") != ""), "reason-texts")
+    sets = texts.select("reason_norm", trigrams(F.col("reason_norm")).alias("grams"))
+    grams = stored(sets.select("reason_norm", F.explode("grams").alias("gram")), "reason-grams")
+    ranked = grams.join(grams.groupBy("gram").agg(F.count("*").alias("uses")), "gram").groupBy("reason_norm").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("ranked")
     )
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice(F.col("_sig"), b * ROWS_PER_BAND + 1, ROWS_PER_BAND)).alias("bucket")),
-    )
-    bands = texts.select("reason_norm", signature.alias("_sig")).select("reason_norm", F.explode(band_keys).alias("_b")).select(
-        "reason_norm", "_b.band", "_b.bucket"
-    )
-    edges = bands.select(F.col("reason_norm").alias("node"), F.struct("band", "bucket").alias("link"))
-    labels = connected_components(edges, texts.select(F.col("reason_norm").alias("node")))
+    size = F.size("ranked")
+    first = F.slice("ranked", 1, size - F.ceil(size * SIMILAR_PERCENT / 100).cast("int") + 1)
+    buckets = stored(ranked.select("reason_norm", size.alias("size"), F.explode(first["gram"]).alias("gram")), "reason-buckets")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """Component edges of the pairs ``(a, b)`` that are similar."""
+        side = lambda c: sets.select(F.col("reason_norm").alias(c), F.col("grams").alias(f"grams_{c}"))
+        common = F.size(F.array_intersect("grams_a", "grams_b"))
+        similar = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(
+            100 * common >= SIMILAR_PERCENT * (F.size("grams_a") + F.size("grams_b") - common)
+        )
+        return similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
+
+    # The smallest text of each bucket joins most of a large group; all others
+    # are then only compared across the groups found so far.
+    smallest = buckets.groupBy("gram").agg(F.min("reason_norm").alias("a"))
+    near = buckets.join(smallest, "gram").select("a", F.col("reason_norm").alias("b")).filter("a < b")
+    groups = connected_components(links(near), texts.select(F.col("reason_norm").alias("node")))
+    grouped = stored(buckets.join(groups.withColumnRenamed("node", "reason_norm"), "reason_norm"), "reason-groups")
+    side = lambda c: grouped.select("gram", F.col("reason_norm").alias(c), F.col("size").alias(f"size_{c}"), F.col("component").alias(f"component_{c}"))
+    apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+    sizes = 100 * F.least("size_a", "size_b") >= SIMILAR_PERCENT * F.greatest("size_a", "size_b")
+    rest = side("a").join(side("b"), "gram").filter(apart & sizes).select("a", "b")
+    labels = connected_components(links(rest).union(groups.select("node", F.col("component").alias("link"))))
     clustered = texts.join(labels.withColumnRenamed("node", "reason_norm"), "reason_norm")
     totals = clustered.groupBy("component").agg(
         F.count("*").cast("bigint").alias("cluster_size"), F.sum("rows").cast("bigint").alias("cluster_rows")

@@ -1,6 +1,7 @@
 """Jobs without reference SQL, checked against brute-force versions,
 stated error bounds or held-out accuracy."""
 
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -207,3 +208,26 @@ def test_forecast_backtest_on_built_history(spark):
     (r,) = forecast_backtest(rows).collect()
     # Actual March NPS is 0; both forecasts say 100.
     assert (r.stores, r.forecast_mae, r.naive_mae) == (1, 100.0, 100.0)
+
+
+def test_reason_clusters_equal_a_comparison_of_all_pairs(spark):
+    from storepulse.analytics.similarity import reason_text_clusters
+
+    # Made-up reason texts: variants of a few sentences with replaced letters.
+    rng = random.Random(3)
+    bases = ["".join(rng.choice("ABCDEFGHIJ ") for _ in range(30)).strip() for _ in range(12)]
+    texts = sorted({"".join(rng.choice("KLMNOP") if rng.random() < 0.08 else c for c in base) for base in bases for _ in range(12)} | {"OK", "A"})
+    root = {t: t for t in texts}
+
+    def find(t):
+        while root[t] != t:
+            t = root[t]
+        return t
+
+    for a in texts:
+        for b in texts:
+            if a < b and jaccard_trigrams(a, b) >= 0.6:
+                x, y = sorted((find(a), find(b)))
+                root[y] = x
+    unmapped = spark.createDataFrame([(t, 1) for t in texts], "reason_norm string, rows bigint")
+    assert {r.reason_norm: r.cluster_id for r in reason_text_clusters(unmapped).collect()} == {t: find(t) for t in texts}
