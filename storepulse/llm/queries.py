@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, pii, substring_dedup, warc
+from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, pii, substring_dedup, toxicity, warc
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = documents(spark, data_dir)
     return pii.find(docs, pii.learn(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that saw the labels of
+    three quarters of them."""
+    quarter = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = documents(spark, data_dir).select("doc_id", "text").withColumn("held_out", quarter == 2)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    known = docs.filter("NOT held_out").join(labels.hint("merge"), "doc_id", "left")
+    rated = toxicity.score(docs, toxicity.learn(known), ("doc_id", "held_out"))
+    return rated.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
