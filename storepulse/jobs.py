@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import DEFAULT, NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
-from storepulse.plans import approx, audits, changes, customers, frequency, reasons, reports, responses
+from storepulse.plans import approx, audits, changes, customers, frequency, journeys, reasons, reports, responses
 from storepulse.sources.tables import read_sources, read_table
 
 
@@ -500,3 +500,98 @@ def nps_restatement(spark: SparkSession, data_dir: str, config: NpsConfig = DEFA
 def nps_change_drivers(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
     """What each store added to the change of NPS since the quarter before."""
     return changes.nps_change_drivers(_consolidated(spark, data_dir, config), EARLIER_QUARTER, COVERAGE_PERIOD)
+
+
+# The published dashboard, and answers seen together with purchases.
+
+SPEND_ANSWERS = (date(2025, 1, 1), date(2026, 7, 2))
+NEXT_QUARTER, LAST_QUARTER = date(2026, 7, 1), date(2026, 4, 1)
+
+
+def nps_dashboard_publish(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT, database: str = "storepulse") -> DataFrame:
+    """Rebuild and publish the consolidated table and every dashboard panel
+    as named tables of ``database``; returns the panels in one list."""
+    from storepulse.plans import dashboard
+    from storepulse.sources import catalog
+
+    catalog.register_folder(spark, data_dir, f"{database}_sources")
+    return dashboard.as_list(dashboard.publish(spark, f"{database}_sources", database, REPORT_PERIOD, config))
+
+
+def spend_around_answer(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Purchases in the 90 days before and after an answer, per class."""
+    sources = read_sources(spark, data_dir)
+    return journeys.spend_around_answer(consolidated_plan.consolidate(sources, config), sources.transactions, *SPEND_ANSWERS)
+
+
+def customer_360(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Purchases and answers of each real customer across accounts."""
+    sources = read_sources(spark, data_dir)
+    return journeys.customer_360(sources.responses, sources.transactions, sources.profiles, config)
+
+
+def profile_at_answer(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Each answer with the customer's profile as of its reporting date."""
+    return journeys.profile_at_answer(read_table(spark, data_dir, "nps_responses"), read_table(spark, data_dir, "customer_profile"), config)
+
+
+def store_response_rates(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Orders, sales and share of answered orders per store and month."""
+    tables = [read_table(spark, data_dir, t) for t in ("nps_responses", "sales_transactions", "order_stores")]
+    return journeys.store_response_rates(*tables, config)
+
+
+def recover_answer_stores(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Answers with the store that sold their order where theirs is unknown."""
+    tables = [read_table(spark, data_dir, t) for t in ("nps_responses", "order_stores", "dim_store")]
+    return journeys.recover_answer_stores(*tables, config)
+
+
+def anonymized_release(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT, secret: str | None = None) -> DataFrame:
+    """Store a release of the consolidated answers that identifies nobody.
+    Without a ``secret`` a new one is drawn and forgotten."""
+    import secrets
+
+    from storepulse.plans import refresh, release
+    from storepulse.sources import store
+
+    rows = release.anonymized_release(nps_consolidated(spark, data_dir, config), secret or secrets.token_hex(32), config)
+    root = refresh.default_root(spark)
+    store.replace_table(spark, rows, root, "anonymized_release")
+    return store.read_table(spark, root, "anonymized_release")
+
+
+def respondents_any_period(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Estimated distinct respondents per region and any run of months."""
+    from storepulse.plans import refresh, respondents
+    from storepulse.sources import store
+
+    root = refresh.default_root(spark)
+    store.replace_table(spark, respondents.daily_summaries(_consolidated(spark, data_dir, config)), root, "respondent_summaries")
+    return respondents.respondents_any_period(store.read_table(spark, root, "respondent_summaries"), config.calendar_start, config.calendar_end.replace(day=1))
+
+
+def reconcile_by_digest(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Answers that differ between the table as of ``PUBLISHED`` and now."""
+    from storepulse.operators.digests import changed_keys
+    from storepulse.session import stored
+
+    sources = read_sources(spark, data_dir)
+    earlier, before = consolidated_plan.as_of(sources, PUBLISHED, config)
+    builds = [stored(consolidated_plan.consolidate(*build), "build") for build in ((earlier, before), (sources, config))]
+    return changed_keys(*builds, key="response_id", groups=["store_id", "month"], ignore=("refreshed_at",))
+
+
+def nps_change_significance(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Month-over-month changes of NPS with their 95% interval."""
+    from storepulse.analytics import significance
+
+    return significance.nps_change_significance(_consolidated(spark, data_dir, config))
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """How likely each customer is to buy in the third quarter of 2026."""
+    from storepulse.analytics import repurchase
+
+    tables = [read_table(spark, data_dir, t) for t in ("nps_responses", "sales_transactions")]
+    return repurchase.repurchase_propensity(*tables, NEXT_QUARTER, LAST_QUARTER, config)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,9 +29,10 @@ def small_side(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None
 
 
 def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: list[str]
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: list[str], also: Column | None = None
 ) -> DataFrame:
-    """Left join on ``left_key == right_key`` without a NULL-key hot spot.
+    """Left join on ``left_key == right_key``, and on the condition ``also``
+    if there is one, without a NULL-key hot spot.
 
     A NULL key never matches, yet a shuffle join sends every NULL-key row to
     the same reducer.  Those rows get a join key that cannot match (it
@@ -43,4 +44,6 @@ def left_join_spreading_nulls(
     )
     keyed = left.withColumn("_join_key", salted)
     cond = (F.col("_join_key") == right[right_key]) & F.col(left_key).isNotNull()
+    if also is not None:
+        cond = cond & also
     return keyed.join(right, cond, "left").drop("_join_key")

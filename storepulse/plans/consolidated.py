@@ -14,6 +14,7 @@ join, so a repeated key only fans out rows that really differ.
 from __future__ import annotations
 
 import dataclasses
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,21 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
     return enrich(clean, build_lookups(sources, config, answers=clean), config)
 
 
+def as_of(sources: Sources, day: datetime, config: NpsConfig = DEFAULT) -> tuple[Sources, NpsConfig]:
+    """What the sources held at the start of ``day``, and the settings of a
+    build at the usual time of that day.  The mapping sheet and the stores
+    are taken as they are."""
+    start = F.lit(day).cast("timestamp_ntz")
+    written = F.coalesce("customer_last_modification", "customer_registration_date")
+    earlier = dataclasses.replace(
+        sources,
+        responses=sources.responses.filter(F.col("received_at") < start),
+        transactions=sources.transactions.filter(F.col("order_date") < start),
+        profiles=sources.profiles.filter(written.isNull() | (written < start)),
+    )
+    return earlier, dataclasses.replace(config, now=config.now_utc.replace(year=day.year, month=day.month, day=day.day))
+
+
 def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map, enrich and score cleaned answers.
 

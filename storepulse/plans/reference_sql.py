@@ -31,6 +31,10 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "nps_daily_stream": ("clean_store_responses",),
     "customer_spend_stream": ("customer_trailing_spend",),
     "reason_group_variance": ("nps_by_reason_group_month",),
+    "spend_around_answer": ("nps_consolidated",),
+    "profile_at_answer": ("clean_store_responses",),
+    "store_response_rates": ("clean_store_responses",),
+    "recover_answer_stores": ("clean_store_responses",),
 }
 
 # Reports that read only the consolidated table.

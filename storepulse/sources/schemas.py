@@ -65,10 +65,16 @@ REASON_MAPPING = T.StructType([
     T.StructField("reason_group", T.StringType()),
 ])
 
+ORDER_STORES = T.StructType([
+    T.StructField("order_number", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+])
+
 SCHEMAS = {
     "nps_responses": NPS_RESPONSES,
     "sales_transactions": SALES_TRANSACTIONS,
     "customer_profile": CUSTOMER_PROFILE,
     "dim_store": DIM_STORE,
     "reason_mapping": REASON_MAPPING,
+    "order_stores": ORDER_STORES,
 }

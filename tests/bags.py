@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("nps_responses", "sales_transactions", "customer_profile", "dim_store", "reason_mapping")
+TABLES = ("nps_responses", "sales_transactions", "customer_profile", "dim_store", "reason_mapping", "order_stores")
 
 
 def normalize(value):
