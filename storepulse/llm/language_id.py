@@ -11,6 +11,7 @@ language ever reach.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.words import scramble
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Numerals such as ½, ² or Ⅷ belong to words for the regular expression, but
+# are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNDETERMINED = "und"
 
 

@@ -1,9 +1,9 @@
 """Bit maps of hashed values, to pick rows where they lie instead of
 shuffling a large table to join it with a short list.
 
-A map has a fixed number of bits, so it can be broadcast whatever the length
-of the list.  With more values, more other rows share their bits; they pass
-too and have to be harmless to what follows.
+A map has some 64 bits per value up to a fixed size, so it can be broadcast
+whatever the length of the list.  Other rows can share the bit of a value;
+they pass too and have to be harmless to what follows.
 """
 
 from __future__ import annotations
@@ -12,25 +12,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 28
-
-
-def bit_of(value: Column) -> Column:
-    """The bit that stands for a hashed 64-bit value."""
-    return value.bitwiseAND(F.lit(BITS - 1))
+MOST_BITS = 1 << 28
+LEAST_BITS = 1 << 12
 
 
 def marks(df: DataFrame, value: Column) -> np.ndarray:
-    """The map with the bit of every row's ``value`` set."""
-    bits = df.select(bit_of(value).alias("bit"))
+    """The map with the bit of every row's hashed 64-bit ``value`` set."""
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (64 * df.count()).bit_length()))
+    bits = df.select(value.bitwiseAND(F.lit(size - 1)).alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits"))
     found = words.toArrow()
-    out = np.zeros(BITS // 64, np.int64)
+    out = np.zeros(size // 64, np.int64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
 def marked(known: np.ndarray, value: np.ndarray) -> np.ndarray:
     """Whether the bit of each value is set."""
-    bit = value & (BITS - 1)
+    bit = value & (64 * len(known) - 1)
     return (known[bit >> 6] >> (bit & 63)) & 1 == 1

@@ -137,8 +137,9 @@ def mix(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
 
 
 def in_training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
-    """``docs`` as they are trained on: one row per copy taken, with the same
-    columns, range-sorted by position.  The copy that reaches its source's
+    """``docs`` as they are trained on: one row per copy taken, range-sorted
+    by ``training_position``, a column that is added (or replaced) so that the
+    order can be restored from files.  The copy that reaches its source's
     target is cut after its last word taken (``n_chars`` follows, if there
     is such a column)."""
     chosen = mix(docs, plan).filter("taken > 0").select(F.col("doc_id").alias("_id"), "size", F.explode("copies").alias("_c"))
@@ -147,4 +148,5 @@ def in_training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataF
     ordered = docs.join(chosen, docs["doc_id"] == chosen["_id"]).orderBy("_position", "_id", "_copy")
     text = F.when(F.col("_cut"), F.array_join(F.slice(F.split("text", WORD_END), F.lit(1), F.col("_words").cast("int")), "")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.when(F.col("_cut"), F.char_length(text)).otherwise(F.col("n_chars")).alias("n_chars") if "n_chars" in docs.columns else None}
-    return ordered.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if changed.get(c) is not None else docs[c] for c in docs.columns])
+    kept = [c for c in docs.columns if c != "training_position"]
+    return ordered.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if changed.get(c) is not None else docs[c] for c in kept], F.col("_position").alias("training_position"))

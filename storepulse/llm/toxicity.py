@@ -13,8 +13,8 @@ documents, labelled or not, and a linear classifier learns to weigh them.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,12 +30,13 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 STEM_LETTERS = (4, 5, 6, 7, 8, 10)
 # Voters with a higher correlation than this depend on each other.
 DEPENDENT = 0.25
+# Each begins with a rare character, which keeps the search fast.
 PATTERNS = {
-    "shouted words": re.compile(r"\b[A-Z]{4,}\b(\W+[A-Z]{4,}\b){2}"),
+    "shouted words": re.compile(r"[A-Z]{4,}\W+[A-Z]{4,}"),
     "repeated marks": re.compile(r"[!?]{3,}"),
-    "masked letters": re.compile(r"\b[a-z]+[*#@$]+[a-z]+\b"),
-    "drawn-out letters": re.compile(r"([a-z])\1{3,}"),
+    "masked letters": re.compile(r"[*#$]+[a-z]"),
 }
+KNOWN_WORDS = 1_000_000  # that a task remembers
 
 
 @dataclass(frozen=True)
@@ -64,52 +65,74 @@ class Voters:
         """Number of voters besides the two labels."""
         return len(self.stems) + len(PATTERNS) + 1
 
-    def votes(self, found: set[str], text: str, toxic: float | None = None) -> list[int]:
-        """Numbers of the voters that don't abstain."""
-        words = [i for i, stem in enumerate(self.stems) if stem in found]
-        patterns = [i for i, p in enumerate(PATTERNS.values(), len(self.stems)) if p.search(text)]
-        label = [] if pd.isna(toxic) else [self.size + (0 if toxic else 1)]
-        return words + patterns + ([] if words else [self.size - 1]) + label
-
     def probability(self, votes: list[int]) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.base + self.weights[votes].sum(), -30, 30))))
 
 
-def stems(text: str) -> set[str]:
-    """Beginnings of all words of a text."""
-    words = set(WORD.findall(text.lower()))
-    return {w[:n] for w in words for n in STEM_LETTERS}
+class Reader:
+    """Collects the votes on one text after another.  Whether a word has a
+    known stem is looked up once per task, not once per text."""
+
+    def __init__(self, voters: Voters):
+        self.voters, self.numbers = voters, {stem: i for i, stem in enumerate(voters.stems)}
+        self.seen: set[str] = set()
+        self.telling: dict[str, set[int]] = {}
+
+    def votes(self, words: set[str], text: str, toxic: float | None = None) -> list[int]:
+        """Numbers of the voters that don't abstain."""
+        if len(self.seen) > KNOWN_WORDS:
+            self.seen, self.telling = set(), {}
+        for word in words - self.seen:
+            if stems := {self.numbers[word[:n]] for n in STEM_LETTERS if word[:n] in self.numbers}:
+                self.telling[word] = stems
+        self.seen |= words
+        found = sorted(set().union(*(self.telling[w] for w in self.telling.keys() & words)))
+        size = self.voters.size
+        patterns = [i for i, p in enumerate(PATTERNS.values(), len(self.numbers)) if p.search(text)]
+        label = [] if pd.isna(toxic) else [size + (0 if toxic else 1)]
+        return found + patterns + ([] if found else [size - 1]) + label
 
 
-def _text(value: object) -> str:
-    return value if isinstance(value, str) else ""
+def words_of(text: str) -> set[str]:
+    return set(WORD.findall(text.lower()))
 
 
-def _significant(docs: DataFrame, probability: Callable[[set[str], str, float], float], how: Settings) -> tuple[str, ...]:
+def _texts(batch: pd.DataFrame) -> Iterator[tuple[str, float]]:
+    """Text and label of each row; a missing text is empty."""
+    return zip((t if isinstance(t, str) else "" for t in batch["text"]), batch["toxic"])
+
+
+def _significant(docs: DataFrame, voters: Voters | None, how: Settings) -> tuple[str, ...]:
     """Stems that toxic documents use more often than chance allows, given
-    how many stems there are; of stems that begin alike, the most telling."""
+    how many stems there are; of stems that begin alike, the most telling.
+    A document is as toxic as ``voters`` find it, or its label says."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(voters) if voters else None
         for batch in batches:
-            uses: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0])
-            for text, toxic in zip(map(_text, batch["text"]), batch["toxic"]):
-                found = stems(text)
-                p = probability(found, text, toxic)
-                for stem in [*found, ""]:
-                    tally = uses[stem]
-                    tally[0] += p
-                    tally[1] += 1
-            yield pd.DataFrame([(s, *n) for s, n in uses.items()], columns=["stem", "toxic", "docs"])
-
-    counts = stored(docs.select("text", "toxic").mapInPandas(count, "stem string, toxic double, docs double").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")), "stem-counts")
-    total = counts.filter("stem = ''").first()
-    if total is None or not 0 < total.toxic < total.docs:
+            uses: Counter[str] = Counter()
+            toxic_uses: dict[str, float] = defaultdict(float)
+            for text, toxic in _texts(batch):
+                words = words_of(text)
+                uses.update(words)
+                p = voters.probability(reader.votes(words, text, toxic)) if reader else toxic
+                if p > 0.01:
+                    for word in words:
+                        toxic_uses[word] += p
+            yield pd.DataFrame({"word": list(uses), "toxic": [toxic_uses.get(w, 0.0) for w in uses], "docs": list(uses.values())})
+
+    sums = [F.sum(c).cast("double").alias(c) for c in ("toxic", "docs")]
+    words = docs.select("text", "toxic").mapInPandas(count, "word string, toxic double, docs double").groupBy("word").agg(*sums)
+    beginnings = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in STEM_LETTERS]))
+    counts = stored(words.select(F.explode(beginnings).alias("stem"), "toxic", "docs").groupBy("stem").agg(*sums), "stem-counts")
+    total = counts.agg(*sums).first()
+    if not total.docs or not 0 < total.toxic < total.docs:
         return ()
     share = total.toxic / total.docs
     clean = F.col("docs") - F.col("toxic")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / (F.col("docs") * expected))).otherwise(0.0)
     surprise = 2 * (part(F.col("toxic"), share) + part(clean, 1 - share))
-    telling = counts.filter((F.col("stem") != "") & (F.col("toxic") > 2 * share * F.col("docs")) & (surprise > 2 * float(np.log(counts.count()))))
+    telling = counts.filter((F.col("toxic") > 2 * share * F.col("docs")) & (surprise > 2 * float(np.log(counts.count()))))
     chosen: list[str] = []
     # A few strings per insult come to the driver, the strongest first.
     for (stem,) in telling.orderBy(surprise.desc(), "stem").limit(how.most_stems * 20).select("stem").collect():
@@ -132,8 +155,9 @@ def _label_model(docs: DataFrame, words: tuple[str, ...], how: Settings) -> Vote
     size = voters.size
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(voters)
         for batch in batches:
-            yield pd.DataFrame({"votes": [voters.votes(stems(t), t, y) for t, y in zip(map(_text, batch["text"]), batch["toxic"])]})
+            yield pd.DataFrame({"votes": [reader.votes(words_of(t), t, y) for t, y in _texts(batch)]})
 
     seen = stored(docs.select("text", "toxic").mapInPandas(vote, "votes array<int>").groupBy("votes").agg(F.count("*").alias("docs")), "votes")
     for _ in range(how.rounds):
@@ -175,22 +199,19 @@ def learn(docs: DataFrame, how: Settings = Settings()) -> Voters:
     All documents count.  Without labels of both kinds no stem is known, and
     only the patterns vote.  Repeated documents count as often as they occur.
     """
-    labelled = _significant(docs.filter("toxic IS NOT NULL"), lambda found, text, toxic: float(toxic), how)
+    labelled = _significant(docs.filter("toxic IS NOT NULL"), None, how)
     voters = _label_model(docs, labelled, how)
-
-    def probability(found: set[str], text: str, toxic: float) -> float:
-        return voters.probability(voters.votes(found, text, toxic))
-
-    words = _significant(docs, probability, how)
+    words = _significant(docs, voters, how)
     features = Voters(words, -5.0, np.zeros(len(words) + len(PATTERNS) + 3))
     width = features.size
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader, rater = Reader(features), Reader(voters)
         for batch in batches:
             rows = []
-            for text, toxic in zip(map(_text, batch["text"]), batch["toxic"]):
-                found = stems(text)
-                rows.append((features.votes(found, text), probability(found, text, toxic)))
+            for text, toxic in _texts(batch):
+                words = words_of(text)
+                rows.append((reader.votes(words, text), voters.probability(rater.votes(words, text, toxic))))
             yield pd.DataFrame(rows, columns=["found", "toxic"])
 
     # Documents with the same features are one example of each kind.
@@ -210,7 +231,10 @@ def score(docs: DataFrame, model: Voters, keep: tuple[str, ...] = ("doc_id",)) -
     score of a text without any voter's findings."""
 
     @F.pandas_udf("double")
-    def rate(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.probability(model.votes(stems(t), t)) for t in map(_text, texts)], dtype="float64")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        reader = Reader(model)
+        for texts in batches:
+            known = (t if isinstance(t, str) else "" for t in texts)
+            yield pd.Series([model.probability(reader.votes(words_of(t), t)) for t in known], dtype="float64")
 
     return docs.select(*keep, rate("text").alias("score"))

@@ -42,7 +42,8 @@ def test_rising_weight_places_words_later(documents):
 def test_training_order_keeps_columns_and_cuts_the_last_copy(documents):
     docs = documents([(1, "one two three four", "a"), (2, "five six", "b"), (2, "five six", "b")])
     got = in_training_order(docs, Curriculum(weights=(1, 1)))
-    assert got.columns == docs.columns
+    assert got.columns == [*docs.columns, "training_position"]
+    assert in_training_order(got).columns == got.columns
     words = defaultdict(int)
     for r in got.collect():
         words[r.source] += len(r.text.split())

@@ -28,7 +28,10 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark):
     assert gone == [{202, 203}, {0}, {201}, {204}]
 
     mixed = corpus_pipeline.run(spark, folder)
-    assert mixed.columns == columns and {r.doc_id for r in mixed.collect()} <= set(range(1, 120)) | {200}
+    assert mixed.columns == [*columns, "training_position"]
+    planned = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, folder).collect()]
+    assert [r.doc_id for r in mixed.orderBy("training_position", "doc_id").collect()] == planned
+    assert {r.doc_id for r in mixed.collect()} <= set(range(1, 120)) | {200}
 
 
 def test_every_stage_takes_an_empty_table_after_the_first(spark):
@@ -37,3 +40,8 @@ def test_every_stage_takes_an_empty_table_after_the_first(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).collect() == [], name
+
+
+def test_a_corpus_without_languages_passes_the_first_stage(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.drop_unknown_languages(spark, docs, "unused").count() == 2
