@@ -20,8 +20,12 @@ def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents stay if they read like one of the labelled languages."""
-    return language_id.identify(docs, language_id.learn(docs)).filter("NOT rejected").select(docs.columns)
+    """Documents stay if they read like one of the labelled languages; if no
+    document has a label, there is nothing to judge by, and all stay."""
+    models = language_id.learn(docs)
+    if not models.languages:
+        return docs
+    return language_id.identify(docs, models).filter("NOT rejected").select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +45,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mixture in training order, one row per copy used."""
+    """The training mixture, one row per copy used; ``training_position``
+    gives the order."""
     return mixing.in_training_order(docs)
 
 

@@ -23,14 +23,14 @@ def test_every_panel_is_a_table_that_a_new_run_replaces(spark, data_root):
     [entry] = listed.filter((F.col("panel") == "nps_monthly_trend") & (F.col("dim_1") == str(month.month)) & (F.col("measure") == "nps")).collect()
     assert entry.value == month.nps and entry.dim_2 is None
 
-    # No answers any more: the panels' tables are replaced by empty ones.
+    # No answers any more: the panels are replaced by empty ones, or by a total of nothing.
     none = spark.createDataFrame([], SCHEMAS["nps_responses"])
     catalog.replace_named(none, "board_sources.nps_responses")
     from storepulse.plans.dashboard import publish
 
     publish(spark, "board_sources", "board", jobs.REPORT_PERIOD)
     assert spark.sql("SELECT count(*) FROM board.nps_consolidated").first()[0] == 0
-    assert all(spark.table(f"board.{p}").count() == (p == "nps_period") for p in PANEL_KEYS)
+    assert all(spark.table(f"board.{p}").count() == (p in ("nps_period", "nps_geography")) for p in PANEL_KEYS)
 
 
 def test_a_table_can_change_its_columns(spark):
