@@ -30,11 +30,11 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 STEM_LETTERS = (4, 5, 6, 7, 8, 10)
 # Voters with a higher correlation than this depend on each other.
 DEPENDENT = 0.25
-# Each begins with a rare character, which keeps the search fast.
+# Signs of anger or of hidden swearing.
 PATTERNS = {
-    "shouted words": re.compile(r"[A-Z]{4,}\W+[A-Z]{4,}"),
-    "repeated marks": re.compile(r"[!?]{3,}"),
-    "masked letters": re.compile(r"[*#$]+[a-z]"),
+    "repeated marks": ("!!!", "???", "?!?", "!?!"),
+    "masked letters": ("**", "##", "$$", "@#", "#@"),
+    "drawn-out letters": ("aaaa", "eeee", "iiii", "oooo", "uuuu"),
 }
 KNOWN_WORDS = 1_000_000  # that a task remembers
 
@@ -76,25 +76,30 @@ class Reader:
     def __init__(self, voters: Voters):
         self.voters, self.numbers = voters, {stem: i for i, stem in enumerate(voters.stems)}
         self.seen: set[str] = set()
-        self.telling: dict[str, set[int]] = {}
+        self.telling: set[str] = set()
+        self.stems: dict[str, set[int]] = {}
 
     def votes(self, words: set[str], text: str, toxic: float | None = None) -> list[int]:
         """Numbers of the voters that don't abstain."""
         if len(self.seen) > KNOWN_WORDS:
-            self.seen, self.telling = set(), {}
-        for word in words - self.seen:
-            if stems := {self.numbers[word[:n]] for n in STEM_LETTERS if word[:n] in self.numbers}:
-                self.telling[word] = stems
-        self.seen |= words
-        found = sorted(set().union(*(self.telling[w] for w in self.telling.keys() & words)))
+            self.seen, self.telling, self.stems = set(), set(), {}
+        if new := words - self.seen:
+            self.seen |= new
+            for word in new:
+                if stems := {self.numbers[w[:n]] for w in WORD.findall(word) for n in STEM_LETTERS if w[:n] in self.numbers}:
+                    self.stems[word] = stems
+                    self.telling.add(word)
+        found = sorted(set().union(*(self.stems[w] for w in words & self.telling)))
         size = self.voters.size
-        patterns = [i for i, p in enumerate(PATTERNS.values(), len(self.numbers)) if p.search(text)]
+        patterns = [i for i, marks in enumerate(PATTERNS.values(), len(self.numbers)) if any(m in text for m in marks)]
         label = [] if pd.isna(toxic) else [size + (0 if toxic else 1)]
         return found + patterns + ([] if found else [size - 1]) + label
 
 
 def words_of(text: str) -> set[str]:
-    return set(WORD.findall(text.lower()))
+    """Distinct words, with the signs around them; whoever looks into a word
+    finds its letters, but only once per word."""
+    return set(text.lower().split())
 
 
 def _texts(batch: pd.DataFrame) -> Iterator[tuple[str, float]]:
@@ -123,8 +128,9 @@ def _significant(docs: DataFrame, voters: Voters | None, how: Settings) -> tuple
 
     sums = [F.sum(c).cast("double").alias(c) for c in ("toxic", "docs")]
     words = docs.select("text", "toxic").mapInPandas(count, "word string, toxic double, docs double").groupBy("word").agg(*sums)
+    letters = F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(r"(\p{L}{3,})")))).alias("word")
     beginnings = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in STEM_LETTERS]))
-    counts = stored(words.select(F.explode(beginnings).alias("stem"), "toxic", "docs").groupBy("stem").agg(*sums), "stem-counts")
+    counts = stored(words.select(letters, "toxic", "docs").select(F.explode(beginnings).alias("stem"), "toxic", "docs").groupBy("stem").agg(*sums), "stem-counts")
     total = counts.agg(*sums).first()
     if not total.docs or not 0 < total.toxic < total.docs:
         return ()
