@@ -25,13 +25,15 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+
 
 # Elements whose content is never shown as text.
 RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title"}
-# Elements that are not part of an article, and names that say the same of any element.
+# Elements that are not part of an article, and class names, ids or roles that
+# say the same of an element that holds others.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "head", *RAW}
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
 }
 MAIN = {"article", "main"}
+CONTAINERS = {"article", "details", "div", "dl", "fieldset", "header", "ol", "section", "table", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that begin and end a block of text.
 BLOCKS = {
@@ -43,7 +45,10 @@ INLINE_SPACE = {"br", "td", "th"}
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """Blocks of text in page order, each with its part of the page: ``main``,
-    ``aside`` or ``open`` where the markup doesn't say."""
+    ``aside`` or ``open`` where the markup doesn't say.
+
+    A name never hides the article: if the only article of a page stands in
+    an element with the name of an aside, it still is the main part."""
     page, out, text, stack, at = page or "", [], [], [("", "open")], 0
 
     def close() -> None:
@@ -74,18 +79,22 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             if name in BLOCKS and stack[-1][0] == "p":
                 stack.pop()  # a paragraph ends where the next block begins
             part = stack[-1][1]
-            names = {w for m in NAMED.findall(tag[3]) for w in re.split(r"[^a-z]+", m.lower())} if tag[3] else ()
-            if part != "aside":
-                if name in ASIDE or ASIDE_NAMES & set(names) or (name == "header" and part == "open"):
-                    part = "aside"
-                elif name in MAIN or "main" in names:
-                    part = "main"
+            names = {w for m in NAMED.findall(tag[3]) for w in m.strip("\"'").lower().split()} if tag[3] else set()
+            named = name in CONTAINERS and not ASIDE_NAMES.isdisjoint(names)
+            if part == "aside" or name in ASIDE or (name == "header" and part == "open"):
+                part = "aside"
+            elif named:
+                part = "named" if part in ("open", "named") else "aside"
+            elif name in MAIN or "main" in names:
+                part = "held" if part in ("named", "held") else "main"
             stack.append((name, part))
             if name in RAW:
                 end = re.compile(f"</{name}", re.I).search(page, at)
                 at = end.start() if end else len(page)
     close()
-    return out
+    found = any(part == "main" for part, _ in out)
+    final = {"named": "aside", "held": "aside" if found else "main"}
+    return [(final.get(part, part), words) for part, words in out]
 
 
 def _streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

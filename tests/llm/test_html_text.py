@@ -15,6 +15,10 @@ prose = lambda n: " ".join(RNG.choice(["alpha", "beta", "gamma", "delta"]) + str
         ("<nav>menu</nav><div class='ad'>buy</div><main><header>Title</header><p>x<b>y</b>z</p><aside>no</aside></main>", "Title\n\nxyz"),
         ('<script>var t="</p><article>no</article>";</script><article title="a>b">yes<form>name</form></article>', "yes"),
         ("<article>text<div id=comments><article class=comment>reader</article></div> more</article>", "text\n\nmore"),
+        ('<body class="single-post has-sidebar"><article>whole</article><div class="sidebar">no</div></body>', "whole"),
+        ("<article><p class=share-price>up</p><p id=related-work>more</p><p class='notice'>mind</p><div class='big ad'>buy</div></article>", "up\n\nmore\n\nmind"),
+        ("<div class=menu><a>Home</a><article>held</article></div><div class=related><p>other</p></div>", "held"),
+        ("<main>text</main><div class=related><article>teaser</article></div>", "text"),
         ("<article>1 &lt;b&gt; 2 &#233; &nbsp; 3<!-- x > y --> 4</article>", "1 <b> 2 é 3 4"),
         ("<article>broken <a href='x>link</a> \" end</article>", None),
         (None, ""),
