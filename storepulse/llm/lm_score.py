@@ -3,6 +3,10 @@
 Two word bigram models, one of a target corpus and one of the background,
 share a vocabulary.  A document's score is the mean difference of its words'
 losses: above zero, it reads more like the target than like the background.
+
+Every word and every pair of the corpus has counts of its own.  They are kept
+as a table and joined with the documents' words and pairs, so the models grow
+with the corpus and no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -12,133 +16,114 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.words import chunks, word_hashes
+from storepulse.llm.words import chunks, scramble, word_hashes
 from storepulse.session import stored
 
-SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+_EDGE = np.uint64(2)  # stands before the first and after the last word
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class BigramSettings:
-    """Words and bigrams that make up at least ``word_share`` and
-    ``pair_share`` of the background have counts of their own; all other
-    words count as one unknown word.  At most ``1 / share`` entries can
-    reach a share, so the models' size is bounded for any corpus.
-    ``weight`` is what the bigram estimate counts against the single word."""
-
-    word_share: float = 1e-5
-    pair_share: float = 1e-6
-    weight: float = 0.7
-
-
-@dataclass
-class Bigrams:
-    """One corpus: uses of each word of the vocabulary (unknown last, then
-    the start of a text) and of each listed pair."""
+    """A word's loss is ``weight`` times its loss after the word before it
+    plus ``1 - weight`` times its loss by itself.  ``unseen`` is added to each
+    count, so that what a corpus lacks stays possible."""
 
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, before: np.ndarray, word: np.ndarray, place: np.ndarray, codes: np.ndarray, weight: float) -> np.ndarray:
-        """Loss in nats of each word; ``place`` is its pair's, or -1.  What a
-        word's listed pairs don't use of ``weight`` goes to single words."""
-        size = len(self.words)
-        single = (self.words[:-1] + 1) / (self.words[:-1].sum() + size - 1)
-        follow = np.maximum(np.bincount(codes // size, self.pairs, size), 1)
-        seen = np.maximum(self.words, follow)
-        share = np.where(place >= 0, self.pairs[place], 0) / seen[before] if len(codes) else 0.0
-        listed = np.bincount(codes // size, self.pairs, size) / seen
-        return -np.log(weight * share + (1 - weight * listed[before]) * single[word])
+    weight: float = 0.7
+    unseen: float = 0.01
 
 
-def _tally(values: np.ndarray) -> pd.DataFrame:
-    found, uses = np.unique(values, return_counts=True)
-    return pd.DataFrame({"gram": found.astype(np.int64, copy=False), "uses": uses})
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words (even) and pairs of words (odd) of each text, its
+    edge included, and the number of the text that each is from."""
+    words, starts = word_hashes(texts)
+    lengths = np.diff(starts)
+    text = np.repeat(np.arange(len(texts)), lengths + 1)
+    token = np.insert(words & ~np.uint64(1), starts[:-1], _EDGE)
+    # The edge of the next text also closes this one.
+    pair = scramble(scramble(token) * _STEP + np.append(token[1:], _EDGE)) | np.uint64(1)
+    return np.concatenate((token, pair)).view(np.int64), np.concatenate((text, text))
 
 
-def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(document ids, hashes of all their words, first word of each)."""
+def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Uses of each gram, in all texts and in those of the target."""
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        wanted = batch["in_target"].to_numpy(bool)
         for first, group in chunks(batch["text"]):
-            yield ids[first : first + len(group)], *word_hashes(group)
-
+            grams, text = _grams(group)
+            found, at = np.unique(grams, return_inverse=True)
+            target = np.bincount(at, wanted[first + text], len(found))
+            yield pd.DataFrame({"gram": found, "uses": np.bincount(at, minlength=len(found)), "target_uses": target.astype(np.int64)})
 
-def _numbered(words: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number in the vocabulary, and that of the word before."""
-    at = np.searchsorted(vocabulary, words)
-    number = np.where(vocabulary[np.minimum(at, len(vocabulary) - 1)] == words, at, len(vocabulary)) if len(vocabulary) else at
-    before = np.append(len(vocabulary) + 1, number)[:-1] if len(number) else number
-    before[starts[:-1][starts[:-1] < starts[1:]]] = len(vocabulary) + 1
-    return number, before
 
-
-def _counted(df: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted values and uses of what reaches the share ``least``."""
-    counts = df.groupBy("gram").agg(F.sum("uses").alias("uses"))
-    total = df.agg(F.sum("uses")).first()[0] or 0
-    found = counts.filter(F.col("uses") >= least * total).sort("gram").toArrow()
-    return found["gram"].to_numpy(), found["uses"].to_numpy()
-
-
-def score(docs: DataFrame, target: DataFrame, how: BigramSettings = BigramSettings()) -> DataFrame:
-    """How much more ``docs`` read like ``target`` than like themselves as a
-    whole (both with ``doc_id``, ``text``).
-
-    Returns one row per document: ``doc_id``, ``n_words``, the mean loss per
-    word under each model and their difference ``score``.  Counts cover all
-    documents.  A text without words, or NULL, has score 0.  With an empty
-    target nothing is known of it and scores only reflect word frequency.
-    An empty table returns no rows.
+def _by_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document's grams and how often it uses them."""
+    for batch in batches:
+        ids, wanted = batch["doc_id"].to_numpy(), batch["in_target"].to_numpy(bool)
+        for first, group in chunks(batch["text"]):
+            grams, text = _grams(group)
+            order = np.lexsort((grams, text))
+            grams, text = grams[order], text[order]
+            new = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))))
+            own = np.diff(np.append(new, len(grams))).astype(np.int32)
+            yield pd.DataFrame({"doc_id": ids[first + text[new]], "in_target": wanted[first + text[new]], "gram": grams[new], "own": own})
+
+
+def score(docs: DataFrame, how: BigramSettings = BigramSettings()) -> DataFrame:
+    """How much more each document reads like the target corpus, the rows of
+    ``docs`` (``doc_id``, ``text``, ``in_target``) where ``in_target`` holds,
+    than like all of ``docs``.
+
+    Returns one row per ``doc_id``: ``doc_id``, ``n_words``, the mean loss per
+    word under each model and their difference ``score``.  No document is part
+    of the models that score it; a copy of it is.  The background's counts are
+    scaled to the size of the target, so that a large corpus isn't surer of
+    its words than a small one.  A NULL ``in_target`` counts as false.  A text
+    without words, or NULL, has score 0, and so has every text if the target
+    is empty.  Rows with the same ``doc_id`` are scored together, each by
+    models that hold the others.  An empty table returns no rows.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    tally = "gram long, uses long"
-
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found, _ in _batches(batches):
-            yield _tally(found.view(np.int64))
-
-    counts = stored(texts.mapInPandas(words, tally).groupBy("gram").agg(F.sum("uses").alias("uses")), "word-counts")
-    vocabulary = np.sort(_counted(counts, how.word_share)[0].view(np.uint64))
-    size = len(vocabulary) + 2
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found, starts in _batches(batches):
-            number, before = _numbered(found, starts, shared.value)
-            yield _tally(before * size + number)
-
-    models, codes = [], np.zeros(0, np.int64)
-    for corpus in (texts, target.select("doc_id", "text")):
-        seen = stored(corpus.mapInPandas(pairs, tally).groupBy("gram").agg(F.sum("uses").alias("uses")), "pair-counts")
-        if not models:
-            codes = _counted(seen, how.pair_share)[0]
-        own = seen.join(F.broadcast(spark.createDataFrame(pd.DataFrame({"gram": codes}), "gram long")), "gram").toArrow()
-        uses = np.zeros(len(codes))
-        uses[np.searchsorted(codes, own["gram"].to_numpy())] = own["uses"].to_numpy()
-        single = np.zeros(size)
-        for r in seen.groupBy((F.col("gram") % size).alias("word")).agg(F.sum("uses").alias("uses")).toArrow().to_pylist():
-            single[r["word"]] = r["uses"]
-        starts = seen.filter(F.floor(F.col("gram") / size) == size - 1).agg(F.sum("uses")).first()[0]
-        single[-1] = starts or 0
-        models.append(Bigrams(single, uses))
-    known = spark.sparkContext.broadcast((models, codes))
-
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (background, wanted), listed = known.value
-        for ids, found, starts in _batches(batches):
-            number, before = _numbered(found, starts, shared.value)
-            code = before * size + number
-            at = np.minimum(np.searchsorted(listed, code), len(listed) - 1)
-            place = np.where(listed[at] == code, at, -1) if len(listed) else np.full(len(code), -1)
-            n = np.diff(starts)
-            means = [
-                np.diff(np.append(0, np.cumsum(m.losses(before, number, place, listed, how.weight)))[starts]) / np.maximum(n, 1) for m in (wanted, background)
-            ]
-            yield pd.DataFrame({"doc_id": ids, "n_words": n, "target_loss": means[0], "background_loss": means[1], "score": means[1] - means[0]})
-
-    return texts.mapInPandas(rate, SCORES)
+    texts = docs.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    counts = stored(
+        texts.select("text", "in_target")
+        .mapInPandas(_uses, "gram long, uses long, target_uses long")
+        .groupBy("gram")
+        .agg(F.sum("uses").alias("uses"), F.sum("target_uses").alias("target_uses")),
+        "gram-counts",
+    )
+    is_word = F.col("gram").bitwiseAND(F.lit(1)) == 0
+    size = counts.filter(is_word).agg(F.count("*").alias("words"), F.sum("uses").alias("uses"), F.sum("target_uses").alias("target")).first()
+    vocabulary, ratio = how.unseen * max(size["words"], 1), (size["target"] or 0) / (size["uses"] or 1)
+
+    # A gram used once is its own document's; without it nothing is left.
+    grams = texts.mapInPandas(_by_document, "doc_id long, in_target boolean, gram long, own int")
+    known = grams.join(counts.filter("uses > 1").hint("merge"), "gram", "left")
+    others = {
+        "target_loss": F.coalesce(F.col("target_uses") - F.when(F.col("in_target"), F.col("own")).otherwise(0), F.lit(0)),
+        "background_loss": F.coalesce(F.col("uses") - F.col("own"), F.lit(0)) * ratio,
+    }
+
+    def loss(uses: Column) -> Column:
+        """What a gram adds to its document's loss, but for the corpus size."""
+        single, after = F.log(uses + how.unseen), F.log(uses + vocabulary)
+        return F.col("own") * F.when(is_word, how.weight * after - (1 - how.weight) * single).otherwise(-how.weight * single)
+
+    summed = known.groupBy("doc_id").agg(
+        F.sum(F.when(is_word, F.col("own")).otherwise(0)).alias("tokens"),
+        F.sum(F.when(F.col("gram") == int(_EDGE), F.col("own")).otherwise(0)).alias("texts"),
+        F.sum(F.when(is_word & F.col("in_target"), F.col("own")).otherwise(0)).alias("own_target"),
+        *(F.sum(loss(uses)).alias(name) for name, uses in others.items()),
+    )
+    corpus = {
+        "target_loss": F.lit(size["target"] or 0) - F.col("own_target"),
+        "background_loss": (F.lit(size["uses"] or 0) - F.col("tokens")) * ratio,
+    }
+    n_words = F.col("tokens") - F.col("texts")
+    means = [
+        F.when(n_words > 0, F.col(name) / F.col("tokens") + (1 - how.weight) * F.log(total + vocabulary)).otherwise(0.0).alias(name)
+        for name, total in corpus.items()
+    ]
+    return summed.select("doc_id", n_words.alias("n_words"), *means).withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.llm.lm_score import BigramSettings, score
 
@@ -11,48 +12,64 @@ TOPICS = {"sea": ["wave", "salt", "boat", "sail"], "hill": ["rock", "path", "goa
 prose = lambda topic, n: " ".join(RNG.choice(TOPICS[topic] + ["the", "and"]) for _ in range(n))
 
 
-def by_hand(texts, target, how):
-    """The same models, written out with dictionaries."""
-    split = lambda ts: [(t or "").lower().split() for t in ts]
-    words = Counter(w for t in split(texts) for w in t)
-    known = {w for w, n in words.items() if n >= how.word_share * sum(words.values())}
-    mapped = lambda ts: [["<s>"] + [w if w in known else "?" for w in t] for t in split(ts)]
-    pairs = lambda ts: Counter(p for t in mapped(ts) for p in zip(t, t[1:]))
-    all_pairs = pairs(texts)
-    listed = {p for p, n in all_pairs.items() if n >= how.pair_share * sum(all_pairs.values())}
-
-    def loss(ts, doc):
-        own = Counter({p: n for p, n in pairs(ts).items() if p in listed})
-        single = Counter(w for t in mapped(ts) for w in t[1:])
-        starts = sum(len(t) > 1 for t in mapped(ts))
-        out = 0.0
+def scored(documents, rows, target, how=BigramSettings()):
+    """Scores of ``rows``; the target are the documents with the ids ``target``."""
+    return score(documents(rows).withColumn("in_target", F.col("doc_id").isin(*target) if target else F.lit(None).cast("boolean")), how).collect()
+
+
+def by_hand(rows, target, how):
+    """The same scores, written out with dictionaries: for each document, both
+    models are counted anew without it."""
+    texts = {i: ["<>", *(t or "").lower().split(), "<>"] for i, t in rows}
+    words = lambda ids: Counter(w for i in ids for w in texts[i][1:])
+    pairs = lambda ids: Counter(p for i in ids for p in zip(texts[i], texts[i][1:]))
+    size = how.unseen * len(words(texts))
+    ratio = sum(words(target).values()) / sum(words(texts).values())
+
+    def loss(ids, scale, doc):
+        single, double, out = words(ids), pairs(ids), 0.0
         for a, b in zip(doc, doc[1:]):
-            follow = sum(n for (x, _), n in own.items() if x == a)
-            seen = max(starts if a == "<s>" else single[a], follow, 1)
-            one = (single[b] + 1) / (sum(single.values()) + len(known) + 1)
-            out -= math.log(how.weight * own[a, b] / seen + (1 - how.weight * follow / seen) * one)
-        return out / max(1, len(doc) - 1)
+            after = (double[a, b] * scale + how.unseen) / (single[a] * scale + size)
+            alone = (single[b] * scale + how.unseen) / (sum(single.values()) * scale + size)
+            out -= how.weight * math.log(after) + (1 - how.weight) * math.log(alone)
+        return out / (len(doc) - 1) if len(doc) > 2 else 0.0
 
-    return [loss(texts, d) - loss(target, d) for d in mapped(texts)]
+    others = lambda ids, i: [j for j in ids if j != i]
+    return {i: loss(others(texts, i), ratio, d) - loss(others(target, i), 1, d) for i, d in texts.items()}
 
 
-@pytest.mark.parametrize("how", [BigramSettings(), BigramSettings(word_share=0.05, pair_share=0.02)])
+@pytest.mark.parametrize("how", [BigramSettings(), BigramSettings(weight=0.2, unseen=0.5)])
 def test_scores_equal_models_written_out_by_hand(documents, how):
-    rows = [(i, prose("sea" if i % 2 else "hill", RNG.randrange(1, 30))) for i in range(60)] + [(90, None), (91, ""), (92, "Rare words here")]
-    target = [r for r in rows if r[0] % 2 and r[0] < 60]
-    got = {r.doc_id: r.score for r in score(documents(rows), documents(target), how).collect()}
-    want = by_hand([t for _, t in rows], [t for _, t in target], how)
-    assert [got[i] for i, _ in rows] == pytest.approx(want)
-    assert got[90] == got[91] == 0
+    rows = [(i, prose("sea" if i % 2 else "hill", RNG.randrange(1, 30))) for i in range(60)]
+    rows += [(70, rows[5][1]), (90, None), (91, " \n"), (92, "Rare words here, rare words"), (93, "the " * 200_000)]
+    target = [i for i, _ in rows if i % 2 and i < 60]
+    got = {r.doc_id: r for r in scored(documents, rows, target, how)}
+    assert {i: r.score for i, r in got.items()} == pytest.approx(by_hand(rows, target, how))
+    assert got[90].score == got[91].score == got[90].n_words == 0
+    assert (got[92].n_words, got[93].n_words) == (5, 200_000)
 
 
 def test_held_out_documents_of_the_target_topic_score_higher(documents):
     rows = [(i, prose("sea" if i % 2 else "hill", 40)) for i in range(400)]
-    target = [r for r in rows[:200] if r[0] % 2]
-    got = score(documents(rows), documents(target)).collect()
+    got = scored(documents, rows, [i for i, _ in rows[:200] if i % 2])
     assert all((r.score > 0) == bool(r.doc_id % 2) for r in got if r.doc_id >= 200)
 
 
-def test_empty_tables(documents):
-    assert score(documents([]), documents([])).collect() == []
-    assert len(score(documents([(1, "a b"), (1, "a b")]), documents([])).collect()) == 2
+def test_being_in_the_target_does_not_lift_a_document(documents):
+    rows = [(i, prose("sea", 30)) for i in range(100)] + [(200, "nothing here occurs anywhere else")]
+    apart, within = (scored(documents, rows, [*range(50), *more]) for more in ([], [200]))
+    one = lambda got: next(r.score for r in got if r.doc_id == 200)
+    assert one(within) == pytest.approx(one(apart), abs=0.05)
+
+
+def test_rare_words_count_at_any_corpus_size(documents):
+    common = [(i, prose("hill", 200)) for i in range(500)]
+    rows = [*common, (1000, "quay mooring"), (1001, "quay mooring"), (1002, "moor quarry"), (1003, "moor quarry")]
+    got = {r.doc_id: r.score for r in scored(documents, rows, [*range(100), 1000])}
+    assert got[1001] > got[1003] + 1
+
+
+def test_empty_tables_and_repeated_rows(documents):
+    assert scored(documents, [], []) == []
+    row, = scored(documents, [(1, "a b"), (1, "a b")], [])
+    assert (row.doc_id, row.n_words, row.score) == (1, 4, 0)
