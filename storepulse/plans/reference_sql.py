@@ -3,22 +3,26 @@ each job returns, used by the tests to check the Spark plans.
 
 Each ``sql/<name>.sql`` file reads the input tables (as views under their
 own names) and, where it builds on another job, that job's name.  ``query``
-inlines those dependencies as common table expressions, so the result is a
-single statement over the five input tables.
+inlines those dependencies as common table expressions.
+
+The cleaning of the answers has no SQL: its rules are tested on small rows
+built for each of them.  Statements of later steps read its result as one
+more table, ``given`` by whoever runs them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Results read as tables: cleaned answers, alone and with the raw respondent id.
+GIVEN = ("clean_store_responses", "clean_responses_with_ref")
+
 # Jobs whose reference SQL reads other jobs' results.
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "map_response_reasons": ("normalize_reason_text", "clean_store_responses"),
     "nps_consolidated": ("map_response_reasons", "current_profiles", "order_lookup", "customer_trailing_spend"),
     "customer_latest_class": ("nps_consolidated",),
     "orders_per_customer": ("customer_latest_class",),
-    "nps_purchase_frequency": ("orders_per_customer",),
-    "nps_full_refresh": ("nps_consolidated", "nps_purchase_frequency"),
     "nps_month_variance": ("nps_monthly_trend",),
     "nps_by_purchase_frequency": ("orders_per_customer",),
     "spend_by_class": ("customer_latest_class", "customer_trailing_spend"),
@@ -69,9 +73,14 @@ def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
+def given(name: str) -> list[str]:
+    """The results that the statement of ``name`` reads beside the input tables."""
+    return [d for d in _ordered_dependencies(name, []) if d in GIVEN]
+
+
 def query(name: str) -> str:
-    """One self-contained statement for ``name`` over the input tables."""
-    deps = _ordered_dependencies(name, [])
+    """One statement for ``name`` over the input tables and what is ``given``."""
+    deps = [d for d in _ordered_dependencies(name, []) if d not in GIVEN]
     body = statement(name)
     if not deps:
         return body

@@ -37,8 +37,12 @@ def bag(rows) -> Counter:
     return Counter(tuple(normalize(v) for v in row) for row in rows)
 
 
-def duckdb_rows(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: Path, sql: str, more: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of ``sql`` over the tables of ``data_dir`` and ``more``
+    Arrow tables by name."""
     con = duckdb.connect()
+    for name, table in (more or {}).items():
+        con.register(name, table)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
