@@ -502,6 +502,22 @@ def nps_change_drivers(spark: SparkSession, data_dir: str, config: NpsConfig = D
     return changes.nps_change_drivers(_consolidated(spark, data_dir, config), EARLIER_QUARTER, COVERAGE_PERIOD)
 
 
+FIRST_MONDAY, LAST_MONDAY = date(2025, 1, 6), date(2026, 10, 12)
+
+
+def nps_settling(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """How each month's NPS stood on every Monday, to tell when it is final."""
+    return changes.nps_settling(read_table(spark, data_dir, "nps_responses"), FIRST_MONDAY, LAST_MONDAY, config)
+
+
+def detractor_drivers(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """How much each trait of store, customer and order changes the odds of a
+    detractor."""
+    from storepulse.analytics import drivers
+
+    return drivers.detractor_drivers(_consolidated(spark, data_dir, config), read_table(spark, data_dir, "sales_transactions"))
+
+
 # The published dashboard, and answers seen together with purchases.
 
 SPEND_ANSWERS = (date(2025, 1, 1), date(2026, 7, 2))
