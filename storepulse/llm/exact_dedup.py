@@ -43,6 +43,12 @@ class DigestIndex:
         rows.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self.name)
 
 
+def buckets_for(docs: DataFrame, growth: int = 4) -> int:
+    """Buckets for an index that will hold ``growth`` times the rows of
+    ``docs``, some five million digests (360 MB) in each."""
+    return max(64, docs.count() * growth // 5_000_000)
+
+
 def new_index(spark: SparkSession, buckets: int = 64) -> DigestIndex:
     """An empty index in the shared folder."""
     path = new_path(spark, "digest-index")

@@ -125,8 +125,8 @@ def examples(texts: list[tuple[str, str]], how: TaggerSettings) -> tuple[np.ndar
 def learn(docs: DataFrame, how: TaggerSettings = TaggerSettings()) -> Parameters | None:
     """Train the tagger on spans that the patterns label in ``docs``.
 
-    The driver gets at most ``how.examples`` short pieces of text, chosen by
-    a hash; None if the documents hold no personal data to learn from."""
+    The driver gets at most ``how.examples`` different short pieces of text,
+    chosen by a hash; None if the documents hold no personal data to learn from."""
     room = how.width
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +142,8 @@ def learn(docs: DataFrame, how: TaggerSettings = TaggerSettings()) -> Parameters
                         rows.append((flat[max(0, at - room) : at + room], ""))
             yield pd.DataFrame(rows, columns=["piece", "kind"], dtype=object)
 
-    found = docs.select("text").mapInPandas(pieces, "piece string, kind string").orderBy(F.xxhash64("piece", "kind"), "piece").limit(how.examples).collect()
+    different = docs.select("text").mapInPandas(pieces, "piece string, kind string").distinct()
+    found = different.orderBy(F.xxhash64("piece", "kind"), "piece", "kind").limit(how.examples).collect()
     if not any(r.kind for r in found):
         return None
     return fit(*examples([(r.piece, r.kind) for r in found], how), len(KINDS) + 1)

@@ -19,7 +19,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the same text, checked against a new digest index."""
-    return exact_dedup.deduplicate(documents(spark, data_dir), exact_dedup.new_index(spark))
+    docs = documents(spark, data_dir)
+    return exact_dedup.deduplicate(docs, exact_dedup.new_index(spark, exact_dedup.buckets_for(docs)))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

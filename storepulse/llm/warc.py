@@ -15,6 +15,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -56,6 +57,14 @@ def read_seek_table(file) -> list[tuple[int, int, int]]:
     return frames
 
 
+def address_fields(url: str) -> list[str]:
+    """The page's address as a valid URI: what is escaped already stays, only
+    characters that a URI can't hold are escaped.  If that changes it, a
+    second field keeps the address as it was given."""
+    uri = quote(re.sub(r"%(?![0-9A-Fa-f]{2})", "%25", url), safe="%:/?#[]@!$&'()*+,;=~")
+    return [f"WARC-Target-URI: {uri}"] + ([f"X-Page-URL: {quote(url, safe='')}"] if uri != url else [])
+
+
 def warc_record(row, date: str) -> bytes:
     """One record.  A revisit has no payload; it names the record that holds
     the same payload, and keeps the payload's digest and length."""
@@ -69,7 +78,7 @@ def warc_record(row, date: str) -> bytes:
         f"X-Payload-Length: {row.payload_bytes}",
     ]
     if row.url is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"[%\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", row.url))
+        head += address_fields(row.url)
     if row.record_type == "revisit":
         head += [f"WARC-Refers-To: <urn:page:{int(row.refers_to)}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
         block = b""
@@ -84,7 +93,7 @@ def parse_record(data: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
     number = lambda name: int(fields[name].rsplit(":", 1)[1].rstrip(">"))
-    url = re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None
+    url = unquote(fields["X-Page-URL"]) if "X-Page-URL" in fields else fields.get("WARC-Target-URI")
     if fields["WARC-Type"] == "revisit":
         return number("WARC-Record-ID"), "revisit", number("WARC-Refers-To"), int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"][7:], url, None
     payload = block.partition(b"\r\n\r\n")[2]

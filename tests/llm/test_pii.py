@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from storepulse.llm import tagger
-from storepulse.llm.pii import KINDS, find, learn, listed, luhn, pattern_spans
+from storepulse.llm.pii import KINDS, TaggerSettings, find, learn, listed, luhn, pattern_spans
 
 # All names, numbers and addresses below are made up for the test.
 PATTERNS = {
@@ -82,3 +82,10 @@ def test_empty_table_and_nothing_to_learn(documents):
     assert learn(documents([(1, "none"), (2, None)])) is None
     assert find(documents([]), None).collect() == []
     assert [r.spans for r in find(documents([(1, "a@b.co"), (1, "a@b.co")]), None).collect()] == ["email:0:6"] * 2
+
+
+def test_copies_of_a_text_do_not_crowd_out_other_examples(documents):
+    # Made up; the copies alone would fill the sample and hold nothing to learn.
+    copies = [(i, "Licence 2.0 applies") for i in range(300)]
+    rest = [(1000 + i, f"mail user{i}@example.org now") for i in range(5)]
+    assert learn(documents(copies + rest), TaggerSettings(examples=6, copies=1)) is not None

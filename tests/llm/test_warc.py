@@ -3,7 +3,7 @@ import hashlib
 import pyarrow.fs as pafs
 import zstandard
 
-from storepulse.llm.warc import read_archives, read_seek_table, write_archives
+from storepulse.llm.warc import address_fields, read_archives, read_seek_table, write_archives
 from storepulse.session import new_path
 
 PAGE = "<p>é\r\n\r\nWARC/1.1</p>" + "x" * 100
@@ -25,6 +25,13 @@ def test_round_trip(spark):
         assert r.payload == (None if revisit else html or "")
 
 
+def test_other_tools_see_the_address_that_was_fetched():
+    uri = lambda url: address_fields(url)[0].partition(": ")[2]
+    assert uri("http://a/c%20d?q=1&r=[2]#x") == "http://a/c%20d?q=1&r=[2]#x"
+    assert uri("http://a/é 100%") == "http://a/%C3%A9%20100%25"
+    assert len(address_fields("http://a/c%20d")) == 1
+
+
 def test_bundles_are_plain_zstandard_with_independent_frames(spark):
     folder = new_path(spark, "warc-test")
     index = write_archives(pages(spark, ROWS).coalesce(1), folder, frame_bytes=300).collect()
