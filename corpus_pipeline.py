@@ -30,7 +30,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text stays: the longest original."""
-    return keep(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)).filter("kept"))
+    return keep(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index(spark, exact_dedup.buckets_for(docs))).filter("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -518,6 +518,15 @@ def detractor_drivers(spark: SparkSession, data_dir: str, config: NpsConfig = DE
     return drivers.detractor_drivers(_consolidated(spark, data_dir, config), read_table(spark, data_dir, "sales_transactions"))
 
 
+def respondent_weights(spark: SparkSession, data_dir: str, config: NpsConfig = DEFAULT) -> DataFrame:
+    """Respondents weighted to stand for all buying customers."""
+    from storepulse.analytics import weights
+
+    sources = read_sources(spark, data_dir)
+    latest = frequency.customer_latest_class(_consolidated(spark, data_dir, config))
+    return weights.respondent_weights(latest, sources.profiles, sources.transactions, config)
+
+
 # The published dashboard, and answers seen together with purchases.
 
 SPEND_ANSWERS = (date(2025, 1, 1), date(2026, 7, 2))
