@@ -33,18 +33,22 @@ def stream_root(spark: SparkSession, job: str, source: str, *settings: object) -
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>*.parquet``) in ``source_dir``
-    with its declared schema; files are taken in arrival order."""
-    schema = SCHEMAS[table]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``table`` from ``source_dir`` with its declared schema: every
+    file ``<table>*.parquet``, and every file in folders of such a name.
+    Files are taken in arrival order."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_table_files(source_dir, table))
+
+
+def _table_files(source_dir: str, table: str) -> str:
+    return f"{source_dir.rstrip('/')}/{table}*.parquet"
 
 
 def check_source(spark: SparkSession, source_dir: str, table: str) -> None:
     """Reject a source whose files disagree with the declared schema."""
-    path = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    path = _table_files(source_dir, table)
     check_schema(spark.read.parquet(path).schema, SCHEMAS[table], path)
 
 

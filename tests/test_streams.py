@@ -2,6 +2,7 @@
 the same tables as the batch jobs over the whole input."""
 
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bags import bag
+from storepulse import jobs
 from storepulse.config import NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
 from storepulse.plans.customers import customer_trailing_spend
 from storepulse.plans.responses import clean_store_responses
+from storepulse.sources.schemas import SALES_TRANSACTIONS
 from storepulse.sources.tables import read_sources, read_table
 from storepulse.streaming import jobs as streams
 
@@ -158,3 +161,19 @@ def test_arrival_monitor_over_several_batches_matches_reference_sql(spark, data_
     cols, rows = duckdb_rows(source, reference_sql.query("late_arrival_monitor"))
     problem = diff(got.collect(), got.columns, cols, rows)
     assert not problem, problem
+
+
+def as_folder(spark, rows: list[dict], schema, path: Path) -> None:
+    """Write a table as a folder of several files."""
+    values = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+    spark.createDataFrame(values, schema).repartition(3).write.parquet(str(path))
+
+
+def test_spend_of_a_table_stored_as_a_folder(spark, landing):
+    """Made-up order lines: two for each of three orders."""
+    from decimal import Decimal
+
+    lines = [dict(order_id=str(i // 2), order_date=datetime(2026, 9, 1), order_line_total_value=Decimal(i), customer_cpf=f"{i // 4:011d}1") for i in range(6)]
+    as_folder(spark, lines, SALES_TRANSACTIONS, landing / "sales_transactions.parquet")
+    got = jobs.customer_spend_stream(spark, str(landing)).collect()
+    assert got and bag(got) == bag(jobs.customer_trailing_spend(spark, str(landing)).collect())
