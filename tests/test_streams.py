@@ -15,7 +15,7 @@ from storepulse.config import NpsConfig
 from storepulse.plans import consolidated as consolidated_plan
 from storepulse.plans.customers import customer_trailing_spend
 from storepulse.plans.responses import clean_store_responses
-from storepulse.sources.schemas import SALES_TRANSACTIONS
+from storepulse.sources.schemas import NPS_RESPONSES, SALES_TRANSACTIONS
 from storepulse.sources.tables import read_sources, read_table
 from storepulse.streaming import jobs as streams
 
@@ -177,3 +177,22 @@ def test_spend_of_a_table_stored_as_a_folder(spark, landing):
     as_folder(spark, lines, SALES_TRANSACTIONS, landing / "sales_transactions.parquet")
     got = jobs.customer_spend_stream(spark, str(landing)).collect()
     assert got and bag(got) == bag(jobs.customer_trailing_spend(spark, str(landing)).collect())
+
+
+@pytest.fixture()
+def answers_folder(spark, landing) -> str:
+    """Made-up answers in a table stored as a folder: orders 0 to 8 are
+    answered twice, a day apart."""
+    answers = [
+        dict(id=i, external_id=i % 9, journey="physical_store", store_ref="7", customer_ref=i % 9, reason="Fila", score=9 - 4 * (i % 2),
+             classification=("promoter", "detractor")[i % 2], order_created_at=datetime(2026, 3, 1),
+             survey_answered_at=datetime(2026, 3, 2 + i // 9), received_at=datetime(2026, 3, 2 + i // 9, 6))
+        for i in range(18)
+    ]
+    as_folder(spark, answers, NPS_RESPONSES, landing / "nps_responses.parquet")
+    return str(landing)
+
+
+def test_arrivals_of_a_table_stored_as_a_folder(spark, answers_folder):
+    got = jobs.late_arrival_monitor(spark, answers_folder).collect()
+    assert sorted((r.day.day, r.rows, r.distinct_rows, r.late_rows, r.max_delay_hours) for r in got) == [(2, 9, 9, 0, 6.0), (3, 9, 9, 0, 6.0)]
