@@ -196,3 +196,8 @@ def answers_folder(spark, landing) -> str:
 def test_arrivals_of_a_table_stored_as_a_folder(spark, answers_folder):
     got = jobs.late_arrival_monitor(spark, answers_folder).collect()
     assert sorted((r.day.day, r.rows, r.distinct_rows, r.late_rows, r.max_delay_hours) for r in got) == [(2, 9, 9, 0, 6.0), (3, 9, 9, 0, 6.0)]
+
+
+def test_latest_answers_of_a_table_stored_as_a_folder(spark, answers_folder):
+    got = jobs.latest_response_stream(spark, answers_folder).collect()
+    assert len(got) == 9 and bag(got) == bag(jobs.clean_store_responses(spark, answers_folder).collect())
