@@ -2,6 +2,7 @@
 the same tables as the batch jobs over the whole input."""
 
 import tempfile
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -201,3 +202,11 @@ def test_arrivals_of_a_table_stored_as_a_folder(spark, answers_folder):
 def test_latest_answers_of_a_table_stored_as_a_folder(spark, answers_folder):
     got = jobs.latest_response_stream(spark, answers_folder).collect()
     assert len(got) == 9 and bag(got) == bag(jobs.clean_store_responses(spark, answers_folder).collect())
+
+
+def test_consolidated_stream_of_a_table_stored_as_a_folder(spark, data_root, answers_folder):
+    lookups = str(data_root / "odd")
+    root = streams.run_consolidated_stream(spark, answers_folder, lookups)
+    sources = replace(read_sources(spark, lookups), responses=read_table(spark, answers_folder, "nps_responses"))
+    got = streams.read_output(spark, root, "consolidated").drop("refreshed_at").collect()
+    assert got and bag(got) == bag(consolidated_plan.consolidate(sources, NpsConfig()).drop("refreshed_at").collect())
