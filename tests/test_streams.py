@@ -210,3 +210,9 @@ def test_consolidated_stream_of_a_table_stored_as_a_folder(spark, data_root, ans
     sources = replace(read_sources(spark, lookups), responses=read_table(spark, answers_folder, "nps_responses"))
     got = streams.read_output(spark, root, "consolidated").drop("refreshed_at").collect()
     assert got and bag(got) == bag(consolidated_plan.consolidate(sources, NpsConfig()).drop("refreshed_at").collect())
+
+
+def test_daily_nps_of_a_table_stored_as_a_folder(spark, answers_folder):
+    """The later answers, five promoters and four detractors, count."""
+    got = jobs.nps_daily_stream(spark, answers_folder).collect()
+    assert (sum(r.promoters for r in got), sum(r.detractors for r in got)) == (4, 5)
