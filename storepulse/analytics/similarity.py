@@ -8,6 +8,8 @@ their rarest trigrams.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,54 @@ def suggest_reason_mapping(unmapped: DataFrame, mapping: DataFrame, config: NpsC
 SIMILAR_PERCENT = 60
 
 
+# Texts on one side of a comparison; 2,000 by 2,000 counts take 16 MB.
+BLOCK = 2000
+
+
+def _trigram_codes(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the text, trigram as a number) for what ``trigrams`` returns,
+    repeated trigrams included."""
+    size = np.array([len(t) for t in texts])
+    text = np.repeat(np.arange(len(texts)), size)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64) + 1
+    padded, code = np.append(points, [0, 0]), points
+    for step in (1, 2):
+        code = code << 21 | np.where(place + step < size[text], padded[step : step + len(points)], 0)
+    starts = place < np.maximum(size - 2, 1)[text]
+    return text[starts], code[starts]
+
+
+def _linked_texts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare the texts of block ``low`` with those of block ``high``; texts
+    that links join get the smallest of them as ``link``."""
+    rows = rows.sort_values("reason_norm", ignore_index=True)
+    texts = rows["reason_norm"].to_numpy()
+    left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("low", "high"))
+    text, code = _trigram_codes(texts)
+    column = np.unique(code, return_inverse=True)[1]
+    common, size = np.zeros((len(left), len(right)), np.float32), np.zeros(len(texts), np.float32)
+    for first in range(0, column.max() + 1, 1024):
+        here = (column >= first) & (column < first + 1024)
+        marks = np.zeros((len(texts), min(1024, column.max() + 1 - first)), np.float32)
+        marks[text[here], column[here] - first] = 1
+        common += marks[left] @ marks[right].T
+        size += marks.sum(axis=1)
+    a, b = np.nonzero(100 * common >= SIMILAR_PERCENT * (size[left][:, None] + size[right] - common))
+    a, b = left[a], right[b]
+    label = np.arange(len(texts))
+    while True:
+        smaller = label.copy()
+        np.minimum.at(smaller, a, label[b])
+        np.minimum.at(smaller, b, label[a])
+        smaller = smaller[smaller]
+        if (smaller == label).all():
+            break
+        label = smaller
+    joined = np.bincount(label)[label] > 1
+    return pd.DataFrame({"node": texts[joined], "link": texts[label[joined]]})
+
+
 def reason_text_clusters(unmapped: DataFrame) -> DataFrame:
     """Group unmapped reason texts with similar wording.
 
@@ -78,37 +128,30 @@ def reason_text_clusters(unmapped: DataFrame) -> DataFrame:
     share one of that many first trigrams in any common order.  With the
     rarest first, few other texts share them.  ``cluster_id`` is the smallest
     text of the cluster; volumes add up the texts' eligible-answer rows.
+
+    Texts made of few different words share even their rarest trigrams with
+    many others.  The texts of a trigram are therefore cut into blocks, and
+    each task compares two blocks by one matrix product.  It returns a row
+    for each text that has a link, not for each link.
     """
     texts = stored(unmapped.groupBy("reason_norm").agg(F.sum("rows").alias("rows")).filter(F.col("reason_norm") != ""), "reason-texts")
-    sets = texts.select("reason_norm", trigrams(F.col("reason_norm")).alias("grams"))
-    grams = stored(sets.select("reason_norm", F.explode("grams").alias("gram")), "reason-grams")
+    grams = stored(texts.select("reason_norm", F.explode(trigrams(F.col("reason_norm"))).alias("gram")), "reason-grams")
     ranked = grams.join(grams.groupBy("gram").agg(F.count("*").alias("uses")), "gram").groupBy("reason_norm").agg(
         F.array_sort(F.collect_list(F.struct("uses", "gram"))).alias("ranked")
     )
     size = F.size("ranked")
     first = F.slice("ranked", 1, size - F.ceil(size * SIMILAR_PERCENT / 100).cast("int") + 1)
-    buckets = stored(ranked.select("reason_norm", size.alias("size"), F.explode(first["gram"]).alias("gram")), "reason-buckets")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """Component edges of the pairs ``(a, b)`` that are similar."""
-        side = lambda c: sets.select(F.col("reason_norm").alias(c), F.col("grams").alias(f"grams_{c}"))
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        similar = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(
-            100 * common >= SIMILAR_PERCENT * (F.size("grams_a") + F.size("grams_b") - common)
-        )
-        return similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
-
-    # The smallest text of each bucket joins most of a large group; all others
-    # are then only compared across the groups found so far.
-    smallest = buckets.groupBy("gram").agg(F.min("reason_norm").alias("a"))
-    near = buckets.join(smallest, "gram").select("a", F.col("reason_norm").alias("b")).filter("a < b")
-    groups = connected_components(links(near), texts.select(F.col("reason_norm").alias("node")))
-    grouped = stored(buckets.join(groups.withColumnRenamed("node", "reason_norm"), "reason_norm"), "reason-groups")
-    side = lambda c: grouped.select("gram", F.col("reason_norm").alias(c), F.col("size").alias(f"size_{c}"), F.col("component").alias(f"component_{c}"))
-    apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-    sizes = 100 * F.least("size_a", "size_b") >= SIMILAR_PERCENT * F.greatest("size_a", "size_b")
-    rest = side("a").join(side("b"), "gram").filter(apart & sizes).select("a", "b")
-    labels = connected_components(links(rest).union(groups.select("node", F.col("component").alias("link"))))
+    buckets = stored(ranked.select("reason_norm", F.explode(first["gram"]).alias("gram")), "reason-buckets")
+
+    blocks = buckets.groupBy("gram").agg(F.count("*").alias("texts")).filter("texts > 1").select(
+        "gram", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")
+    )
+    placed = buckets.join(blocks, "gram").withColumn("block", F.pmod(F.xxhash64("reason_norm"), "blocks").cast("int"))
+    compared = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "gram", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "reason_norm"
+    )
+    links = compared.groupBy("gram", "low", "high").applyInPandas(_linked_texts, "node string, link string")
+    labels = connected_components(links, texts.select(F.col("reason_norm").alias("node")))
     clustered = texts.join(labels.withColumnRenamed("node", "reason_norm"), "reason_norm")
     totals = clustered.groupBy("component").agg(
         F.count("*").cast("bigint").alias("cluster_size"), F.sum("rows").cast("bigint").alias("cluster_rows")

@@ -210,9 +210,12 @@ def test_forecast_backtest_on_built_history(spark):
     assert (r.stores, r.forecast_mae, r.naive_mae) == (1, 100.0, 100.0)
 
 
-def test_reason_clusters_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [2000, 5])
+def test_reason_clusters_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    from storepulse.analytics import similarity
     from storepulse.analytics.similarity import reason_text_clusters
 
+    monkeypatch.setattr(similarity, "BLOCK", block)
     # Made-up reason texts: variants of a few sentences with replaced letters.
     rng = random.Random(3)
     bases = ["".join(rng.choice("ABCDEFGHIJ ") for _ in range(30)).strip() for _ in range(12)]
@@ -231,3 +234,14 @@ def test_reason_clusters_equal_a_comparison_of_all_pairs(spark):
                 root[y] = x
     unmapped = spark.createDataFrame([(t, 1) for t in texts], "reason_norm string, rows bigint")
     assert {r.reason_norm: r.cluster_id for r in reason_text_clusters(unmapped).collect()} == {t: find(t) for t in texts}
+
+
+def test_similar_texts_give_a_row_each_and_not_one_for_each_pair():
+    import pandas as pd
+
+    from storepulse.analytics.similarity import _linked_texts
+
+    # Made-up reason texts: 400 with one wording and different numbers.
+    texts = [f"A FILA DO CAIXA ESTAVA MUITO GRANDE HOJE {i}" for i in range(400)]
+    links = _linked_texts(pd.DataFrame({"low": 0, "high": 0, "block": 0, "reason_norm": [*texts, "OK"]}))
+    assert sorted(links["node"]) == sorted(texts) and set(links["link"]) == {min(texts)}
