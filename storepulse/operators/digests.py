@@ -36,7 +36,8 @@ def changed_keys(earlier: DataFrame, later: DataFrame, key: str, groups: list[st
     keys = stored(one_sided.select(F.col(key).alias("_key")).distinct(), "changed-keys")
 
     values = lambda side, c: F.collect_set(F.when(F.col("_later") == side, F.struct(F.col(c))))
-    sides = both.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi").groupBy(key).agg(
+    # Few rows share a key: moving the rows is cheaper than moving a set for each column.
+    sides = both.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi").repartition(key).groupBy(key).agg(
         F.bool_or("_later").alias("_in_later"), F.bool_or(~F.col("_later")).alias("_in_earlier"),
         *[values(side, c).alias(f"_{side}_{c}") for c in columns for side in (False, True)],
     )

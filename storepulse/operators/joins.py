@@ -29,7 +29,7 @@ def small_side(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None
 
 
 def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: list[str], also: Column | None = None
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: list[str], also: Column | None = None, distinct: bool = False
 ) -> DataFrame:
     """Left join on ``left_key == right_key``, and on the condition ``also``
     if there is one, without a NULL-key hot spot.
@@ -38,11 +38,16 @@ def left_join_spreading_nulls(
     the same reducer.  Those rows get a join key that cannot match (it
     starts with a NUL character and the key column stays NULL in the
     condition) and that hashes by ``spread_by``, so they spread evenly.
+
+    ``distinct`` drops repeated rows of ``left`` first.  Equal rows have equal
+    join keys, so the shuffle for the join serves both.
     """
     salted = F.coalesce(
         F.col(left_key), F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in spread_by]).cast("string"))
     )
     keyed = left.withColumn("_join_key", salted)
+    if distinct:
+        keyed = keyed.repartition("_join_key").distinct()
     cond = (F.col("_join_key") == right[right_key]) & F.col(left_key).isNotNull()
     if also is not None:
         cond = cond & also

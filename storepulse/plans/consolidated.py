@@ -24,7 +24,7 @@ from storepulse.functions.scoring import age_band, nps_band, nps_band_order, nps
 from storepulse.operators.joins import left_join_spreading_nulls, small_side
 from storepulse.plans.customers import current_profiles, customer_trailing_spend, order_times
 from storepulse.plans.reasons import map_response_reasons
-from storepulse.plans.responses import clean_store_responses
+from storepulse.plans.responses import clean_store_responses, eligible_responses
 from storepulse.sources.tables import Sources
 
 CONSOLIDATED_COLUMNS = (
@@ -69,17 +69,16 @@ class Lookups:
 def build_lookups(sources: Sources, config: NpsConfig = DEFAULT, answers: DataFrame | None = None) -> Lookups:
     """Lookups for the enrichment joins.
 
-    Given the cleaned ``answers``, order lines are first cut down (semi
-    joins) to the order numbers and respondent tax ids that occur among
-    them: most order lines belong to customers who never answered, and this
-    keeps them out of the order and spend aggregations.  The semi joins
-    shuffle lines on the keys the aggregations group by, so no further
-    shuffle of the lines is needed.
+    Given raw ``answers``, at least those to be enriched, order lines are
+    first cut down (by a semi join) to the order numbers among them: most
+    orders were never answered, and this keeps them out of the order
+    aggregation.  The semi join shuffles lines on the key the aggregation
+    groups by, so no further shuffle of the lines is needed.
     """
     lines = sources.transactions
     order_lines = lines
     if answers is not None:
-        codes = answers.select(F.col("order_code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
+        codes = answers.select(F.col("external_id").cast("string").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
         order_lines = lines.join(codes, F.col("order_id") == F.col("_code"), "left_semi")
     return Lookups(
         mapping=sources.mapping,
@@ -94,7 +93,10 @@ def consolidate(sources: Sources, config: NpsConfig = DEFAULT) -> DataFrame:
     """The consolidated table from the five sources."""
     config = config.resolved()
     clean = clean_store_responses(sources.responses, config)
-    return enrich(clean, build_lookups(sources, config, answers=clean), config)
+    # Answers that cleaning drops only add orders that nothing is joined to;
+    # cleaning them here too would move every answer once more.
+    lookups = build_lookups(sources, config, answers=eligible_responses(sources.responses, config))
+    return enrich(clean, lookups, config)
 
 
 def as_of(sources: Sources, day: datetime, config: NpsConfig = DEFAULT) -> tuple[Sources, NpsConfig]:
@@ -134,45 +136,30 @@ def enrich(clean: DataFrame, lookups: Lookups, config: NpsConfig = DEFAULT, keep
     with_profile = left_join_spreading_nulls(with_store, lookups.profiles, "customer_tax_id", "_p_tax_id", spread)
     with_order = left_join_spreading_nulls(with_profile, lookups.orders, "order_code", "_o_order_id", spread)
 
-    ratio = nps_ratio("promoters", "neutrals", "detractors")
-    scored = with_order.select(
-        "response_id",
-        F.col("ref_date").alias("date_modified"),
-        F.trunc("ref_date", "month").alias("month"),
-        "store_id",
-        "store_name",
-        "region_id",
-        "district_name",
-        "state",
-        "store_type",
-        "reason",
-        "reason_score_band",
-        "reason_group",
-        "classification",
-        "comment",
-        "score",
-        F.col("_p_tax_id").alias("tax_id"),
-        "customer_gender",
-        age_band("_age").alias("age_band"),
-        F.col("_age").cast("string").alias("age"),
-        F.to_date("order_datetime").alias("order_date"),
-        F.col("order_datetime").alias("order_datetime_raw"),
-        F.to_date("order_datetime").alias("order_date_converted"),
-        F.col("_o_order_id").alias("order_id"),
-        F.when(F.col("classification") == "detractor", 1).otherwise(0).cast("bigint").alias("detractors"),
-        F.when(F.col("classification") == "neutral", 1).otherwise(0).cast("bigint").alias("neutrals"),
-        F.when(F.col("classification") == "promoter", 1).otherwise(0).cast("bigint").alias("promoters"),
+    # Rows that differ only in dropped lookup keys collapse in the last join,
+    # before the columns that follow from others are added; spend is a
+    # function of the tax id, so it joins after the collapse, on fewer rows.
+    enriched = with_order.select(
+        "response_id", "ref_date", "store_id", "store_name", "region_id", "district_name", "state", "store_type",
+        "reason", "reason_score_band", "reason_group", "classification", "comment", "score",
+        F.col("_p_tax_id").alias("tax_id"), "customer_gender", "_age", "order_datetime", F.col("_o_order_id").alias("order_id"),
         *(["_keep"] if keep else []),
     )
-    scored = scored.select(
-        "*",
-        round_score(ratio).alias("store_nps"),
-        nps_band(ratio, null_band="Excellence").alias("nps_band"),
-        nps_band_order(ratio).alias("nps_band_order"),
-    )
-    # Rows that differ only in dropped lookup keys collapse here; spend is a
-    # function of the tax id, so it joins after the collapse, on fewer rows.
-    collapsed = scored.distinct()
-    with_spend = left_join_spreading_nulls(collapsed, lookups.spend, "tax_id", "_t_tax_id", spread)
-    kept = [F.col(f"_keep.{k}").alias(k) for k in keep]
-    return with_spend.select(*kept, *CONSOLIDATED_COLUMNS[:-1], F.lit(config.refreshed_at).alias("refreshed_at"))
+    with_spend = left_join_spreading_nulls(enriched, lookups.spend, "tax_id", "_t_tax_id", spread, distinct=True)
+
+    flags = {f"{c}s": F.when(F.col("classification") == c, 1).otherwise(0).cast("bigint") for c in ("detractor", "neutral", "promoter")}
+    ratio = nps_ratio("promoters", "neutrals", "detractors")
+    scored = with_spend.withColumns(flags).withColumns({
+        "date_modified": F.col("ref_date"),
+        "month": F.trunc("ref_date", "month"),
+        "age_band": age_band("_age"),
+        "age": F.col("_age").cast("string"),
+        "order_date": F.to_date("order_datetime"),
+        "order_datetime_raw": F.col("order_datetime"),
+        "order_date_converted": F.to_date("order_datetime"),
+        "store_nps": round_score(ratio),
+        "nps_band": nps_band(ratio, null_band="Excellence"),
+        "nps_band_order": nps_band_order(ratio),
+        "refreshed_at": F.lit(config.refreshed_at),
+    })
+    return scored.select(*[F.col(f"_keep.{k}").alias(k) for k in keep], *CONSOLIDATED_COLUMNS)

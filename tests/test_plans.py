@@ -4,6 +4,8 @@ No Python evaluation node, no cartesian product and no nested-loop join
 may appear in the physical plan of any batch job.
 """
 
+import re
+
 import pytest
 
 from storepulse import jobs
@@ -37,3 +39,9 @@ def test_trailing_window_reaches_the_scan(spark, data_root):
     df = jobs.customer_trailing_spend(spark, str(data_root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date), IsNotNull(order_line_total_value), GreaterThanOrEqual(order_date" in plan
+
+
+def test_consolidation_reads_comments_once(spark, data_root):
+    """Only the answers need them, not the choice of order lines to look up."""
+    plan = jobs.nps_consolidated(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bcomment#", plan)) == 1
