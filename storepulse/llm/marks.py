@@ -9,9 +9,12 @@ they pass too and have to be harmless to what follows.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.session import stored
+
 MOST_BITS = 1 << 28
 LEAST_BITS = 1 << 12
 
@@ -31,3 +34,19 @@ def marked(known: np.ndarray, value: np.ndarray) -> np.ndarray:
     """Whether the bit of each value is set."""
     bit = value & (64 * len(known) - 1)
     return (known[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def join_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The left join of ``df`` with ``few``, which has partners for a small
+    part of its rows.  Only that part is shuffled, and only once: it is stored
+    for all later uses.  The other rows are read where they lie."""
+    same_type = few.withColumn(key, F.col(key).cast(df.schema[key].dataType))
+    known = df.sparkSession.sparkContext.broadcast(marks(same_type, F.xxhash64(key)))
+
+    @F.pandas_udf("boolean")
+    def may_match(hashes: pd.Series) -> pd.Series:
+        return pd.Series(marked(known.value, hashes.to_numpy()))
+
+    joined = stored(df.filter(may_match(F.xxhash64(key))).join(same_type.hint("merge"), key, "left"), "joined-few")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema if f.name != key]
+    return df.filter(~may_match(F.xxhash64(key))).select("*", *nothing).unionByName(joined)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import decontaminate, exact_dedup, html_text, language_id, lm_score, mixing, near_dedup, pii, substring_dedup, toxicity, warc
+from storepulse.llm.marks import join_few
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     docs = documents(spark, data_dir).select("doc_id", "text").withColumn("held_out", quarter == 2)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    known = docs.filter("NOT held_out").join(labels.hint("merge"), "doc_id", "left")
+    known = join_few(docs.filter("NOT held_out"), labels, "doc_id")
     rated = toxicity.score(docs, toxicity.learn(known), ("doc_id", "held_out"))
     return rated.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
