@@ -11,7 +11,6 @@ language ever reach.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,10 +22,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.words import scramble
 
-# Numerals such as ½, ² or Ⅷ belong to words for the regular expression, but
-# are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 
@@ -43,6 +39,18 @@ class LanguageSettings:
     tolerance: float = 1.25
 
 
+def letter_runs(text: str) -> list[str]:
+    """The text's words in lower case: its longest runs of letters.
+
+    Numerals such as ½, ² or Ⅷ match the expression, but are no letters.
+    Only texts that have some are searched for them, as an expression that
+    leaves them out takes ten times as long."""
+    found = LETTERS.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    return [run for word in found for run in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Characters of all words, each word closed by a space, and where each
     word begins."""
@@ -146,7 +154,7 @@ def train(counts: dict[str, dict[str, int]], how: LanguageSettings) -> Character
 def cross_entropies(texts: pd.Series, models: CharacterModels) -> tuple[np.ndarray, np.ndarray]:
     """Loss per character of each text under each language, and the number
     of characters; texts without letters have 0."""
-    found = [LETTERS.findall(t.lower()) if isinstance(t, str) else [] for t in texts]
+    found = [letter_runs(t) if isinstance(t, str) else [] for t in texts]
     sizes = np.array([len(w) for w in found], int)
     total, length = np.zeros((len(texts), len(models.languages))), np.zeros(len(texts))
     if sizes.sum():
@@ -186,7 +194,7 @@ def learn(labelled: DataFrame, how: LanguageSettings = LanguageSettings()) -> Ch
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
             for lang, part in batch.groupby("lang"):
-                words = Counter(w for text in part["text"] for w in LETTERS.findall(text.lower()))
+                words = Counter(w for text in part["text"] for w in letter_runs(text))
                 if words:
                     yield pd.DataFrame({"lang": lang, "word": list(words), "uses": list(words.values())})
 

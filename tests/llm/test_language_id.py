@@ -1,10 +1,13 @@
 import random
+import re
+import sys
+import timeit
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from storepulse.llm.language_id import LanguageSettings, cross_entropies, identify, learn, train
+from storepulse.llm.language_id import LanguageSettings, cross_entropies, identify, learn, letter_runs, train
 
 RNG = random.Random(1)
 SYLLABLES = {"aa": ["ba", "lo", "mi", "tu"], "bb": ["ek", "str", "onk", "ug"], "cc": ["ß", "ñé", "çà", "ö"]}
@@ -55,3 +58,16 @@ def test_nothing_to_learn_from(spark, documents):
     for rows in ([], [(1, "12", "aa")], [(1, "ba", None)]):
         nothing = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
         assert [(r.lang_pred, r.rejected) for r in identify(documents([(1, "ba lo")]), nothing).collect()] == [("und", True)]
+
+
+def test_words_are_runs_of_letters():
+    assert letter_runs("Ab½c x² Ⅷ Ñé_d 3e٣f ½") == ["ab", "c", "x", "ñé", "d", "e", "f"]
+    assert letter_runs("") == letter_runs("12 ½") == []
+    every = "a".join(map(chr, range(sys.maxunicode + 1)))
+    assert letter_runs(every) == "".join(c if c.isalpha() else " " for c in every.lower()).split()
+
+
+def test_finding_words_takes_little_longer_than_a_plain_search():
+    prose = text("aa", 50_000) + text("cc", 50_000)
+    fastest = lambda find: min(timeit.repeat(lambda: find(prose), number=1, repeat=5))
+    assert fastest(letter_runs) < 4 * fastest(re.compile(r"\w+").findall)
