@@ -61,9 +61,7 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled as good."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1 AND toxic = 0")
-    good = labels.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    # The list of labels grows with the documents, so it is never broadcast.
-    return lm_score.score(documents(spark, data_dir).select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"))
+    return lm_score.score(documents(spark, data_dir), target=labels.select("doc_id"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from storepulse.llm import lm_score
 from storepulse.llm.lm_score import BigramSettings, score
 
 RNG = random.Random(4)
@@ -73,3 +76,28 @@ def test_empty_tables_and_repeated_rows(documents):
     assert scored(documents, [], []) == []
     row, = scored(documents, [(1, "a b"), (1, "a b")], [])
     assert (row.doc_id, row.n_words, row.score) == (1, 4, 0)
+
+
+@pytest.mark.parametrize("block_bytes", [lm_score.BLOCK_BYTES, 500])
+def test_blocks_share_their_counts(documents, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
+    rows = [(i, prose("sea" if i % 2 else "hill", 20)) for i in range(80)]
+    target = [i for i, _ in rows if i % 3 == 0]
+    got = {r.doc_id: r.score for r in scored(documents, rows, target)}
+    assert got == pytest.approx(by_hand(rows, target, BigramSettings()))
+
+
+def test_target_listed_by_id(spark, documents):
+    rows = [(i, prose("sea" if i % 2 else "hill", 20)) for i in range(40)] + [(None, "wave"), (50, None)]
+    listed = spark.createDataFrame([(i,) for i in [*range(0, 20, 2), 2, 50, 999, None]], "doc_id int")
+    by_id = {r.doc_id: r.score for r in score(documents(rows).drop("in_target"), target=listed).collect()}
+    assert by_id == pytest.approx({r.doc_id: r.score for r in scored(documents, rows, [*range(0, 20, 2), 50])})
+
+
+def test_words_travel_once_per_block():
+    """Two thousand documents with the same few words send each word once."""
+    docs = pa.table({"doc_id": range(2000), "text": [prose("sea", 50) for _ in range(2000)], "in_target": [False] * 2000})
+    sent = lm_score._ask((pa.scalar(0),), docs, 4)
+    grams = np.concatenate(lm_score._unpacked(sent["grams"]))
+    assert len(sent) == 4 and len(grams) == len(set(grams.tolist())) <= 7 + 7 * 7
+    assert sum(sent[c].nbytes for c in ("grams", "uses", "target_uses")) < 4000
